@@ -78,23 +78,28 @@ def lookup_join(
     policy: JoinPolicy = DEFAULT_POLICY,
     salt_columns: tuple[str, ...] = (),
     dim_fits_broadcast: bool | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner equi-join of ``fact`` to ``dim`` on ``key`` (USING semantics).
+    """Equi-join of ``fact`` to ``dim`` on ``key`` (USING semantics).
 
-    ``dim`` must be unique on ``key``. NULL keys never match. The result has
-    the columns of ``fact`` followed by the other columns of ``dim``.
+    ``how`` is ``inner`` or ``left`` (every fact row kept, dimension columns
+    NULL when no key matches). ``dim`` must be unique on ``key``. NULL keys
+    never match. The result has the join key, the other columns of ``fact``
+    and the other columns of ``dim``.
     ``salt_columns`` are fact columns hashed to place hot-key rows in salt
     buckets (deterministic, so a recomputed task places rows identically).
     ``dim_fits_broadcast`` passes the result of an earlier size check.
     """
     if dim_fits_broadcast is None:
         dim_fits_broadcast = fits_broadcast(dim, policy.broadcast_max_rows)
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported lookup join type: {how}")
     if dim_fits_broadcast:
-        return fact.join(F.broadcast(dim), key, "inner")
+        return fact.join(F.broadcast(dim), key, how)
 
     hot = hot_keys(fact, key, policy)
     if not hot:
-        return fact.join(dim, key, "inner")
+        return fact.join(dim, key, how)
 
     n = policy.salt_buckets
     hashed = F.xxhash64(*[F.col(c) for c in (salt_columns or fact.columns)])
@@ -110,7 +115,7 @@ def lookup_join(
             )
         ),
     )
-    return salted_fact.join(salted_dim, [key, "_salt"], "inner").drop("_salt")
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
 def small_dimension_join(

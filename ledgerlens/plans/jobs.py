@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import enrich, marts, portfolio, risk
+from ledgerlens.operators import enrich, marts, portfolio, quality, risk
 from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy
 from ledgerlens.operators.selection import EVERYTHING, Selection
 from ledgerlens.session import checkpoint_root
@@ -184,3 +184,35 @@ def run_risk_band_counts(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_P
 
 def run_score_default_correlation(spark, base_dir, policy=DEFAULT_POLICY):
     return risk.score_default_correlation(run_client_risk(spark, base_dir, policy))
+
+
+# --- data quality ----------------------------------------------------------------
+
+
+def run_validate_dimensions(spark, base_dir):
+    star = load_star(spark, base_dir)
+    return quality.validate_dimensions(star.clients, star.produits)
+
+
+def run_validate_transactions(spark, base_dir, policy=DEFAULT_POLICY):
+    return quality.validate_transactions(quality.flag_lookups(load_star(spark, base_dir), policy))
+
+
+def run_orphan_transactions(spark, base_dir, policy=DEFAULT_POLICY):
+    return quality.orphan_transactions(quality.flag_lookups(load_star(spark, base_dir), policy))
+
+
+def run_conversion_mismatches(spark, base_dir):
+    return quality.conversion_mismatches(load_star(spark, base_dir).transactions)
+
+
+def run_transaction_id_conflicts(spark, base_dir):
+    return quality.transaction_id_conflicts(load_star(spark, base_dir).transactions)
+
+
+def run_filter_options(spark, base_dir):
+    return quality.filter_options(load_star(spark, base_dir))
+
+
+def run_table_row_counts(spark, base_dir, tables: tuple[str, ...] = quality.DEFAULT_AUDIT_TABLES):
+    return quality.table_row_counts(spark, base_dir, tables)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same, duck, scale_dir
-from ledgerlens.operators import enrich, marts, portfolio, risk
+from ledgerlens.operators import enrich, marts, portfolio, quality, risk
 from ledgerlens.plans import jobs
 
 CASES = {
@@ -40,6 +40,15 @@ CASES = {
     "client_risk_scores": (jobs.run_client_risk_scores, risk.CLIENT_RISK_SCORES_SQL, False),
     "top_risk_clients": (jobs.run_top_risk_clients, risk.TOP_RISK_CLIENTS_SQL, True),
     "risk_band_counts": (jobs.run_risk_band_counts, risk.RISK_BAND_COUNTS_SQL, False),
+    "validate_dimensions": (jobs.run_validate_dimensions, quality.VALIDATE_DIMENSIONS_SQL, False),
+    "validate_transactions": (jobs.run_validate_transactions, quality.VALIDATE_TRANSACTIONS_SQL, False),
+    "orphan_transactions": (jobs.run_orphan_transactions, quality.ORPHAN_TRANSACTIONS_SQL, False),
+    "conversion_mismatches": (jobs.run_conversion_mismatches, quality.CONVERSION_MISMATCHES_SQL, False),
+    "transaction_id_conflicts": (jobs.run_transaction_id_conflicts, quality.TRANSACTION_ID_CONFLICTS_SQL, False),
+    "filter_options": (jobs.run_filter_options, quality.FILTER_OPTIONS_SQL, False),
+    "table_row_counts": (jobs.run_table_row_counts, quality.TABLE_ROW_COUNTS_SQL, False),
+    "build_calendar": (lambda s, b: marts.build_calendar(jobs.load_star(s, b).transactions),
+                       marts.BUILD_CALENDAR_SQL, False),
 }
 
 
