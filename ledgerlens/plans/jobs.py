@@ -216,3 +216,26 @@ def run_filter_options(spark, base_dir):
 
 def run_table_row_counts(spark, base_dir, tables: tuple[str, ...] = quality.DEFAULT_AUDIT_TABLES):
     return quality.table_row_counts(spark, base_dir, tables)
+
+
+# --- landing feed ----------------------------------------------------------------
+
+
+def _parsed_feed(spark, base_dir, with_copies: bool = False):
+    from ledgerlens.operators import feed as FD
+    from ledgerlens.sources.tables import read_feed
+
+    return FD.parse_lines(FD.distinct_lines(read_feed(spark, base_dir), with_copies))
+
+
+def run_feed_file_audit(spark, base_dir):
+    from ledgerlens.operators import feed as FD
+
+    known = load_star(spark, base_dir).transactions.select("transaction_id").distinct()
+    return FD.file_audit(_parsed_feed(spark, base_dir, with_copies=True), known)
+
+
+def run_feed_lateness_profile(spark, base_dir):
+    from ledgerlens.operators import feed as FD
+
+    return FD.lateness_profile(FD.valid_lines(_parsed_feed(spark, base_dir)))

@@ -93,3 +93,25 @@ TABLE_SCHEMAS = {
     "temps": TEMPS,
     "transaction_feed": FEED,
 }
+
+# Valid feed lines as loaded: the typed transaction columns plus the line's
+# coordinates in the landing feed.
+LOADED_FEED = T.StructType(
+    list(TRANSACTIONS.fields)
+    + [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
+# Feed lines that fail validation, with the first rule they break.
+QUARANTINE = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("raw_transaction_id", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)

@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same, duck, scale_dir
-from ledgerlens.operators import enrich, marts, portfolio, quality, risk
-from ledgerlens.plans import jobs
+from ledgerlens.operators import enrich, feed, marts, portfolio, quality, risk
+from ledgerlens.plans import jobs, loading
 
 CASES = {
     "enrich_transactions": (jobs.run_enrich_transactions, enrich.ENRICHED_TRANSACTIONS_SQL, False),
@@ -58,3 +58,22 @@ def test_matches_sql(spark, name, scale):
     job, sql, ordered = CASES[name]
     base = scale_dir(scale) if scale != "odd" else scale_dir("odd")
     assert_same(job(spark, base), duck(base), sql, ordered=ordered)
+
+
+FEED_CASES = {
+    "load_transaction_feed": (loading.run_load_transaction_feed, feed.LOAD_TRANSACTION_FEED_SQL),
+    "feed_quarantine": (loading.run_feed_quarantine, feed.FEED_QUARANTINE_SQL),
+    "upsert_transactions_from_feed": (loading.run_upsert_transactions_from_feed,
+                                      feed.UPSERT_TRANSACTIONS_FROM_FEED_SQL),
+    "feed_file_audit": (jobs.run_feed_file_audit, feed.FEED_FILE_AUDIT_SQL),
+    "feed_lateness_profile": (jobs.run_feed_lateness_profile, feed.FEED_LATENESS_PROFILE_SQL),
+    "build_calendar_table": (loading.run_build_calendar, marts.BUILD_CALENDAR_SQL),
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(FEED_CASES))
+def test_feed_matches_sql(spark, name, scale):
+    job, sql = FEED_CASES[name]
+    base = scale_dir(scale)
+    assert_same(job(spark, base), duck(base), sql)
