@@ -103,3 +103,39 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def write_version_at(df: DataFrame, root: str, number: int) -> str:
+    """Write ``df`` as version ``number``, replacing an earlier attempt at the
+    same number. Streaming sinks number versions by micro-batch id, so a
+    replayed batch rewrites its own version instead of adding one."""
+    path = f"{root.rstrip('/')}/v={number:08d}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def latest_version_number(spark: SparkSession, root: str) -> int | None:
+    committed = [n for n, _, ok in _numbered_dirs(spark, root, "v") if ok]
+    return committed[-1] if committed else None
+
+
+def read_version_below(spark: SparkSession, root: str, number: int, schema=None) -> DataFrame | None:
+    """The newest committed version numbered below ``number``, or None."""
+    committed = [path for n, path, ok in _numbered_dirs(spark, root, "v") if ok and n < number]
+    if not committed:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(committed[-1])
+
+
+def read_batches_below(spark: SparkSession, root: str, number: int, schema) -> DataFrame:
+    """Union of the committed batches numbered below ``number``."""
+    paths = [path for n, path in committed_batches(spark, root) if n < number]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
