@@ -193,10 +193,12 @@ def client_risk(star: StarSchema, policy: JoinPolicy = DEFAULT_POLICY) -> DataFr
     )
 
 
-CLIENT_RISK_SQL = f"""
+def client_risk_sql(source: str = "transactions") -> str:
+    """Client risk as SQL over the fact rows in ``source`` (a table or CTE)."""
+    return f"""
 WITH agg AS (
   SELECT client_id, COALESCE(SUM(montant_eur), 0) AS flux, COUNT(*) AS n, COUNT_IF({DEFAULT_SQL}) AS d
-  FROM transactions WHERE client_id IS NOT NULL GROUP BY client_id
+  FROM {source} WHERE client_id IS NOT NULL GROUP BY client_id
 )
 SELECT a.client_id, c.segment_client, c.score_credit_client,
        CAST(a.flux AS DOUBLE) AS flux_net_eur, a.n AS nb_transactions, a.d AS nb_defauts,
@@ -206,6 +208,9 @@ FROM agg a JOIN client_profiles c ON a.client_id = c.client_id
 """
 
 
+CLIENT_RISK_SQL = client_risk_sql()
+
+
 def monthly_flows(monthly: DataFrame, year_min: int | None = None, year_max: int | None = None) -> DataFrame:
     """Monthly KPIs in long form: two rows per month in the year range,
     'Crédits' and 'Débits', with a 'YYYY-MM' period. NULL totals are kept and

@@ -115,3 +115,33 @@ QUARANTINE = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+
+# Enriched transactions: the fact columns, then client, product and calendar
+# attributes.
+ENRICHED = T.StructType(
+    list(TRANSACTIONS.fields)
+    + [
+        T.StructField("segment_client", T.StringType()),
+        T.StructField("score_credit_client", T.IntegerType()),
+        T.StructField("produit_categorie", T.StringType()),
+        T.StructField("categorie_risque", T.StringType()),
+        T.StructField("annee", T.IntegerType()),
+        T.StructField("mois", T.IntegerType()),
+        T.StructField("trimestre", T.IntegerType()),
+        T.StructField("jour_semaine", T.IntegerType()),
+    ]
+)
+
+# The per-client risk mart.
+CLIENT_RISK = T.StructType(
+    [
+        T.StructField("client_id", T.LongType()),
+        T.StructField("segment_client", T.StringType()),
+        T.StructField("score_credit_client", T.IntegerType()),
+        T.StructField("flux_net_eur", T.DoubleType()),
+        T.StructField("nb_transactions", T.LongType()),
+        T.StructField("nb_defauts", T.LongType()),
+        T.StructField("taux_defaut_client_pct", T.DoubleType()),
+        T.StructField("profil_flux", T.StringType()),
+    ]
+)
