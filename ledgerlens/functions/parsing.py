@@ -39,20 +39,27 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.coalesce(text.rlike(pattern), F.lit(False))
 
 
-def is_integer_text(c: str | Column) -> Column:
+def _text(c: str | Column, trim: bool) -> Column:
+    if trim:
+        return trimmed(c)
+    return F.col(c) if isinstance(c, str) else c
+
+
+def is_integer_text(c: str | Column, trim: bool = True) -> Column:
     """A base-10 integer that fits in 64 bits."""
-    t = trimmed(c)
-    return _matches(t, INTEGER_PATTERN) & t.try_cast("bigint").isNotNull()
+    return parse_integer(c, trim).isNotNull()
 
 
-def parse_integer(c: str | Column) -> Column:
-    t = trimmed(c)
+def parse_integer(c: str | Column, trim: bool = True) -> Column:
+    """A base-10 integer that fits in 64 bits, else NULL. ``trim=False``
+    when the text is already trimmed."""
+    t = _text(c, trim)
     return F.when(_matches(t, INTEGER_PATTERN), t.try_cast("bigint"))
 
 
-def parse_date(c: str | Column) -> Column:
+def parse_date(c: str | Column, trim: bool = True) -> Column:
     """A real calendar date written YYYY-MM-DD or DD/MM/YYYY, else NULL."""
-    t = trimmed(c)
+    t = _text(c, trim)
     return (
         F.when(_matches(t, ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
         .when(_matches(t, DAY_FIRST_DATE_PATTERN), F.try_to_date(t, "dd/MM/yyyy"))
@@ -63,26 +70,27 @@ def _decimal_text(t: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(t, " ", ""), ",", ".")
 
 
-def is_amount_text(c: str | Column) -> Column:
+def is_amount_text(c: str | Column, trim: bool = True) -> Column:
     """A number with at most two decimals, '.' or ',' as decimal mark and
     spaces allowed as thousands grouping, that fits the amount type."""
-    return parse_amount(c).isNotNull()
+    return parse_amount(c, trim).isNotNull()
 
 
-def parse_amount(c: str | Column) -> Column:
-    t = trimmed(c)
+def parse_amount(c: str | Column, trim: bool = True) -> Column:
+    """An amount as written by :func:`is_amount_text`, else NULL."""
+    t = _text(c, trim)
     return F.when(_matches(t, AMOUNT_PATTERN), _decimal_text(t).try_cast(AMOUNT))
 
 
-def parse_rate(c: str | Column) -> Column:
+def parse_rate(c: str | Column, trim: bool = True) -> Column:
     """An exchange rate with up to six decimals, else NULL."""
-    t = trimmed(c)
+    t = _text(c, trim)
     return F.when(_matches(t, RATE_PATTERN), _decimal_text(t).try_cast(RATE))
 
 
-def parse_flag(c: str | Column) -> Column:
+def parse_flag(c: str | Column, trim: bool = True) -> Column:
     """true for 'true' or '1', false for 'false' or '0' (case ignored), else NULL."""
-    t = F.lower(trimmed(c))
+    t = F.lower(_text(c, trim))
     return F.when(t.isin(list(TRUE_WORDS)), F.lit(True)).when(t.isin(list(FALSE_WORDS)), F.lit(False))
 
 

@@ -30,51 +30,80 @@ QUARANTINE_COLUMNS = ("source_file", "line_no", "received_at", "raw_transaction_
 
 
 def distinct_lines(feed: DataFrame, with_copies: bool = False) -> DataFrame:
-    """One row per (source_file, line_no); copies of a line are equal, so
-    any of them represents it. ``with_copies`` adds the number of copies."""
-    others = [c for c in feed.columns if c not in LINE_KEY]
-    aggs = [F.first(c, ignorenulls=False).alias(c) for c in others]
-    if with_copies:
-        aggs.append(F.count(F.lit(1)).alias("copies"))
-    return feed.groupBy(*LINE_KEY).agg(*aggs)
+    """One row per (source_file, line_no); ``with_copies`` adds how many
+    times the line was delivered.
+
+    Copies of a line are equal in every column, so a whole-row distinct is a
+    distinct on (source_file, line_no). It runs as a hash aggregate whose
+    keys are the row itself, combined map-side, so a file delivered many
+    times shrinks before the shuffle.
+    """
+    if not with_copies:
+        return feed.distinct()
+    return feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+# Raw fields that are parsed (trimmed first) rather than kept as text.
+_PARSED_FIELDS = ("transaction_id", "client_id", "date_transaction", "montant", "taux_change_eur",
+                  "montant_eur", "montant_eur_verifie", "is_anomaly")
 
 
 def first_broken_rule() -> Column:
-    """Name of the first validation rule the raw line breaks, else NULL."""
-    tid = P.trimmed("transaction_id")
+    """Name of the first validation rule a parsed line breaks, else NULL.
+
+    Reads the columns of :func:`parse_lines`: a trimmed id, and the parsed
+    client id, date and amounts (NULL when their text does not parse).
+    """
+    tid = F.col("transaction_id")
     return (
         F.when(tid.isNull() | (tid == F.lit("")), F.lit("missing_id"))
-        .when(~P.is_integer_text("client_id"), F.lit("bad_client"))
-        .when(P.parse_date("date_transaction").isNull(), F.lit("bad_date"))
-        .when(~(P.is_amount_text("montant") & P.is_amount_text("montant_eur")), F.lit("bad_amount"))
+        .when(F.col("client_id").isNull(), F.lit("bad_client"))
+        .when(F.col("date_transaction").isNull(), F.lit("bad_date"))
+        .when(F.col("montant").isNull() | F.col("montant_eur").isNull(), F.lit("bad_amount"))
     )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed fields of every line plus ``reason`` (NULL for a valid line)
-    and ``raw_transaction_id`` (the id text as delivered)."""
+    and ``raw_transaction_id`` (the id text as delivered).
+
+    Three projections: trim each parsed field once, parse each once, then
+    derive the first broken rule from the parsed values, so no field is
+    trimmed or parsed twice.
+    """
     extra = [c for c in ("copies",) if c in lines.columns]
-    return lines.select(
-        P.trimmed("transaction_id").alias("transaction_id"),
-        P.parse_integer("client_id").alias("client_id"),
-        P.raw_text("produit").alias("produit"),
-        P.raw_text("agence").alias("agence"),
-        P.parse_date("date_transaction").alias("date_transaction"),
-        P.parse_amount("montant").alias("montant"),
-        P.raw_text("devise").alias("devise"),
-        P.parse_rate("taux_change_eur").alias("taux_change_eur"),
-        P.parse_amount("montant_eur").alias("montant_eur"),
-        P.parse_amount("montant_eur_verifie").alias("montant_eur_verifie"),
-        P.raw_text("type_operation").alias("type_operation"),
-        P.raw_text("statut").alias("statut"),
-        P.parse_flag("is_anomaly").alias("is_anomaly"),
+    passthrough = ("produit", "agence", "devise", "type_operation", "statut")
+    trimmed = lines.select(
+        *[P.trimmed(c).alias(f"_t_{c}") for c in _PARSED_FIELDS],
+        *[P.raw_text(c).alias(c) for c in passthrough],
         "source_file",
         "line_no",
         "received_at",
         F.col("transaction_id").alias("raw_transaction_id"),
-        first_broken_rule().alias("reason"),
         *extra,
     )
+    typed = trimmed.select(
+        F.col("_t_transaction_id").alias("transaction_id"),
+        P.parse_integer(F.col("_t_client_id"), trim=False).alias("client_id"),
+        "produit",
+        "agence",
+        P.parse_date(F.col("_t_date_transaction"), trim=False).alias("date_transaction"),
+        P.parse_amount(F.col("_t_montant"), trim=False).alias("montant"),
+        "devise",
+        P.parse_rate(F.col("_t_taux_change_eur"), trim=False).alias("taux_change_eur"),
+        P.parse_amount(F.col("_t_montant_eur"), trim=False).alias("montant_eur"),
+        P.parse_amount(F.col("_t_montant_eur_verifie"), trim=False).alias("montant_eur_verifie"),
+        "type_operation",
+        "statut",
+        P.parse_flag(F.col("_t_is_anomaly"), trim=False).alias("is_anomaly"),
+        "source_file",
+        "line_no",
+        "received_at",
+        "raw_transaction_id",
+        *extra,
+    )
+    fields = [c for c in typed.columns if c not in extra]
+    return typed.select(*fields, first_broken_rule().alias("reason"), *extra)
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def features(enriched: DataFrame) -> DataFrame:
     return enriched.select(*cols)
 
 
-def pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 17) -> Pipeline:
+def pipeline(max_iter: int = 25, max_depth: int = 5, seed: int = 17) -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     encoded = [f"{c}_vec" for c in CATEGORICAL]
     return Pipeline(
@@ -82,9 +82,17 @@ def pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 17) -> Pipeline
 
 
 def training_rows(feats: DataFrame) -> DataFrame:
-    return feats.where(~held_out() & F.col("is_anomaly").isNotNull()).withColumn(
+    """Rows the model may learn from, spread over at least as many
+    partitions as the cluster has task slots: tree boosting makes many
+    passes over them, and an input read as a few large splits would
+    otherwise train on a few cores. Large inputs keep their partitioning."""
+    rows = feats.where(~held_out() & F.col("is_anomaly").isNotNull()).withColumn(
         "label", F.col("is_anomaly").cast("double")
     )
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < slots:
+        rows = rows.repartition(slots, "transaction_id")
+    return rows
 
 
 def fit(enriched: DataFrame, **params) -> PipelineModel:

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schema as S
 from ledgerlens.operators import feed as FD
 from ledgerlens.operators import marts
-from ledgerlens.session import checkpoint_root, work_dir
+from ledgerlens.session import work_dir
 from ledgerlens.sources import store
 from ledgerlens.sources.tables import load_star, read_feed
 
@@ -33,18 +34,22 @@ def load_feed(feed: DataFrame, table_root: str, quarantine_root: str) -> None:
 
     Lines already in a committed batch of either table are skipped, so
     running again, or after a stop, adds each line exactly once. The new
-    lines are checkpointed once and both writes read that same set.
+    lines are persisted once and both writes read that same set; a lost
+    cached block is recomputed from the same inputs (the committed batches
+    are listed once, before the writes), so it yields the same lines.
     """
     spark = feed.sparkSession
-    checkpoint_root(spark)
     parsed = FD.parse_lines(FD.distinct_lines(feed))
     done = (
         store.read_batches(spark, table_root, S.LOADED_FEED).select(*FD.LINE_KEY)
         .unionByName(store.read_batches(spark, quarantine_root, S.QUARANTINE).select(*FD.LINE_KEY))
     )
-    fresh = parsed.join(done, list(FD.LINE_KEY), "left_anti").checkpoint(eager=True)
-    store.write_batch(FD.quarantined_lines(fresh), quarantine_root, store.next_batch_number(spark, quarantine_root))
-    store.write_batch(FD.valid_lines(fresh), table_root, store.next_batch_number(spark, table_root))
+    fresh = parsed.join(done, list(FD.LINE_KEY), "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write_batch(FD.quarantined_lines(fresh), quarantine_root, store.next_batch_number(spark, quarantine_root))
+        store.write_batch(FD.valid_lines(fresh), table_root, store.next_batch_number(spark, table_root))
+    finally:
+        fresh.unpersist()
 
 
 def run_load_transaction_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

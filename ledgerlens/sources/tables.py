@@ -8,7 +8,7 @@ receives pushed-down filters.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,25 +34,42 @@ class StarSchema:
     produits: DataFrame
     agences: DataFrame
     temps: DataFrame
-    _fits: dict = field(default_factory=dict, compare=False, repr=False)
 
     def with_transactions(self, transactions: DataFrame) -> "StarSchema":
-        """The same dimensions around another fact table; size checks carry over."""
-        star = StarSchema(transactions, self.clients, self.produits, self.agences, self.temps)
-        star._fits.update(self._fits)
-        return star
+        """The same dimensions around another fact table."""
+        return StarSchema(transactions, self.clients, self.produits, self.agences, self.temps)
 
     def fits_broadcast(self, name: str, max_rows: int) -> bool:
         """Whether dimension ``name`` has at most ``max_rows`` rows.
 
-        Checked once per loaded schema with a bounded count.
+        Checked with a bounded count, once per set of stored files: the
+        answer is remembered for the files' paths, lengths and modification
+        times, so a rewritten table is counted again.
         """
         from ledgerlens.operators.joins import fits_broadcast
 
-        key = (name, max_rows)
-        if key not in self._fits:
-            self._fits[key] = fits_broadcast(getattr(self, name), max_rows)
-        return self._fits[key]
+        df = getattr(self, name)
+        key = (_fingerprint(df), max_rows)
+        if key not in _SIZE_CHECKS:
+            _SIZE_CHECKS[key] = fits_broadcast(df, max_rows)
+        return _SIZE_CHECKS[key]
+
+
+# Results of bounded row counts, by file fingerprint and bound.
+_SIZE_CHECKS: dict = {}
+
+
+def _fingerprint(df: DataFrame) -> tuple:
+    """Paths, lengths and modification times of the files behind ``df``."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for f in sorted(df.inputFiles()):
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        status = p.getFileSystem(conf).getFileStatus(p)
+        parts.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(parts)
 
 
 def load_star(spark: SparkSession, base_dir: str) -> StarSchema:
