@@ -358,3 +358,29 @@ def approx_clients_by_segment(tx: DataFrame, relative_error: float = 0.01) -> Da
     return tx.groupBy("segment_client").agg(
         F.approx_count_distinct("client_id", relative_error).cast("double").alias("approx_clients")
     )
+
+
+def currency_breakdown(tx: DataFrame) -> DataFrame:
+    """Per original currency (NULL is its own group): transactions, EUR
+    credits, positive EUR debits, signed EUR total, anomalies and anomaly
+    percentage; shows how much of the activity and of the anomalies comes
+    from foreign-currency transactions."""
+    return tx.groupBy("devise").agg(
+        F.count(F.lit(1)).alias("nb_transactions"),
+        X.money(X.credits_total()).alias("credits_eur"),
+        X.money(X.debits_total()).alias("debits_eur"),
+        X.money(X.exact_sum(F.col("montant_eur"))).alias("total_eur"),
+        X.count_true(F.col("is_anomaly")).alias("nb_anomalies"),
+        X.pct(X.count_true(F.col("is_anomaly")), F.count("is_anomaly"), 1).alias("anomalies_pct"),
+    )
+
+
+CURRENCY_BREAKDOWN_SQL = _TX + f"""
+SELECT devise, COUNT(*) AS nb_transactions,
+       CAST({credits_sql()} AS DOUBLE) AS credits_eur,
+       CAST({debits_sql()} AS DOUBLE) AS debits_eur,
+       CAST(COALESCE(SUM(montant_eur), 0) AS DOUBLE) AS total_eur,
+       COUNT_IF(COALESCE(is_anomaly, false)) AS nb_anomalies,
+       {pct_sql("COUNT_IF(COALESCE(is_anomaly, false))", "COUNT(is_anomaly)", 1)} AS anomalies_pct
+FROM tx GROUP BY devise
+"""

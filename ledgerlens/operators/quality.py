@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions import expressions as X
-from ledgerlens.functions.sqltext import rnd_sql
+from ledgerlens.functions.sqltext import pct_sql, rnd_sql
 from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join, small_dimension_join
 from ledgerlens.schema import AMOUNT, TRANSACTION_COLUMNS
 from ledgerlens.sources.tables import StarSchema, read_table
@@ -383,3 +383,49 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS row_count, CAST(NULL AS VARCHAR) AS error FROM {t}"
     for t in DEFAULT_AUDIT_TABLES
 )
+
+
+# Direction of money implied by each operation type: money in, then money out.
+INCOMING_OPERATIONS = ("DEPOT", "VIREMENT_RECU")
+OUTGOING_OPERATIONS = ("PAIEMENT_CB", "RETRAIT", "PRELEVEMENT", "VIREMENT_EMIS", "FRAIS")
+
+
+def operation_sign_mismatches(transactions: DataFrame) -> DataFrame:
+    """Per operation type (NULL included): rows, rows whose EUR amount has
+    the sign opposite to the type's direction (a deposit recorded negative,
+    a withdrawal recorded positive), and their percentage. Zero and NULL
+    amounts and types of unknown direction never mismatch; every row of the
+    fact table counts, repeats included."""
+    op, amt = F.col("type_operation"), F.col("montant_eur")
+    direction = (
+        F.when(op.isin(list(INCOMING_OPERATIONS)), F.lit("in"))
+        .when(op.isin(list(OUTGOING_OPERATIONS)), F.lit("out"))
+    )
+    mismatch = ((direction == F.lit("in")) & (amt < 0)) | ((direction == F.lit("out")) & (amt > 0))
+    return (
+        transactions.groupBy("type_operation")
+        .agg(
+            F.first(direction, ignorenulls=True).alias("direction"),
+            F.count(F.lit(1)).alias("n_rows"),
+            X.count_true(mismatch).alias("n_mismatched"),
+        )
+        .select("type_operation", "direction", "n_rows", "n_mismatched",
+                X.pct("n_mismatched", "n_rows", 2).alias("mismatch_pct"))
+    )
+
+
+OPERATION_SIGN_MISMATCHES_SQL = f"""
+WITH d AS (
+  SELECT type_operation, montant_eur,
+         CASE WHEN type_operation IN ('DEPOT', 'VIREMENT_RECU') THEN 'in'
+              WHEN type_operation IN ('PAIEMENT_CB', 'RETRAIT', 'PRELEVEMENT', 'VIREMENT_EMIS', 'FRAIS') THEN 'out'
+         END AS direction
+  FROM transactions
+)
+SELECT type_operation, MAX(direction) AS direction, COUNT(*) AS n_rows,
+       COUNT_IF(COALESCE((direction = 'in' AND montant_eur < 0) OR (direction = 'out' AND montant_eur > 0), false))
+         AS n_mismatched,
+       {pct_sql("COUNT_IF(COALESCE((direction = 'in' AND montant_eur < 0) OR (direction = 'out' AND montant_eur > 0), false))", "COUNT(*)", 2)}
+         AS mismatch_pct
+FROM d GROUP BY type_operation
+"""

@@ -239,3 +239,12 @@ def run_feed_lateness_profile(spark, base_dir):
     from ledgerlens.operators import feed as FD
 
     return FD.lateness_profile(FD.valid_lines(_parsed_feed(spark, base_dir)))
+
+
+def run_currency_breakdown(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
+    cols = ("devise", "montant_eur", "is_anomaly")
+    return portfolio.currency_breakdown(_enriched(spark, base_dir, selection, policy, cols))
+
+
+def run_operation_sign_mismatches(spark, base_dir):
+    return quality.operation_sign_mismatches(load_star(spark, base_dir).transactions)
