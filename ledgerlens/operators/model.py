@@ -68,7 +68,7 @@ def features(enriched: DataFrame) -> DataFrame:
     return enriched.select(*cols)
 
 
-def pipeline(max_iter: int = 25, max_depth: int = 5, seed: int = 17) -> Pipeline:
+def pipeline(max_iter: int = 15, max_depth: int = 5, seed: int = 17) -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     encoded = [f"{c}_vec" for c in CATEGORICAL]
     return Pipeline(
