@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
-from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, small_dimension_join
-from ledgerlens.operators.marts import CLIENT_RISK_COLUMNS, CLIENT_RISK_SQL
+from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy
+from ledgerlens.operators.marts import CLIENT_RISK_COLUMNS, CLIENT_RISK_SQL, finish_client_risk
 from ledgerlens.operators.selection import EVERYTHING, Selection
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.tables import StarSchema
 
 # Weights of the composite score: default ratio, default rate, inverse credit score.
@@ -40,28 +41,45 @@ SELECT r.* FROM r WHERE r.client_id IN (
 
 def active_client_risk(
     star: StarSchema,
-    risk: DataFrame,
+    risk: DataFrame | None = None,
     selection: Selection = EVERYTHING,
     policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Risk rows of clients in the selected segments with at least one
     transaction dated in the selected years (by the calendar table).
 
-    The totals stay all-time; the years only choose the clients. The active
-    set is deduplicated map-side before the semi-join, so a hot client
-    ships one row per task.
+    The totals stay all-time; the years only choose the clients. Without a
+    stored ``risk`` mart, this is one pass over the fact table: each row
+    gets its calendar year from a broadcast lookup, and the per-client
+    aggregate counts the in-range rows next to the all-time totals. With a
+    stored mart, the active clients are found with a map-side deduplicated
+    semi-join.
     """
     fits = star.fits_broadcast("clients", policy.broadcast_max_rows)
+    days = star.temps.select("date_transaction", "annee")
+    if star.fits_broadcast("temps", policy.broadcast_max_rows):
+        days = F.broadcast(days)
+    if risk is None:
+        dated = star.transactions.join(days, "date_transaction", "left")
+        totals = (
+            dated.where(F.col("client_id").isNotNull())
+            .groupBy("client_id")
+            .agg(
+                X.exact_sum(F.col("montant_eur")).alias("flux_net"),
+                F.count(F.lit(1)).alias("nb_transactions"),
+                X.count_true(X.is_default()).alias("nb_defauts"),
+                X.count_true(selection.year_filter()).alias("_in_range"),
+            )
+            .where(F.col("_in_range") > 0)
+            .drop("_in_range")
+        )
+        chosen = star.clients.where(Selection(segments=selection.segments).segment_filter())
+        return finish_client_risk(totals, chosen, policy, fits)
     in_segments = client_risk_in_segments(risk, star.clients, selection.segments, fits)
-    days = star.temps.where(selection.year_filter()).select("date_transaction")
     active = (
-        small_dimension_join(
-            star.transactions.select("client_id", "date_transaction").where(F.col("client_id").isNotNull()),
-            days,
-            "date_transaction",
-            policy,
-            star.fits_broadcast("temps", policy.broadcast_max_rows),
-        )
+        star.transactions.select("client_id", "date_transaction")
+        .where(F.col("client_id").isNotNull())
+        .join(days.where(selection.year_filter()).select("date_transaction"), "date_transaction")
         .select("client_id")
         .distinct()
     )
@@ -89,13 +107,21 @@ def score_clients(
     weights: tuple[float, float, float] = SCORE_WEIGHTS,
     critical_at: float = 70.0,
     moderate_at: float = 40.0,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``risk_score`` (0-100) and ``risk_band`` to client risk rows.
 
     risk_score = 100 x rnd(w1 x norm(defaults / max(transactions, 1))
     + w2 x norm(default rate) + w3 x norm(-credit score), 3); NULL when a term
     is NULL. A lone client scores 0. A NULL score is in the lowest band.
+
+    The rows are read twice (for the bounds and for the scores), so with
+    ``materialize`` they are first checkpointed to the shared checkpoint
+    folder: the fact table behind them is aggregated once, not twice.
     """
+    if materialize:
+        checkpoint_root(risk.sparkSession)
+        risk = risk.checkpoint(eager=True)
     inputs = risk.select(
         *CLIENT_RISK_COLUMNS,
         X.default_ratio("nb_defauts", "nb_transactions").alias("_x1"),

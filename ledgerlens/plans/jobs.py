@@ -166,8 +166,7 @@ def run_client_risk_in_segments(spark, base_dir, segments: tuple[str, ...] = (),
 
 
 def run_active_client_risk(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    star = load_star(spark, base_dir)
-    return risk.active_client_risk(star, marts.client_risk(star, policy), selection, policy)
+    return risk.active_client_risk(load_star(spark, base_dir), None, selection, policy)
 
 
 def run_client_risk_scores(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):

@@ -53,7 +53,7 @@ def export_client_risk_csv(star: StarSchema, selection: Selection, out_dir: str,
     rows written, read back."""
     spark = star.transactions.sparkSession
     checkpoint_root(spark)
-    rows = risk.active_client_risk(star, marts.client_risk(star, policy), selection, policy).checkpoint(eager=True)
+    rows = risk.active_client_risk(star, None, selection, policy).checkpoint(eager=True)
     if rows.isEmpty():
         return None, spark.createDataFrame([], CLIENT_RISK_SCHEMA)
     lo, hi = year_bounds(star, selection)
@@ -109,9 +109,7 @@ def risk_report(star: StarSchema, selection: Selection = EVERYTHING,
 
     rates = marts.default_rates(star, policy).checkpoint(eager=True)
     matrix = marts.default_rate_matrix(rates)
-    scored = risk.score_clients(
-        risk.active_client_risk(star, marts.client_risk(star, policy), selection, policy)
-    ).checkpoint(eager=True)
+    scored = risk.score_clients(risk.active_client_risk(star, None, selection, policy)).checkpoint(eager=True)
     return {
         "risk_counts": portfolio.risk_counts(tx("statut", "is_anomaly")),
         "default_rate_matrix": matrix,

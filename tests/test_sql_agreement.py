@@ -47,6 +47,9 @@ CASES = {
     "transaction_id_conflicts": (jobs.run_transaction_id_conflicts, quality.TRANSACTION_ID_CONFLICTS_SQL, False),
     "filter_options": (jobs.run_filter_options, quality.FILTER_OPTIONS_SQL, False),
     "table_row_counts": (jobs.run_table_row_counts, quality.TABLE_ROW_COUNTS_SQL, False),
+    "active_client_risk_from_stored_mart": (
+        lambda s, b: risk.active_client_risk(jobs.load_star(s, b), marts.client_risk(jobs.load_star(s, b))),
+        risk.ACTIVE_CLIENT_RISK_SQL, False),
     "currency_breakdown": (jobs.run_currency_breakdown, portfolio.CURRENCY_BREAKDOWN_SQL, False),
     "operation_sign_mismatches": (jobs.run_operation_sign_mismatches, quality.OPERATION_SIGN_MISMATCHES_SQL, False),
     "build_calendar": (lambda s, b: marts.build_calendar(jobs.load_star(s, b).transactions),
