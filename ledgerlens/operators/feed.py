@@ -150,8 +150,8 @@ def file_audit(lines_with_copies: DataFrame, known_ids: DataFrame) -> DataFrame:
     corrections of known transactions and the arrival window.
 
     ``lines_with_copies`` is :func:`parse_lines` over
-    ``distinct_lines(feed, with_copies=True)``; ``known_ids`` holds the
-    distinct transaction ids of the table.
+    ``distinct_lines(feed, with_copies=True)``; ``known_ids`` holds distinct
+    transaction ids of the table (those among the feed's ids are enough).
     """
     flagged = lines_with_copies.join(
         known_ids.select("transaction_id", F.lit(True).alias("_known")), "transaction_id", "left"

@@ -134,3 +134,17 @@ def small_dimension_join(
     if dim_fits_broadcast:
         return fact.join(F.broadcast(dim), key, "inner")
     return fact.join(dim, key, "inner")
+
+
+def semi_join_small(df: DataFrame, keys: DataFrame, key: str, policy: JoinPolicy = DEFAULT_POLICY,
+                    how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``key`` is (``left_semi``) or is not
+    (``left_anti``) among ``keys``.
+
+    ``keys`` is deduplicated first; when a bounded count shows it small it
+    is broadcast, so ``df`` is filtered map-side without being shuffled.
+    """
+    distinct_keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    if fits_broadcast(distinct_keys, policy.broadcast_max_rows):
+        distinct_keys = F.broadcast(distinct_keys)
+    return df.join(distinct_keys, key, how)

@@ -227,11 +227,16 @@ def _parsed_feed(spark, base_dir, with_copies: bool = False):
     return FD.parse_lines(FD.distinct_lines(read_feed(spark, base_dir), with_copies))
 
 
-def run_feed_file_audit(spark, base_dir):
+def run_feed_file_audit(spark, base_dir, policy=DEFAULT_POLICY):
     from ledgerlens.operators import feed as FD
-
-    known = load_star(spark, base_dir).transactions.select("transaction_id").distinct()
-    return FD.file_audit(_parsed_feed(spark, base_dir, with_copies=True), known)
+    from ledgerlens.operators.joins import semi_join_small
+
+    lines = _parsed_feed(spark, base_dir, with_copies=True)
+    fed_ids = lines.where("reason IS NULL").select("transaction_id")
+    known = semi_join_small(
+        load_star(spark, base_dir).transactions.select("transaction_id"), fed_ids, "transaction_id", policy
+    ).distinct()
+    return FD.file_audit(lines, known)
 
 
 def run_feed_lateness_profile(spark, base_dir):

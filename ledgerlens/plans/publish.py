@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ledgerlens import schema as S
 from ledgerlens.operators import feed as FD
 from ledgerlens.operators import marts
-from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, fits_broadcast
+from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, fits_broadcast, semi_join_small
 from ledgerlens.plans.loading import new_run_dir
 from ledgerlens.sources import store
 from ledgerlens.sources.tables import StarSchema, load_star, read_feed
@@ -73,8 +73,7 @@ def touched_clients(transactions: DataFrame, valid: DataFrame) -> DataFrame:
     every merged line, the client of every stored row it replaces, and the
     client of every exact repeat the merge collapses to one row."""
     latest = FD.latest_per_id(valid)
-    merged_ids = latest.select("transaction_id")
-    replaced = transactions.select("transaction_id", "client_id").join(merged_ids, "transaction_id", "left_semi")
+    replaced = semi_join_small(transactions.select("transaction_id", "client_id"), latest, "transaction_id")
     collapsed = (
         transactions.groupBy(*S.TRANSACTION_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_copies"))
