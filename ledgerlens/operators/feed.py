@@ -182,7 +182,9 @@ def lateness_profile(valid: DataFrame) -> DataFrame:
     """How many days after its transaction date each valid line arrived,
     in five buckets that are always present, with shares and the largest
     lag per bucket."""
-    lag = F.datediff(F.to_date("received_at"), F.col("date_transaction"))
+    # The UTC calendar day of arrival, whatever the session time zone.
+    received_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("received_at")) / F.lit(86400)).cast("int"))
+    lag = F.datediff(received_day, F.col("date_transaction"))
     with_lag = valid.select(lag.alias("lag"))
     aggs = [F.count(F.lit(1)).alias("_total")]
     for i, (_, lo, hi) in enumerate(LATENESS_BUCKETS):

@@ -253,14 +253,11 @@ def default_rate_matrix(rates: DataFrame) -> DataFrame:
     checkpointed table, as :func:`ledgerlens.plans.jobs` passes it.
     """
     cls = F.col("categorie_risque")
-    present = {
-        row[0]
-        for row in rates.where(cls.isin(list(MATRIX_CLASSES))).select(cls).distinct().collect()
-    }
+    rows = rates.where(F.col("segment_client").isNotNull())
+    present = {row[0] for row in rows.where(cls.isin(list(MATRIX_CLASSES))).select(cls).distinct().collect()}
     columns = [c for c in MATRIX_CLASSES if c in present]
     return (
-        rates.where(F.col("segment_client").isNotNull())
-        .groupBy("segment_client")
+        rows.groupBy("segment_client")
         .agg(
             *[
                 F.coalesce(F.max(F.when(cls == F.lit(c), F.col("taux_defaut_pct"))), F.lit(0.0)).alias(c)

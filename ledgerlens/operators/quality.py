@@ -147,8 +147,9 @@ WHERE missing_client OR missing_product OR missing_branch OR missing_date
 
 
 def expected_eur(montant: str = "montant", rate: str = "taux_change_eur") -> Column:
-    """Amount times rate, rounded half away from zero to cents."""
-    return F.round(F.col(montant) * F.col(rate), 2).cast(AMOUNT)
+    """Amount times rate, rounded half away from zero to cents (NULL if it
+    does not fit the amount type)."""
+    return F.round(F.col(montant) * F.col(rate), 2).try_cast(AMOUNT)
 
 
 def conversion_mismatch(eur: Column | None = None) -> Column:
@@ -206,7 +207,7 @@ def _rule_sql(rule: str, cond: str) -> str:
     return f"SELECT '{rule}' AS rule, COUNT_IF(COALESCE({cond}, false)) AS n_rows, COUNT(*) AS total FROM f"
 
 
-_EXPECTED_SQL = "CAST(round(montant * taux_change_eur, 2) AS DECIMAL(18,2))"
+_EXPECTED_SQL = "TRY_CAST(round(montant * taux_change_eur, 2) AS DECIMAL(18,2))"
 
 VALIDATE_TRANSACTIONS_SQL = f"""
 WITH f AS (
@@ -247,7 +248,7 @@ def conversion_mismatches(transactions: DataFrame) -> DataFrame:
             "montant_eur",
             "montant_eur_verifie",
             expected.alias("expected_eur"),
-            (F.col("montant_eur") - expected).cast(AMOUNT).alias("diff_eur"),
+            (F.col("montant_eur") - expected).try_cast(AMOUNT).alias("diff_eur"),
             F.when(conv & verif, F.lit("both")).when(conv, F.lit("conversion")).otherwise(F.lit("verification")).alias("kind"),
         )
     )
@@ -262,7 +263,7 @@ WITH x AS (
   FROM transactions
 )
 SELECT transaction_id, montant, taux_change_eur, montant_eur, montant_eur_verifie, expected_eur,
-       CAST(montant_eur - expected_eur AS DECIMAL(18,2)) AS diff_eur,
+       TRY_CAST(montant_eur - expected_eur AS DECIMAL(18,2)) AS diff_eur,
        CASE WHEN conv AND verif THEN 'both' WHEN conv THEN 'conversion' ELSE 'verification' END AS kind
 FROM x WHERE conv OR verif
 """
