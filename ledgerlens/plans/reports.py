@@ -25,6 +25,35 @@ from ledgerlens.sources.tables import StarSchema, load_star
 ENRICHED_SCHEMA = S.ENRICHED
 CLIENT_RISK_SCHEMA = S.CLIENT_RISK
 
+# Display labels of the segment detail table, in column order.
+SEGMENT_DETAIL_LABELS = {
+    "segment_client": "Segment",
+    "nb_clients": "Clients",
+    "nb_transactions": "Transactions",
+    "ca_eur": "CA (EUR)",
+    "score_moyen": "Score moyen",
+    "anomalies_pct": "Anomalies %",
+}
+
+# Display labels of the top-risk table, in column order.
+TOP_RISK_LABELS = {
+    "client_id": "Client ID",
+    "segment_client": "Segment",
+    "score_credit_client": "Score crédit",
+    "flux_net_eur": "Flux net (EUR)",
+    "nb_transactions": "Transactions",
+    "nb_defauts": "Défauts",
+    "taux_defaut_client_pct": "Taux défaut %",
+    "profil_flux": "Profil flux",
+    "risk_score": "Risk score",
+}
+
+
+def report_columns(df: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """Select, order and relabel columns for display: the keys of
+    ``labels`` in their order, each renamed to its label."""
+    return df.select(*[F.col(c).alias(label) for c, label in labels.items()])
+
 
 def year_bounds(star: StarSchema, selection: Selection) -> tuple[int, int]:
     """The selection's year range, defaulting to the calendar's full range."""
@@ -81,7 +110,7 @@ def executive_report(star: StarSchema, selection: Selection = EVERYTHING,
     def tx(*cols):
         return enrich.enrich_transactions(star, selection, policy, cols or None)
 
-    return {
+    outputs = {
         "kpi_summary": portfolio.kpi_summary(tx("client_id", "montant_eur", "is_anomaly")),
         "monthly_flows": marts.monthly_flows(marts.monthly_kpis(star, policy), selection.year_min, selection.year_max),
         "revenue_by_branch": portfolio.revenue_by_branch(tx("agence", "montant_eur")),
@@ -91,6 +120,8 @@ def executive_report(star: StarSchema, selection: Selection = EVERYTHING,
         "segment_detail": portfolio.segment_detail(
             tx("client_id", "segment_client", "score_credit_client", "montant_eur", "is_anomaly")),
     }
+    outputs["segment_detail_table"] = report_columns(outputs["segment_detail"], SEGMENT_DETAIL_LABELS)
+    return outputs
 
 
 def risk_report(star: StarSchema, selection: Selection = EVERYTHING,
@@ -110,6 +141,7 @@ def risk_report(star: StarSchema, selection: Selection = EVERYTHING,
     rates = marts.default_rates(star, policy).checkpoint(eager=True)
     matrix = marts.default_rate_matrix(rates)
     scored = risk.score_clients(risk.active_client_risk(star, None, selection, policy)).checkpoint(eager=True)
+    top = risk.top_risk_clients(scored)
     return {
         "risk_counts": portfolio.risk_counts(tx("statut", "is_anomaly")),
         "default_rate_matrix": matrix,
@@ -117,7 +149,8 @@ def risk_report(star: StarSchema, selection: Selection = EVERYTHING,
         "client_exposure": portfolio.client_exposure(
             tx(*portfolio.EXPOSURE_KEYS, "montant_eur", "statut", "is_anomaly")),
         "client_risk_scores": scored,
-        "top_risk_clients": risk.top_risk_clients(scored),
+        "top_risk_clients": top,
+        "top_risk_table": report_columns(top, TOP_RISK_LABELS),
         "risk_band_counts": risk.risk_band_counts(scored),
     }
 

@@ -79,3 +79,13 @@ def test_report_manifests(spark, scratch):
     assert rk["risk_band_counts"] == 3
     assert rk["top_risk_clients"] == min(10, rk["client_risk_scores"])
     assert rk["export_client_risk_csv"] == run_active_client_risk(spark, base).count()
+
+
+def test_report_tables_are_relabelled(spark):
+    star = load_star(spark, scale_dir("sf0.001"))
+    ex = reports.executive_report(star)
+    assert ex["segment_detail_table"].columns == list(reports.SEGMENT_DETAIL_LABELS.values())
+    assert ex["segment_detail_table"].count() == ex["segment_detail"].count()
+    rk = reports.risk_report(star)
+    assert rk["top_risk_table"].columns == list(reports.TOP_RISK_LABELS.values())
+    assert [r[0] for r in rk["top_risk_table"].collect()] == [r[0] for r in rk["top_risk_clients"].collect()]
