@@ -95,11 +95,24 @@ WHERE r.client_id IN (SELECT client_id FROM client_profiles WHERE segment_client
 """
 
 
-def _norm(x: str, lo: str, hi: str) -> F.Column:
-    """(x - min) / (max - min); 0.0 on every row when the range is not
-    positive or undefined; NULL x stays NULL otherwise."""
-    rng = F.col(hi) - F.col(lo)
-    return F.when(rng > 0, (F.col(x) - F.col(lo)) / rng).otherwise(F.lit(0.0))
+def min_max_normalize(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add, for each ``input -> output`` in ``columns``, the column
+    (x - min) / (max - min) computed over all rows of ``df``; 0.0 on every
+    row when max - min is not positive or undefined; a NULL x stays NULL
+    otherwise.
+
+    All bounds come from one aggregate, broadcast back as a single row, so
+    no task ever holds every row.
+    """
+    bounds = df.agg(
+        *[agg(F.col(src)).alias(f"_{name}_{i}") for i, src in enumerate(columns)
+          for name, agg in (("lo", F.min), ("hi", F.max))]
+    )
+    out = df.crossJoin(F.broadcast(bounds))
+    for i, (src, dst) in enumerate(columns.items()):
+        lo, hi = F.col(f"_lo_{i}"), F.col(f"_hi_{i}")
+        out = out.withColumn(dst, F.when(hi - lo > 0, (F.col(src) - lo) / (hi - lo)).otherwise(F.lit(0.0)))
+    return out.drop(*[f"_{name}_{i}" for i in range(len(columns)) for name in ("lo", "hi")])
 
 
 def score_clients(
@@ -128,20 +141,12 @@ def score_clients(
         F.col("taux_defaut_client_pct").cast("double").alias("_x2"),
         (-F.col("score_credit_client")).cast("double").alias("_x3"),
     )
-    bounds = inputs.agg(
-        *[agg(F.col(f"_x{i}")).alias(f"_{name}{i}") for i in (1, 2, 3) for name, agg in (("lo", F.min), ("hi", F.max))]
-    )
+    normed = min_max_normalize(inputs, {"_x1": "_n1", "_x2": "_n2", "_x3": "_n3"})
     w1, w2, w3 = (F.lit(float(w)) for w in weights)
-    combined = (
-        w1 * _norm("_x1", "_lo1", "_hi1")
-        + w2 * _norm("_x2", "_lo2", "_hi2")
-        + w3 * _norm("_x3", "_lo3", "_hi3")
-    )
+    combined = w1 * F.col("_n1") + w2 * F.col("_n2") + w3 * F.col("_n3")
     score = F.lit(100.0) * X.rnd(combined, 3)
-    return (
-        inputs.crossJoin(F.broadcast(bounds))
-        .select(*CLIENT_RISK_COLUMNS, score.alias("risk_score"))
-        .withColumn("risk_band", X.risk_band("risk_score", critical_at, moderate_at))
+    return normed.select(*CLIENT_RISK_COLUMNS, score.alias("risk_score")).withColumn(
+        "risk_band", X.risk_band("risk_score", critical_at, moderate_at)
     )
 
 
