@@ -1,7 +1,7 @@
 """Size-checked dimension lookups with hot-key salting.
 
 A lookup join attaches dimension columns to fact rows by an equi-key. The
-dimension is broadcast only after a bounded count proves it small; otherwise
+dimension is broadcast only after a row count proves it small; otherwise
 the join shuffles both sides on the key. Because one key (a corporate client,
 a head-office branch) may hold a large share of all fact rows, the shuffled
 path splits every hot key over several salt buckets: hot fact rows get a
@@ -44,12 +44,14 @@ DEFAULT_POLICY = JoinPolicy()
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check costs no more than the
-    bound however large the table is.
+    A plain count: every task counts its own rows and sends one number, so
+    the check never moves rows (a ``limit`` would funnel up to the bound
+    from every partition into one task), and on a bare Parquet table it
+    reads only file footers.
     """
     if max_rows <= 0:
         return False
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def hot_keys(fact: DataFrame, key: str, policy: JoinPolicy) -> list:
@@ -141,7 +143,7 @@ def semi_join_small(df: DataFrame, keys: DataFrame, key: str, policy: JoinPolicy
     """Rows of ``df`` whose ``key`` is (``left_semi``) or is not
     (``left_anti``) among ``keys``.
 
-    ``keys`` is deduplicated first; when a bounded count shows it small it
+    ``keys`` is deduplicated first; when a row count shows it small it
     is broadcast, so ``df`` is filtered map-side without being shuffled.
     """
     distinct_keys = keys.select(key).where(F.col(key).isNotNull()).distinct()

@@ -100,7 +100,7 @@ def refresh_client_risk(
     rows; touched clients are recomputed from ``merged_transactions`` (and
     disappear when they have no transaction left).
 
-    The touched set is broadcast to select their rows when a bounded count
+    The touched set is broadcast to select their rows when a row count
     shows it small, otherwise it is shuffle-joined.
     """
     small = fits_broadcast(touched, policy.broadcast_max_rows)

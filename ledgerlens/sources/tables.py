@@ -42,7 +42,7 @@ class StarSchema:
     def fits_broadcast(self, name: str, max_rows: int) -> bool:
         """Whether dimension ``name`` has at most ``max_rows`` rows.
 
-        Checked with a bounded count, once per set of stored files: the
+        Checked with a row count, once per set of stored files: the
         answer is remembered for the files' paths, lengths and modification
         times, so a rewritten table is counted again.
         """
