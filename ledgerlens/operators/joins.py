@@ -81,6 +81,7 @@ def lookup_join(
     salt_columns: tuple[str, ...] = (),
     dim_fits_broadcast: bool | None = None,
     how: str = "inner",
+    salt: bool = True,
 ) -> DataFrame:
     """Equi-join of ``fact`` to ``dim`` on ``key`` (USING semantics).
 
@@ -91,6 +92,8 @@ def lookup_join(
     ``salt_columns`` are fact columns hashed to place hot-key rows in salt
     buckets (deterministic, so a recomputed task places rows identically).
     ``dim_fits_broadcast`` passes the result of an earlier size check.
+    ``salt=False`` skips hot-key detection for an input already aggregated
+    per key, where no key can be hot.
     """
     if dim_fits_broadcast is None:
         dim_fits_broadcast = fits_broadcast(dim, policy.broadcast_max_rows)
@@ -99,7 +102,7 @@ def lookup_join(
     if dim_fits_broadcast:
         return fact.join(F.broadcast(dim), key, how)
 
-    hot = hot_keys(fact, key, policy)
+    hot = hot_keys(fact, key, policy) if salt else []
     if not hot:
         return fact.join(dim, key, how)
 

@@ -110,8 +110,8 @@ def default_rates(star: StarSchema, policy: JoinPolicy = DEFAULT_POLICY) -> Data
         clients,
         "client_id",
         policy,
-        salt_columns=("produit",),
         dim_fits_broadcast=star.fits_broadcast("clients", policy.broadcast_max_rows),
+        salt=False,
     )
     return (
         with_client.groupBy("segment_client", "categorie_risque")
@@ -168,6 +168,7 @@ def finish_client_risk(totals: DataFrame, clients: DataFrame, policy: JoinPolicy
         "client_id",
         policy,
         dim_fits_broadcast=clients_fit_broadcast,
+        salt=False,
     )
     return joined.select(
         "client_id",
