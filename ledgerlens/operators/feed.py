@@ -54,12 +54,13 @@ def first_broken_rule() -> Column:
     Reads the columns of :func:`parse_lines`: a trimmed id, and the parsed
     client id, date and amounts (NULL when their text does not parse).
     """
+    missing_id, bad_client, bad_date, bad_amount = RULES
     tid = F.col("transaction_id")
     return (
-        F.when(tid.isNull() | (tid == F.lit("")), F.lit("missing_id"))
-        .when(F.col("client_id").isNull(), F.lit("bad_client"))
-        .when(F.col("date_transaction").isNull(), F.lit("bad_date"))
-        .when(F.col("montant").isNull() | F.col("montant_eur").isNull(), F.lit("bad_amount"))
+        F.when(tid.isNull() | (tid == F.lit("")), F.lit(missing_id))
+        .when(F.col("client_id").isNull(), F.lit(bad_client))
+        .when(F.col("date_transaction").isNull(), F.lit(bad_date))
+        .when(F.col("montant").isNull() | F.col("montant_eur").isNull(), F.lit(bad_amount))
     )
 
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import enrich, marts, portfolio, quality, risk
-from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy
+from ledgerlens.operators import feed as FD
+from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, semi_join_small
 from ledgerlens.operators.selection import EVERYTHING, Selection
 from ledgerlens.session import checkpoint_root
-from ledgerlens.sources.tables import load_star
+from ledgerlens.sources.tables import load_star, read_feed
 
 
 def _enriched(spark: SparkSession, base_dir: str, selection: Selection, policy: JoinPolicy,
@@ -221,16 +222,10 @@ def run_table_row_counts(spark, base_dir, tables: tuple[str, ...] = quality.DEFA
 
 
 def _parsed_feed(spark, base_dir, with_copies: bool = False):
-    from ledgerlens.operators import feed as FD
-    from ledgerlens.sources.tables import read_feed
-
     return FD.parse_lines(FD.distinct_lines(read_feed(spark, base_dir), with_copies))
 
 
 def run_feed_file_audit(spark, base_dir, policy=DEFAULT_POLICY):
-    from ledgerlens.operators import feed as FD
-    from ledgerlens.operators.joins import semi_join_small
-
     lines = _parsed_feed(spark, base_dir, with_copies=True)
     fed_ids = lines.where("reason IS NULL").select("transaction_id")
     known = semi_join_small(
@@ -240,8 +235,6 @@ def run_feed_file_audit(spark, base_dir, policy=DEFAULT_POLICY):
 
 
 def run_feed_lateness_profile(spark, base_dir):
-    from ledgerlens.operators import feed as FD
-
     return FD.lateness_profile(FD.valid_lines(_parsed_feed(spark, base_dir)))
 
 

@@ -23,8 +23,6 @@ from ledgerlens.plans.loading import new_run_dir
 from ledgerlens.sources import store
 from ledgerlens.sources.tables import StarSchema, load_star, read_feed
 
-MART_NAMES = ("portfolio_snapshot", "monthly_kpis", "default_rates", "client_risk")
-
 _COUNTS_SCHEMA = T.StructType([T.StructField("mart", T.StringType()), T.StructField("row_count", T.LongType())])
 
 

@@ -128,14 +128,6 @@ def read_version_below(spark: SparkSession, root: str, number: int, schema=None)
     return reader.parquet(committed[-1])
 
 
-def read_batches_below(spark: SparkSession, root: str, number: int, schema) -> DataFrame:
-    """Union of the committed batches numbered below ``number``."""
-    paths = [path for n, path in committed_batches(spark, root) if n < number]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
