@@ -131,18 +131,27 @@ def latest_per_id(lines: DataFrame, order_columns: tuple[str, ...] = ("received_
     return best.select("transaction_id", *[F.col(f"_best.{c}").alias(c) for c in fields], F.col("_best._order").alias("_order"))
 
 
-def upsert_transactions(transactions: DataFrame, valid: DataFrame) -> DataFrame:
+def row_versions(transactions: DataFrame) -> DataFrame:
+    """Distinct rows of the transactions table (all thirteen columns, NULL
+    equal to NULL) with ``_copies``, how many times each is stored.
+
+    An aggregate combined map-side, so a heavily repeated row shrinks before
+    the shuffle."""
+    return transactions.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def upsert_transactions(transactions: DataFrame, valid: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Merge valid feed lines into the transactions table.
 
     Every id with at least one valid line holds exactly its latest line;
     other rows pass unchanged except that exact repeats collapse to one.
     Exact repeats are collapsed before the anti-join, so a heavily repeated
-    id ships one row per version.
+    id ships one row per version. ``versions`` may pass
+    :func:`row_versions` of the table when it is already computed.
     """
     latest = latest_per_id(valid)
-    kept = transactions.select(*TRANSACTION_COLUMNS).dropDuplicates().join(
-        latest.select("transaction_id"), "transaction_id", "left_anti"
-    )
+    distinct_rows = (versions if versions is not None else row_versions(transactions)).select(*TRANSACTION_COLUMNS)
+    kept = distinct_rows.join(latest.select("transaction_id"), "transaction_id", "left_anti")
     return kept.unionByName(latest.select(*TRANSACTION_COLUMNS))
 
 

@@ -18,6 +18,7 @@ from ledgerlens.functions import expressions as X
 from ledgerlens.functions.sqltext import pct_sql, rnd_sql
 from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join, small_dimension_join
 from ledgerlens.schema import AMOUNT, TRANSACTION_COLUMNS
+from ledgerlens.operators.feed import row_versions
 from ledgerlens.sources.tables import StarSchema, read_table
 
 # Allowed values of the checked text domains, compared exactly.
@@ -277,7 +278,7 @@ def transaction_id_conflicts(transactions: DataFrame) -> DataFrame:
     heavily repeated id never lands whole in one task), then versions are
     counted per id.
     """
-    versions = transactions.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = row_versions(transactions)
     return (
         versions.groupBy("transaction_id")
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))

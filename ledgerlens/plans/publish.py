@@ -11,6 +11,7 @@ are recomputed from the merged table, and every other stored row is kept.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,18 +67,16 @@ UNION ALL SELECT 'client_risk', COUNT(*) FROM ({marts.CLIENT_RISK_SQL})
 """
 
 
-def touched_clients(transactions: DataFrame, valid: DataFrame) -> DataFrame:
+def touched_clients(versions: DataFrame, valid: DataFrame) -> DataFrame:
     """Clients whose rows a merge of ``valid`` lines changes: the client of
     every merged line, the client of every stored row it replaces, and the
-    client of every exact repeat the merge collapses to one row."""
+    client of every exact repeat the merge collapses to one row.
+
+    ``versions`` is :func:`ledgerlens.operators.feed.row_versions` of the
+    transactions table (its distinct rows with their number of copies)."""
     latest = FD.latest_per_id(valid)
-    replaced = semi_join_small(transactions.select("transaction_id", "client_id"), latest, "transaction_id")
-    collapsed = (
-        transactions.groupBy(*S.TRANSACTION_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select("client_id")
-    )
+    replaced = semi_join_small(versions.select("transaction_id", "client_id"), latest, "transaction_id")
+    collapsed = versions.where(F.col("_copies") > 1).select("client_id")
     return (
         latest.select("client_id")
         .unionByName(replaced.select("client_id"))
@@ -130,11 +129,16 @@ def run_incremental_client_risk_refresh(spark: SparkSession, base_dir: str, ware
     stored = store.read_version(spark, mart_root)
 
     valid = FD.valid_lines(FD.parse_lines(FD.distinct_lines(read_feed(spark, base_dir))))
-    merged_root = f"{root}/transactions"
-    store.write_version(FD.upsert_transactions(star.transactions, valid), merged_root)
+    # One aggregate of the table's row versions serves both the merge (its
+    # distinct rows) and the touched clients (rows stored more than once).
+    versions = FD.row_versions(star.transactions).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged_root = f"{root}/transactions"
+        store.write_version(FD.upsert_transactions(star.transactions, valid, versions), merged_root)
+        touched = touched_clients(versions, valid).checkpoint(eager=True)
+    finally:
+        versions.unpersist()
     merged = store.read_version(spark, merged_root, S.TRANSACTIONS)
-
-    touched = touched_clients(star.transactions, valid).checkpoint(eager=True)
     refreshed = refresh_client_risk(stored, merged, touched, star.clients, policy)
     store.write_version(refreshed, mart_root)
     return store.read_version(spark, mart_root)
