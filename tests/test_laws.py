@@ -112,3 +112,19 @@ def test_conflicts_and_validation_agree(spark):
     assert rules["null_client"] + rules["unknown_client"] == orphans.where("missing_client").count()
     assert portfolio.risk_counts(jobs.run_enrich_transactions(spark, base)).first()[0] == \
         jobs.run_kpi_summary(spark, base).first()[0]
+
+
+def test_row_counts_isolate_a_failing_table(spark, scratch):
+    import os
+
+    base = scale_dir("sf0.001")
+    # A made-up corrupt table file next to a readable one.
+    os.makedirs(f"{scratch}/t", exist_ok=True)
+    with open(f"{scratch}/t/broken.parquet", "w") as fh:
+        fh.write("not parquet")
+    spark.read.parquet(f"{base}/agences.parquet").write.parquet(f"{scratch}/t/agences.parquet")
+    got = {r[0]: (r[1], r[2]) for r in quality.table_row_counts(
+        spark, f"{scratch}/t", ("agences", "missing_table", "broken")).collect()}
+    assert got["agences"] == (46, None)
+    assert got["missing_table"][0] is None and got["missing_table"][1]
+    assert got["broken"][0] is None and got["broken"][1]
