@@ -73,12 +73,14 @@ def enrich_transactions(
     out = small_dimension_join(fact, days, "date_transaction", policy, star.fits_broadcast("temps", limit))
     out = small_dimension_join(out, products, "produit", policy, star.fits_broadcast("produits", limit))
     out = small_dimension_join(out, branches, "agence", policy, star.fits_broadcast("agences", limit))
+    clients_fit = star.fits_broadcast("clients", limit)
     out = lookup_join(
         out,
         clients,
         "client_id",
         policy,
         salt_columns=("transaction_id", "date_transaction", "montant_eur"),
-        dim_fits_broadcast=star.fits_broadcast("clients", limit),
+        dim_fits_broadcast=clients_fit,
+        hot=None if clients_fit else star.hot_clients(policy),
     )
     return out.select(*wanted)

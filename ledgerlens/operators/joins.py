@@ -82,6 +82,7 @@ def lookup_join(
     dim_fits_broadcast: bool | None = None,
     how: str = "inner",
     salt: bool = True,
+    hot: list | None = None,
 ) -> DataFrame:
     """Equi-join of ``fact`` to ``dim`` on ``key`` (USING semantics).
 
@@ -93,7 +94,8 @@ def lookup_join(
     buckets (deterministic, so a recomputed task places rows identically).
     ``dim_fits_broadcast`` passes the result of an earlier size check.
     ``salt=False`` skips hot-key detection for an input already aggregated
-    per key, where no key can be hot.
+    per key, where no key can be hot; ``hot`` passes keys found earlier
+    (salting a key that is not hot costs little and changes no result).
     """
     if dim_fits_broadcast is None:
         dim_fits_broadcast = fits_broadcast(dim, policy.broadcast_max_rows)
@@ -102,7 +104,10 @@ def lookup_join(
     if dim_fits_broadcast:
         return fact.join(F.broadcast(dim), key, how)
 
-    hot = hot_keys(fact, key, policy) if salt else []
+    if not salt:
+        hot = []
+    elif hot is None:
+        hot = hot_keys(fact, key, policy)
     if not hot:
         return fact.join(dim, key, how)
 

@@ -101,14 +101,16 @@ def flag_lookups(star: StarSchema, policy: JoinPolicy = DEFAULT_POLICY) -> DataF
         if star.fits_broadcast(dim_name, limit):
             present = F.broadcast(present)
         out = out.join(present, key, "left")
+    clients_fit = star.fits_broadcast("clients", limit)
     out = lookup_join(
         out,
         _present(star.clients, "client_id", "_c"),
         "client_id",
         policy,
         salt_columns=("transaction_id", "date_transaction", "montant_eur"),
-        dim_fits_broadcast=star.fits_broadcast("clients", limit),
+        dim_fits_broadcast=clients_fit,
         how="left",
+        hot=None if clients_fit else star.hot_clients(policy),
     )
     return out.select(
         *TRANSACTION_COLUMNS,

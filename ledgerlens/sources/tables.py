@@ -55,7 +55,22 @@ class StarSchema:
         return _SIZE_CHECKS[key]
 
 
-# Results of bounded row counts, by file fingerprint and bound.
+    def hot_clients(self, policy) -> list:
+        """Clients holding at least ``policy.hot_key_min_rows`` fact rows.
+
+        Found once per set of fact files from the client column alone; a
+        client hot in any selection is hot in the whole table, so every
+        query over these files can salt the same keys.
+        """
+        from ledgerlens.operators.joins import hot_keys
+
+        key = ("hot", _fingerprint(self.transactions), policy.hot_key_min_rows, policy.max_hot_keys)
+        if key not in _SIZE_CHECKS:
+            _SIZE_CHECKS[key] = hot_keys(self.transactions.select("client_id"), "client_id", policy)
+        return _SIZE_CHECKS[key]
+
+
+# Results of row counts and hot-key searches, by file fingerprint.
 _SIZE_CHECKS: dict = {}
 
 
