@@ -384,3 +384,42 @@ SELECT devise, COUNT(*) AS nb_transactions,
        {pct_sql("COUNT_IF(COALESCE(is_anomaly, false))", "COUNT(is_anomaly)", 1)} AS anomalies_pct
 FROM tx GROUP BY devise
 """
+
+
+def top_clients_by_volume(tx: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` clients with the largest money volume (credits plus
+    positive debits) in the selection, largest first, ties to the smaller
+    client id; with their segment, transactions, credits and debits.
+
+    Rows are first reduced to one per client (combined map-side), and the
+    top ``k`` are taken with a distributed ordered limit.
+    """
+    per_client = tx.groupBy("client_id", "segment_client").agg(
+        F.count(F.lit(1)).alias("nb_transactions"),
+        X.credits_total().alias("_c"),
+        X.debits_total().alias("_d"),
+    )
+    return (
+        per_client.select(
+            "client_id",
+            "segment_client",
+            "nb_transactions",
+            X.money(F.col("_c")).alias("credits_eur"),
+            X.money(F.col("_d")).alias("debits_eur"),
+            X.money(F.col("_c") + F.col("_d")).alias("volume_eur"),
+            (F.col("_c") + F.col("_d")).alias("_v"),
+        )
+        .orderBy(F.desc("_v"), F.asc("client_id"))
+        .limit(k)
+        .drop("_v")
+    )
+
+
+TOP_CLIENTS_BY_VOLUME_SQL = _TX + f"""
+SELECT client_id, segment_client, COUNT(*) AS nb_transactions,
+       CAST({credits_sql()} AS DOUBLE) AS credits_eur,
+       CAST({debits_sql()} AS DOUBLE) AS debits_eur,
+       CAST({credits_sql()} + {debits_sql()} AS DOUBLE) AS volume_eur
+FROM tx GROUP BY client_id, segment_client
+ORDER BY {credits_sql()} + {debits_sql()} DESC, client_id LIMIT 10
+"""

@@ -245,3 +245,8 @@ def run_currency_breakdown(spark, base_dir, selection=EVERYTHING, policy=DEFAULT
 
 def run_operation_sign_mismatches(spark, base_dir):
     return quality.operation_sign_mismatches(load_star(spark, base_dir).transactions)
+
+
+def run_top_clients_by_volume(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY, k: int = 10):
+    cols = ("client_id", "segment_client", "montant_eur")
+    return portfolio.top_clients_by_volume(_enriched(spark, base_dir, selection, policy, cols), k)

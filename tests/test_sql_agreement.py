@@ -50,6 +50,7 @@ CASES = {
     "active_client_risk_from_stored_mart": (
         lambda s, b: risk.active_client_risk(jobs.load_star(s, b), marts.client_risk(jobs.load_star(s, b))),
         risk.ACTIVE_CLIENT_RISK_SQL, False),
+    "top_clients_by_volume": (jobs.run_top_clients_by_volume, portfolio.TOP_CLIENTS_BY_VOLUME_SQL, True),
     "currency_breakdown": (jobs.run_currency_breakdown, portfolio.CURRENCY_BREAKDOWN_SQL, False),
     "operation_sign_mismatches": (jobs.run_operation_sign_mismatches, quality.OPERATION_SIGN_MISMATCHES_SQL, False),
     "build_calendar": (lambda s, b: marts.build_calendar(jobs.load_star(s, b).transactions),
