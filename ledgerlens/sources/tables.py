@@ -101,3 +101,25 @@ def load_star(spark: SparkSession, base_dir: str) -> StarSchema:
 def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Read the landing feed with its declared all-text field schema."""
     return read_table(spark, base_dir, "transaction_feed")
+
+
+# Stored table name of each part of the star schema.
+STAR_TABLES = {
+    "transactions": "transactions",
+    "clients": "client_profiles",
+    "produits": "produits",
+    "agences": "agences",
+    "temps": "temps",
+}
+
+
+def load_star_from_catalog(spark: SparkSession, database: str | None = None) -> StarSchema:
+    """The star schema from catalog tables (or views) named as stored,
+    projected and cast to the declared schemas so every operator sees the
+    same column types whatever the catalog holds."""
+    parts = {}
+    for attr, name in STAR_TABLES.items():
+        df = spark.table(f"{database}.{name}" if database else name)
+        schema = S.TABLE_SCHEMAS[name]
+        parts[attr] = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return StarSchema(**parts)
