@@ -49,7 +49,10 @@ class StarSchema:
         from ledgerlens.operators.joins import fits_broadcast
 
         df = getattr(self, name)
-        key = (_fingerprint(df), max_rows)
+        files = _fingerprint(df)
+        if not files:
+            return fits_broadcast(df, max_rows)
+        key = (files, max_rows)
         if key not in _SIZE_CHECKS:
             _SIZE_CHECKS[key] = fits_broadcast(df, max_rows)
         return _SIZE_CHECKS[key]
@@ -64,7 +67,10 @@ class StarSchema:
         """
         from ledgerlens.operators.joins import hot_keys
 
-        key = ("hot", _fingerprint(self.transactions), policy.hot_key_min_rows, policy.max_hot_keys)
+        files = _fingerprint(self.transactions)
+        if not files:
+            return hot_keys(self.transactions.select("client_id"), "client_id", policy)
+        key = ("hot", files, policy.hot_key_min_rows, policy.max_hot_keys)
         if key not in _SIZE_CHECKS:
             _SIZE_CHECKS[key] = hot_keys(self.transactions.select("client_id"), "client_id", policy)
         return _SIZE_CHECKS[key]
@@ -75,7 +81,8 @@ _SIZE_CHECKS: dict = {}
 
 
 def _fingerprint(df: DataFrame) -> tuple:
-    """Paths, lengths and modification times of the files behind ``df``."""
+    """Paths, lengths and modification times of the files behind ``df``;
+    empty when ``df`` is not read from files, and then nothing is cached."""
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
