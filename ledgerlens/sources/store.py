@@ -131,3 +131,60 @@ def read_version_below(spark: SparkSession, root: str, number: int, schema=None)
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+# --- keyed tables: a base version plus per-batch deltas ---------------------
+#
+# A keyed table holds one current row per key. Each update writes only the
+# rows of the keys it changed, as a delta folder numbered by the update
+# (``delta/batch=N``); the base (``base/v=K``) holds every key as of update
+# K. The current table is the base with the keys of newer deltas replaced by
+# their newest delta row. Compaction writes the current table as a new base,
+# after which older deltas are no longer read.
+
+BATCH_COLUMN = "_batch"
+
+
+def write_delta(df: DataFrame, root: str, number: int) -> str:
+    """Write the changed rows of update ``number`` (replacing an earlier
+    attempt at the same update)."""
+    from pyspark.sql import functions as F
+
+    return write_batch(df.withColumn(BATCH_COLUMN, F.lit(int(number))), f"{root.rstrip('/')}/delta", number)
+
+
+def write_base(df: DataFrame, root: str, number: int) -> str:
+    """Write ``df`` as the base holding every key as of update ``number``."""
+    return write_version_at(df, f"{root.rstrip('/')}/base", number)
+
+
+def read_keyed(spark: SparkSession, root: str, key: str) -> DataFrame | None:
+    """The current rows of a keyed table (None when it has neither base nor
+    deltas). Keys compare NULL-safely. The newest delta row of a key is a
+    max over (update number, row), an aggregate combined map-side."""
+    from pyspark.sql import functions as F
+
+    root = root.rstrip("/")
+    base_number = latest_version_number(spark, f"{root}/base")
+    base = read_version(spark, f"{root}/base")
+    paths = [p for n, p in committed_batches(spark, f"{root}/delta") if base_number is None or n > base_number]
+    if not paths:
+        return base
+    deltas = spark.read.parquet(*paths)
+    fields = [c for c in deltas.columns if c not in (key, BATCH_COLUMN)]
+    newest = deltas.groupBy(key).agg(F.max(F.struct(BATCH_COLUMN, *fields)).alias("_row")).select(
+        key, *[F.col(f"_row.{c}").alias(c) for c in fields]
+    )
+    if base is None:
+        return newest
+    kept = base.join(newest.select(F.col(key).alias("_k")), base[key].eqNullSafe(F.col("_k")), "left_anti")
+    return kept.unionByName(newest.select(*base.columns))
+
+
+def compact(spark: SparkSession, root: str, key: str) -> None:
+    """Fold every committed delta into a new base."""
+    deltas = committed_batches(spark, f"{root.rstrip('/')}/delta")
+    current = read_keyed(spark, root, key)
+    if not deltas or current is None:
+        return
+    write_base(current, root, deltas[-1][0])

@@ -37,26 +37,32 @@ ORDER_COLUMN = "_order"
 
 
 def seed_merged_table(transactions: DataFrame, table_root: str) -> None:
-    """Version 0 of the merged table: the transactions with exact repeats
+    """The base of the merged table: the transactions with exact repeats
     collapsed and no merged line yet. Written once, before the first batch."""
     spark = transactions.sparkSession
-    if store.latest_version_number(spark, table_root) is not None:
+    if store.latest_version_number(spark, f"{table_root}/base") is not None:
         return
     seed = transactions.select(*TRANSACTION_COLUMNS).dropDuplicates().withColumn(
         ORDER_COLUMN, F.lit(None).cast("struct<received_at:timestamp,source_file:string,line_no:int>")
     )
-    store.write_version_at(seed, table_root, 0)
+    store.write_base(seed, table_root, 0)
 
 
-def stream_upsert(feed: DataFrame, table_root: str, checkpoint: str) -> None:
+# Fold the merged lines into a new base every this many micro-batches.
+COMPACT_EVERY = 20
+
+
+def stream_upsert(feed: DataFrame, table_root: str, checkpoint: str, compact_every: int | None = None) -> None:
     """Merge arriving valid lines into the stored transactions table so each
     fed id holds its latest delivered version.
 
     The latest line per id is a streaming max over (received_at,
     source_file, line_no) kept in state, so a line older than one already
     merged never wins, whatever the batch it arrives in, and a repeated
-    delivery (an equal line) changes nothing. Each batch replaces the rows of
-    the ids it updated.
+    delivery (an equal line) changes nothing. Each batch writes only the ids
+    it updated, as a delta of the keyed merged table: reading replaces
+    their rows, and the cost of a batch follows its number of lines rather
+    than the size of the table.
     """
     valid = FD.valid_lines(FD.parse_lines(feed))
     fields = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
@@ -65,19 +71,16 @@ def stream_upsert(feed: DataFrame, table_root: str, checkpoint: str) -> None:
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        previous = store.read_version_below(spark, table_root, batch_id + 1)
         changed = batch.select(
             "transaction_id", *[F.col(f"_best.{c}").alias(c) for c in fields], F.col(f"_best.{ORDER_COLUMN}").alias(ORDER_COLUMN)
         )
-        kept = previous.join(changed.select("transaction_id"), "transaction_id", "left_anti")
-        store.write_version_at(kept.unionByName(changed), table_root, batch_id + 1)
-        batch.unpersist()
+        store.write_delta(changed, table_root, batch_id + 1)
+        if (batch_id + 1) % (compact_every or COMPACT_EVERY) == 0:
+            store.compact(batch.sparkSession, table_root, "transaction_id")
 
     run_to_completion(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
 def read_merged(spark, table_root: str) -> DataFrame:
     """The current merged transactions table, thirteen columns."""
-    return store.read_version(spark, table_root).select(*TRANSACTION_COLUMNS)
+    return store.read_keyed(spark, table_root, "transaction_id").select(*TRANSACTION_COLUMNS)

@@ -31,6 +31,11 @@ def _latest_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], schema)
 
 
+def _keyed_or_empty(spark: SparkSession, root: str, key: str, schema: str) -> DataFrame:
+    df = store.read_keyed(spark, root, key)
+    return df.select(*spark.createDataFrame([], schema).columns) if df is not None else spark.createDataFrame([], schema)
+
+
 def run_stream_load_transaction_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                      max_files_per_trigger: int | None = None) -> DataFrame:
     root = out_dir or new_run_dir(spark, "stream_load_transaction_feed")
@@ -57,7 +62,7 @@ def run_stream_portfolio_snapshot(spark: SparkSession, base_dir: str, out_dir: s
     root = out_dir or new_run_dir(spark, "stream_portfolio_snapshot")
     SM.stream_portfolio_snapshot(_transactions_stream(spark, base_dir, max_files_per_trigger),
                                  f"{root}/partials", f"{root}/_checkpoint")
-    partials = store.read_version(spark, f"{root}/partials")
+    partials = store.read_keyed(spark, f"{root}/partials", "client_id")
     if partials is None:
         partials = SM.snapshot_partials(spark.createDataFrame([], S.TRANSACTIONS))
     return SM.snapshot_from_partials(partials)
@@ -76,7 +81,7 @@ def run_stream_client_risk(spark: SparkSession, base_dir: str, out_dir: str | No
     root = out_dir or new_run_dir(spark, "stream_client_risk")
     SM.stream_client_risk(_transactions_stream(spark, base_dir, max_files_per_trigger),
                           load_star(spark, base_dir).clients, f"{root}/mart", f"{root}/_checkpoint")
-    return _latest_or_empty(spark, f"{root}/mart", CLIENT_RISK_SCHEMA)
+    return _keyed_or_empty(spark, f"{root}/mart", "client_id", CLIENT_RISK_SCHEMA)
 
 
 def run_stream_default_rates(spark: SparkSession, base_dir: str, out_dir: str | None = None,

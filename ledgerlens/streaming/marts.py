@@ -6,12 +6,13 @@ transaction rows. Running totals live in Spark's checkpointed state store
 restart resumes the same totals, and rows for old months are simply added to
 their month whenever they arrive - nothing is dropped for lateness.
 
-The sink writes the mart as a table version numbered by the micro-batch id:
-a batch that is replayed after a failure rewrites its own version, so the
-stored mart is exactly-once even though ``foreachBatch`` is at-least-once.
-Small marts are rewritten whole (complete mode); per-client marts receive
-only the clients whose totals changed in the batch (update mode) and merge
-them into the previous version by key.
+Sinks write output numbered by the micro-batch id: a batch that is replayed
+after a failure rewrites its own output, so the stored mart is exactly-once
+even though ``foreachBatch`` is at-least-once. Small marts are rewritten whole
+(complete mode). Per-client marts receive only the clients whose totals
+changed in the batch (update mode) and store them as a delta of a keyed
+table (:mod:`ledgerlens.sources.store`), so a batch costs in proportion to
+the clients it changed.
 """
 
 from __future__ import annotations
@@ -34,23 +35,21 @@ def _complete_mart(aggregated: DataFrame, finish, mart_root: str, checkpoint: st
     run_to_completion(aggregated.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
 
 
-def _merge_by_key(previous: DataFrame | None, changed: DataFrame, key: str) -> DataFrame:
-    """Previous rows whose key did not change, plus the changed rows; keys
-    compare NULL-safely so a NULL key is replaced like any other."""
-    if previous is None:
-        return changed
-    kept = previous.join(changed.select(F.col(key).alias("_k")), F.col(key).eqNullSafe(F.col("_k")), "left_anti")
-    return kept.unionByName(changed)
+# Fold the per-batch deltas of a keyed mart into a new base every this many
+# micro-batches, so reads never scan an unbounded number of deltas.
+COMPACT_EVERY = 20
 
 
-def _update_mart(aggregated: DataFrame, finish, key: str, mart_root: str, checkpoint: str) -> None:
-    """Merge the keys updated by each micro-batch into the stored mart."""
+def _update_mart(aggregated: DataFrame, finish, key: str, mart_root: str, checkpoint: str,
+                 compact_every: int | None = None) -> None:
+    """Write the keys updated by each micro-batch as a delta of the stored
+    keyed mart: the cost of a batch follows the number of changed keys, not
+    the size of the mart."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        previous = store.read_version_below(batch.sparkSession, mart_root, batch_id + 1)
-        store.write_version_at(_merge_by_key(previous, finish(batch), key), mart_root, batch_id + 1)
-        batch.unpersist()
+        store.write_delta(finish(batch), mart_root, batch_id + 1)
+        if (batch_id + 1) % (compact_every or COMPACT_EVERY) == 0:
+            store.compact(batch.sparkSession, mart_root, key)
 
     run_to_completion(aggregated.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 

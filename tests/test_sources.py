@@ -45,3 +45,22 @@ def test_versions_ignore_uncommitted_folders(spark, scratch):
     store.write_version(spark.createDataFrame([(2,)], "x int"), root)
     assert [r[0] for r in store.read_version(spark, root).collect()] == [2]
     assert store.latest_version(spark, root).endswith("v=00000003")
+
+
+def test_keyed_table_deltas_and_compaction(spark, scratch):
+    root = f"{scratch}/k"
+    schema = "k bigint, v string"
+    store.write_base(spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], schema), root, 0)
+    store.write_delta(spark.createDataFrame([(2, "b2"), (3, "c")], schema), root, 1)
+    store.write_delta(spark.createDataFrame([(2, "b3"), (None, "n2")], schema), root, 2)
+    expected = [(1, "a"), (2, "b3"), (3, "c"), (None, "n2")]
+    assert sorted(spark_rows(store.read_keyed(spark, root, "k")), key=str) == sorted(expected, key=str)
+    store.compact(spark, root, "k")
+    assert store.latest_version_number(spark, f"{root}/base") == 2
+    assert sorted(spark_rows(store.read_keyed(spark, root, "k")), key=str) == sorted(expected, key=str)
+    store.write_delta(spark.createDataFrame([(1, "a2")], schema), root, 3)
+    assert sorted(spark_rows(store.read_keyed(spark, root, "k")), key=str) == sorted(
+        [(1, "a2"), (2, "b3"), (3, "c"), (None, "n2")], key=str)
+    # A replayed update rewrites its own delta instead of adding one.
+    store.write_delta(spark.createDataFrame([(1, "a2")], schema), root, 3)
+    assert store.read_keyed(spark, root, "k").count() == 4
