@@ -19,6 +19,27 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for a cluster reading ``input_bytes`` of Parquet with
+    ``executor_cores`` task slots in total.
+
+    Scan splits and post-shuffle partitions aim at ``target_partition_bytes``
+    so a task's data fits in executor memory without spilling; the initial
+    shuffle partition count is the larger of three waves of tasks and the
+    input size over the target (adaptive execution then coalesces small
+    partitions and splits skewed ones at run time).
+    """
+    waves = 3 * max(1, int(executor_cores))
+    by_size = max(1, int(input_bytes) // int(target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(int(target_partition_bytes)),
+        "spark.sql.shuffle.partitions": str(max(waves, by_size)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(target_partition_bytes)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * int(target_partition_bytes)),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def build_session(
     app_name: str = "ledgerlens",
     master: str | None = None,

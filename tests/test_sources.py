@@ -64,3 +64,12 @@ def test_keyed_table_deltas_and_compaction(spark, scratch):
     # A replayed update rewrites its own delta instead of adding one.
     store.write_delta(spark.createDataFrame([(1, "a2")], schema), root, 3)
     assert store.read_keyed(spark, root, "k").count() == 4
+
+
+def test_cluster_conf_sizes_partitions():
+    from ledgerlens.session import cluster_conf
+
+    big = cluster_conf(100 * 1024**4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 << 20)
+    small = cluster_conf(1 << 20, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
