@@ -87,15 +87,14 @@ def touched_clients(versions: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def refresh_client_risk(
-    stored: DataFrame,
     merged_transactions: DataFrame,
     touched: DataFrame,
     clients: DataFrame,
     policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """The client-risk mart after a merge: untouched clients keep their stored
-    rows; touched clients are recomputed from ``merged_transactions`` (and
-    disappear when they have no transaction left).
+    """The changes a merge makes to the client-risk mart: one row per
+    touched client, recomputed from ``merged_transactions``, with
+    ``_deleted`` true for a touched client left with no transaction.
 
     The touched set is broadcast to select their rows when a row count
     shows it small, otherwise it is shuffle-joined.
@@ -107,26 +106,31 @@ def refresh_client_risk(
         clients,
         policy,
         fits_broadcast(clients, policy.broadcast_max_rows),
+    ).select(*marts.CLIENT_RISK_COLUMNS)
+    gone = chosen.join(recomputed.select("client_id"), "client_id", "left_anti").select(
+        "client_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in S.CLIENT_RISK.fields[1:]]
+    )
+    return recomputed.withColumn(store.DELETED_COLUMN, F.lit(False)).unionByName(
+        gone.withColumn(store.DELETED_COLUMN, F.lit(True))
     )
-    kept = stored.join(chosen, "client_id", "left_anti")
-    return kept.unionByName(recomputed.select(*marts.CLIENT_RISK_COLUMNS))
 
 
 def run_incremental_client_risk_refresh(spark: SparkSession, base_dir: str, warehouse: str | None = None,
                                         policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Merge the feed into the transactions table and refresh the stored
-    client-risk mart in place (a new committed version); returns the mart.
-
-    The mart is first published from the transactions table when the
-    warehouse holds none yet. Rerunning after a stop recomputes the same
-    version from the same inputs.
+    """Merge the feed into the transactions table and merge the changed
+    clients into the stored client-risk mart in place; returns the mart.
+
+    The mart is a keyed table (:mod:`ledgerlens.sources.store`): its base is
+    published from the transactions table when the warehouse holds none
+    yet, and each refresh writes one delta holding only the touched clients
+    (recomputed, or marked deleted). Rerunning after a stop writes the same
+    delta again, which leaves the same table.
     """
     root = warehouse or new_run_dir(spark, "incremental_client_risk_refresh")
     star = load_star(spark, base_dir)
     mart_root = f"{root}/client_risk"
-    if store.latest_version(spark, mart_root) is None:
-        store.write_version(marts.client_risk(star, policy), mart_root)
-    stored = store.read_version(spark, mart_root)
+    if store.read_keyed(spark, mart_root, "client_id") is None:
+        store.write_base(marts.client_risk(star, policy), mart_root, 0)
 
     valid = FD.valid_lines(FD.parse_lines(FD.distinct_lines(read_feed(spark, base_dir))))
     # One aggregate of the table's row versions serves both the merge (its
@@ -139,9 +143,9 @@ def run_incremental_client_risk_refresh(spark: SparkSession, base_dir: str, ware
     finally:
         versions.unpersist()
     merged = store.read_version(spark, merged_root, S.TRANSACTIONS)
-    refreshed = refresh_client_risk(stored, merged, touched, star.clients, policy)
-    store.write_version(refreshed, mart_root)
-    return store.read_version(spark, mart_root)
+    changes = refresh_client_risk(merged, touched, star.clients, policy)
+    store.write_delta(changes, mart_root, store.next_batch_number(spark, f"{mart_root}/delta"))
+    return store.read_keyed(spark, mart_root, "client_id").select(*marts.CLIENT_RISK_COLUMNS)
 
 
 INCREMENTAL_CLIENT_RISK_REFRESH_SQL = (

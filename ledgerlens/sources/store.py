@@ -139,10 +139,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
 # rows of the keys it changed, as a delta folder numbered by the update
 # (``delta/batch=N``); the base (``base/v=K``) holds every key as of update
 # K. The current table is the base with the keys of newer deltas replaced by
-# their newest delta row. Compaction writes the current table as a new base,
-# after which older deltas are no longer read.
+# their newest delta row; a delta row with ``_deleted`` true removes its key.
+# Compaction writes the current table as a new base, after which older
+# deltas are no longer read.
 
 BATCH_COLUMN = "_batch"
+DELETED_COLUMN = "_deleted"
 
 
 def write_delta(df: DataFrame, root: str, number: int) -> str:
@@ -175,10 +177,13 @@ def read_keyed(spark: SparkSession, root: str, key: str) -> DataFrame | None:
     newest = deltas.groupBy(key).agg(F.max(F.struct(BATCH_COLUMN, *fields)).alias("_row")).select(
         key, *[F.col(f"_row.{c}").alias(c) for c in fields]
     )
+    live = newest
+    if DELETED_COLUMN in fields:
+        live = newest.where(~F.coalesce(F.col(DELETED_COLUMN), F.lit(False))).drop(DELETED_COLUMN)
     if base is None:
-        return newest
+        return live
     kept = base.join(newest.select(F.col(key).alias("_k")), base[key].eqNullSafe(F.col("_k")), "left_anti")
-    return kept.unionByName(newest.select(*base.columns))
+    return kept.unionByName(live.select(*base.columns))
 
 
 def compact(spark: SparkSession, root: str, key: str) -> None:

@@ -12,6 +12,7 @@ from ledgerlens.operators import enrich, marts, risk
 from ledgerlens.operators.selection import Selection
 from ledgerlens.plans import publish, reports, sql
 from ledgerlens.plans.jobs import run_active_client_risk, run_enrich_transactions
+from ledgerlens.schema import FEED as S_FEED
 from ledgerlens.sources.tables import load_star
 
 
@@ -89,3 +90,27 @@ def test_report_tables_are_relabelled(spark):
     rk = reports.risk_report(star)
     assert rk["top_risk_table"].columns == list(reports.TOP_RISK_LABELS.values())
     assert [r[0] for r in rk["top_risk_table"].collect()] == [r[0] for r in rk["top_risk_clients"].collect()]
+
+
+def test_refresh_removes_a_client_left_without_transactions(spark, scratch):
+    import datetime as dt
+
+    from test_golden import write_fixture
+
+    from ledgerlens.plans.loading import merged_transactions
+
+    base = write_fixture(spark, os.path.join(scratch, "tables"))
+    # Made-up feed lines: client 4's two transactions are re-delivered under client 2.
+    when = dt.datetime(2024, 1, 5, 9, 30)
+    fields = [("T09", "2", "Livret", "Lyon", "2022-01-10", "12.00", "EUR", "1.000000", "12.00", "", "DEPOT",
+               "Complete", "false"),
+              ("T10", "2", "Carte", "Lyon", "15/11/2022", "-10,00", "EUR", "1.000000", "-10,00", "", "RETRAIT",
+               "Complete", "0")]
+    feed = spark.createDataFrame([("f1.csv", i + 1, when) + f for i, f in enumerate(fields)], S_FEED)
+    feed.write.parquet(os.path.join(base, "transaction_feed.parquet"))
+    refreshed = publish.run_incremental_client_risk_refresh(spark, base, warehouse=os.path.join(scratch, "w"))
+    rows_by_client = {r[0]: r for r in refreshed.collect()}
+    assert 4 not in rows_by_client
+    assert rows_by_client[2][4] == 5
+    star = load_star(spark, base).with_transactions(merged_transactions(spark, base))
+    assert sorted(spark_rows(refreshed), key=str) == sorted(spark_rows(marts.client_risk(star)), key=str)
