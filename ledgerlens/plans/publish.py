@@ -6,7 +6,8 @@ read them by name instead of recomputing them from the fact table.
 
 ``refresh_client_risk`` keeps the stored client-risk mart in step with a feed
 merge without recomputing every client: only the clients the merge touched
-are recomputed from the merged table, and every other stored row is kept.
+are recomputed from the merged table and written as a delta of the stored
+(keyed) mart, and every other stored row is kept as it is.
 """
 
 from __future__ import annotations

@@ -4,8 +4,9 @@ Repeated deliveries are removed by Spark's streaming ``dropDuplicates`` on
 (source_file, line_no): the keys already seen live in the checkpointed state
 store, so a line delivered again in any later batch is dropped, and a line
 is never dropped for arriving late (no watermark). The sinks write one
-committed folder (or table version) per micro-batch id, so a batch replayed
-after a stop rewrites its own output instead of repeating it.
+committed folder (an appended batch, or a delta of the keyed merged table)
+per micro-batch id, so a batch replayed after a stop rewrites its own output
+instead of repeating it.
 """
 
 from __future__ import annotations
