@@ -10,6 +10,7 @@ refitting.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -98,8 +99,17 @@ def training_rows(feats: DataFrame) -> DataFrame:
 
 
 def fit(enriched: DataFrame, **params) -> PipelineModel:
-    """Fit the pipeline on the training rows of the enriched transactions."""
-    return pipeline(**params).fit(training_rows(features(enriched)))
+    """Fit the pipeline on the training rows of the enriched transactions.
+
+    The rows are persisted for the duration of the fit: every stage (the
+    indexers, the encoder, each boosting round) reads them again, and a lost
+    cached block is recomputed from the same inputs.
+    """
+    rows = training_rows(features(enriched)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline(**params).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model: PipelineModel, enriched: DataFrame) -> DataFrame:
