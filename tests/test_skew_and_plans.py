@@ -91,3 +91,18 @@ def test_no_python_udf_and_no_unpartitioned_window(spark, job):
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
     assert "SinglePartition" not in plan or "Window" not in plan
+
+
+def test_year_selection_prunes_a_date_partitioned_fact_table(spark, scratch):
+    from ledgerlens.operators.selection import Selection
+
+    base = scale_dir("sf0.001")
+    star = load_star(spark, base)
+    star.transactions.write.partitionBy("date_transaction").parquet(f"{scratch}/transactions.parquet")
+    for name, df in (("client_profiles", star.clients), ("produits", star.produits), ("agences", star.agences),
+                     ("temps", star.temps)):
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    year = Selection(year_min=2022, year_max=2022)
+    pruned = jobs.run_kpi_summary(spark, scratch, year)
+    assert pruned.collect() == jobs.run_kpi_summary(spark, base, year).collect()
+    assert "dynamicpruning" in _plan(pruned).lower()
