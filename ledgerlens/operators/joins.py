@@ -29,13 +29,23 @@ class JoinPolicy:
         fact rows is salted.
     max_hot_keys: at most this many of the heaviest keys are salted (the
         rest are still joined exactly, only without salting).
-    salt_buckets: number of buckets a hot key is spread over.
+    rows_per_salt_bucket: a hot key is spread over one bucket per this many
+        of its rows, so its share of a task stays bounded however hot it is;
+    max_salt_buckets: the most buckets one key is spread over (the
+        dimension side holds at most max_hot_keys x max_salt_buckets extra
+        rows).
     """
 
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
     hot_key_min_rows: int = 5_000_000
     max_hot_keys: int = 1_000
-    salt_buckets: int = 64
+    rows_per_salt_bucket: int = 2_000_000
+    max_salt_buckets: int = 8_192
+
+    def buckets_for(self, rows: int) -> int:
+        """Salt buckets for a key holding ``rows`` fact rows (at least 2)."""
+        wanted = -(-int(rows) // max(1, self.rows_per_salt_bucket))
+        return max(2, min(self.max_salt_buckets, wanted))
 
 
 DEFAULT_POLICY = JoinPolicy()
@@ -54,8 +64,9 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.count() <= max_rows
 
 
-def hot_keys(fact: DataFrame, key: str, policy: JoinPolicy) -> list:
-    """Keys holding at least ``hot_key_min_rows`` fact rows, heaviest first.
+def hot_keys(fact: DataFrame, key: str, policy: JoinPolicy) -> list[tuple]:
+    """(key, rows) of the keys holding at least ``hot_key_min_rows`` fact
+    rows, heaviest first.
 
     The per-key count is partially aggregated on the map side, so a hot key
     collapses to one row per task before the shuffle. At most
@@ -70,7 +81,7 @@ def hot_keys(fact: DataFrame, key: str, policy: JoinPolicy) -> list:
         .orderBy(F.desc("count"))
         .limit(policy.max_hot_keys)
     )
-    return [row[key] for row in counts.collect()]
+    return [(row[key], row["count"]) for row in counts.collect()]
 
 
 def lookup_join(
@@ -94,8 +105,9 @@ def lookup_join(
     buckets (deterministic, so a recomputed task places rows identically).
     ``dim_fits_broadcast`` passes the result of an earlier size check.
     ``salt=False`` skips hot-key detection for an input already aggregated
-    per key, where no key can be hot; ``hot`` passes keys found earlier
-    (salting a key that is not hot costs little and changes no result).
+    per key, where no key can be hot; ``hot`` passes (key, rows) pairs found
+    earlier (salting a key that is not hot costs little and changes no
+    result). Each hot key gets buckets in proportion to its rows.
     """
     if dim_fits_broadcast is None:
         dim_fits_broadcast = fits_broadcast(dim, policy.broadcast_max_rows)
@@ -111,20 +123,14 @@ def lookup_join(
     if not hot:
         return fact.join(dim, key, how)
 
-    n = policy.salt_buckets
-    hashed = F.xxhash64(*[F.col(c) for c in (salt_columns or fact.columns)])
-    salted_fact = fact.withColumn(
-        "_salt",
-        F.when(F.col(key).isin(hot), F.pmod(hashed, F.lit(n))).otherwise(F.lit(0)).cast("int"),
-    )
-    salted_dim = dim.withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
+    key_type = fact.schema[key].dataType
+    buckets = F.create_map(
+        *[x for k, rows in hot for x in (F.lit(k).cast(key_type), F.lit(policy.buckets_for(rows)))]
     )
+    n = F.coalesce(F.element_at(buckets, F.col(key)), F.lit(1))
+    hashed = F.xxhash64(*[F.col(c) for c in (salt_columns or fact.columns)])
+    salted_fact = fact.withColumn("_salt", F.pmod(hashed, n.cast("long")).cast("int"))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1)))
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 

@@ -12,8 +12,9 @@ from ledgerlens.operators.joins import JoinPolicy, hot_keys, lookup_join
 from ledgerlens.plans import jobs
 from ledgerlens.sources.tables import load_star
 
-# Never broadcast, and salt any client with at least 500 rows.
-SHUFFLED = JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=500, max_hot_keys=10, salt_buckets=8)
+# Never broadcast, and salt any client with at least 500 rows, one bucket per 200 rows.
+SHUFFLED = JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=500, max_hot_keys=10, rows_per_salt_bucket=200,
+                      max_salt_buckets=16)
 
 
 def _plan(df) -> str:
@@ -24,7 +25,9 @@ def test_hot_client_is_detected(spark):
     star = load_star(spark, scale_dir("sf0.01"))
     hot = hot_keys(star.transactions, "client_id", SHUFFLED)
     top = star.transactions.groupBy("client_id").count().orderBy(F.desc("count")).first()
-    assert hot and hot[0] == top["client_id"]
+    assert hot and hot[0] == (top["client_id"], top["count"])
+    assert SHUFFLED.buckets_for(top["count"]) == min(16, -(-top["count"] // 200))
+    assert SHUFFLED.buckets_for(1) == 2
 
 
 @pytest.mark.parametrize(
