@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import parsing as P
 from ledgerlens.functions.expressions import rnd
 from ledgerlens.functions.sqltext import rnd_sql
+from ledgerlens.operators.joins import semi_join_small
 from ledgerlens.schema import TRANSACTION_COLUMNS
 
 LINE_KEY = ("source_file", "line_no")
@@ -146,12 +147,13 @@ def upsert_transactions(transactions: DataFrame, valid: DataFrame, versions: Dat
     Every id with at least one valid line holds exactly its latest line;
     other rows pass unchanged except that exact repeats collapse to one.
     Exact repeats are collapsed before the anti-join, so a heavily repeated
-    id ships one row per version. ``versions`` may pass
+    id ships one row per version; the merged ids are broadcast to the
+    anti-join when a row count shows them small. ``versions`` may pass
     :func:`row_versions` of the table when it is already computed.
     """
     latest = latest_per_id(valid)
     distinct_rows = (versions if versions is not None else row_versions(transactions)).select(*TRANSACTION_COLUMNS)
-    kept = distinct_rows.join(latest.select("transaction_id"), "transaction_id", "left_anti")
+    kept = semi_join_small(distinct_rows, latest, "transaction_id", how="left_anti")
     return kept.unionByName(latest.select(*TRANSACTION_COLUMNS))
 
 
