@@ -157,10 +157,15 @@ def semi_join_small(df: DataFrame, keys: DataFrame, key: str, policy: JoinPolicy
     """Rows of ``df`` whose ``key`` is (``left_semi``) or is not
     (``left_anti``) among ``keys``.
 
-    ``keys`` is deduplicated first; when a row count shows it small it
-    is broadcast, so ``df`` is filtered map-side without being shuffled.
+    ``keys`` is deduplicated and checkpointed once (so the size check and
+    the join read the same materialised keys); when a row count shows them
+    small they are broadcast, so ``df`` is filtered map-side without being
+    shuffled.
     """
-    distinct_keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    from ledgerlens.session import checkpoint_root
+
+    checkpoint_root(keys.sparkSession)
+    distinct_keys = keys.select(key).where(F.col(key).isNotNull()).distinct().checkpoint(eager=True)
     if fits_broadcast(distinct_keys, policy.broadcast_max_rows):
         distinct_keys = F.broadcast(distinct_keys)
     return df.join(distinct_keys, key, how)
