@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions import expressions as X
 from ledgerlens.functions.sqltext import pct_sql, rnd_sql
-from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join, small_dimension_join
+from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join
 from ledgerlens.schema import AMOUNT, TRANSACTION_COLUMNS
 from ledgerlens.operators.feed import row_versions
 from ledgerlens.sources.tables import StarSchema, read_table
