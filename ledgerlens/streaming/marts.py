@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
 from ledgerlens.operators import marts
+from ledgerlens.operators.joins import semi_join_small
 from ledgerlens.sources import store
 from ledgerlens.streaming.sources import run_to_completion
 
@@ -47,7 +48,11 @@ def _update_mart(aggregated: DataFrame, finish, key: str, mart_root: str, checkp
     the size of the mart."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.write_delta(finish(batch), mart_root, batch_id + 1)
+        batch.persist()
+        try:
+            store.write_delta(finish(batch), mart_root, batch_id + 1)
+        finally:
+            batch.unpersist()
         if (batch_id + 1) % (compact_every or COMPACT_EVERY) == 0:
             store.compact(batch.sparkSession, mart_root, key)
 
@@ -90,11 +95,16 @@ def stream_default_rates(transactions: DataFrame, clients: DataFrame, produits:
 
 def stream_client_risk(transactions: DataFrame, clients: DataFrame, mart_root: str, checkpoint: str) -> None:
     """Per-client risk mart; each batch re-derives only the clients whose
-    running totals changed and merges them into the stored mart."""
+    running totals changed and merges them into the stored mart.
+
+    The client table is first narrowed to the batch's clients (their keys
+    are broadcast when few), so a batch never shuffles the whole client
+    table."""
     aggregated = marts.client_totals(transactions)
 
     def finish(batch: DataFrame) -> DataFrame:
-        return marts.finish_client_risk(batch, clients)
+        batch_clients = semi_join_small(clients, batch, "client_id")
+        return marts.finish_client_risk(batch, batch_clients)
 
     _update_mart(aggregated, finish, "client_id", mart_root, checkpoint)
 
