@@ -89,5 +89,8 @@ def run_stream_default_rates(spark: SparkSession, base_dir: str, out_dir: str |
     root = out_dir or new_run_dir(spark, "stream_default_rates")
     star = load_star(spark, base_dir)
     SM.stream_default_rates(_transactions_stream(spark, base_dir, max_files_per_trigger),
-                            star.clients, star.produits, f"{root}/mart", f"{root}/_checkpoint")
-    return _latest_or_empty(spark, f"{root}/mart", DEFAULT_RATES_SCHEMA)
+                            f"{root}/partials", f"{root}/_checkpoint")
+    partials = store.read_keyed(spark, f"{root}/partials", "_pair")
+    if partials is None:
+        return spark.createDataFrame([], DEFAULT_RATES_SCHEMA)
+    return SM.default_rates_from_partials(partials, star.clients, star.produits)

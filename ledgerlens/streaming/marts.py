@@ -2,7 +2,7 @@
 
 Each mart is a Structured Streaming query over the stream of appended
 transaction rows. Running totals live in Spark's checkpointed state store
-(one state row per month, per segment x risk class, or per client), so a
+(one state row per month, per client and product, or per client), so a
 restart resumes the same totals, and rows for old months are simply added to
 their month whenever they arrive - nothing is dropped for lateness.
 
@@ -77,20 +77,43 @@ def stream_monthly_kpis(transactions: DataFrame, temps: DataFrame, mart_root: st
     _complete_mart(aggregated, finish, mart_root, checkpoint)
 
 
-def stream_default_rates(transactions: DataFrame, clients: DataFrame, produits: DataFrame,
-                         mart_root: str, checkpoint: str) -> None:
-    """Default rate per segment x product risk class (NULLs as groups)."""
-    enriched = transactions.join(clients.select("client_id", "segment_client"), "client_id").join(
+def default_rate_partials(transactions: DataFrame) -> DataFrame:
+    """Running rows and defaults per (client, product), the additive state
+    behind the default-rate mart; rows with a NULL client or product can
+    never join and are left out."""
+    return (
+        transactions.where(F.col("client_id").isNotNull() & F.col("produit").isNotNull())
+        .groupBy("client_id", "produit")
+        .agg(F.count(F.lit(1)).alias("_n"), X.count_true(X.is_default()).alias("_d"))
+    )
+
+
+def default_rates_from_partials(partials: DataFrame, clients: DataFrame, produits: DataFrame) -> DataFrame:
+    """The default-rate mart from stored (client, product) partials: joined
+    to the client segment and the product risk class, summed per cell."""
+    joined = partials.join(clients.select("client_id", "segment_client"), "client_id").join(
         F.broadcast(produits.select("produit", "categorie_risque")), "produit"
     )
-    aggregated = enriched.groupBy("segment_client", "categorie_risque").agg(
-        F.count(F.lit(1)).alias("_n"), X.count_true(X.is_default()).alias("_d")
+    return (
+        joined.groupBy("segment_client", "categorie_risque")
+        .agg(F.sum("_n").alias("_n"), F.sum("_d").alias("_d"))
+        .select("segment_client", "categorie_risque", X.pct("_d", "_n", 2).alias("taux_defaut_pct"))
     )
 
+
+def stream_default_rates(transactions: DataFrame, partials_root: str, checkpoint: str) -> None:
+    """Keep the (client, product) partials of the default-rate mart current.
+
+    The stream aggregates per (client, product) in its state store and each
+    batch stores only the pairs it changed; segments and risk classes are
+    joined when the mart is read (:func:`default_rates_from_partials`), so
+    no micro-batch touches the client table."""
+    aggregated = default_rate_partials(transactions)
+
     def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("segment_client", "categorie_risque", X.pct("_d", "_n", 2).alias("taux_defaut_pct"))
+        return batch.withColumn("_pair", F.struct("client_id", "produit"))
 
-    _complete_mart(aggregated, finish, mart_root, checkpoint)
+    _update_mart(aggregated, finish, "_pair", partials_root, checkpoint)
 
 
 def stream_client_risk(transactions: DataFrame, clients: DataFrame, mart_root: str, checkpoint: str) -> None:

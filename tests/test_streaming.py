@@ -63,7 +63,8 @@ def test_stream_survives_restart_and_batching(spark, scratch, name):
     assert_same(result, duck(src), sql)
 
 
-@pytest.mark.parametrize("name", ["stream_upsert_transactions", "stream_client_risk", "stream_portfolio_snapshot"])
+@pytest.mark.parametrize("name", ["stream_upsert_transactions", "stream_client_risk", "stream_portfolio_snapshot",
+                                  "stream_default_rates"])
 def test_stream_with_compaction_every_batch(spark, scratch, monkeypatch, name):
     from ledgerlens.streaming import feed as SF
     from ledgerlens.streaming import marts as SM
