@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
 from ledgerlens.operators import marts
-from ledgerlens.operators.joins import semi_join_small
+from ledgerlens.operators.joins import DEFAULT_POLICY, fits_broadcast, semi_join_small, small_dimension_join
 from ledgerlens.sources import store
 from ledgerlens.streaming.sources import run_to_completion
 
@@ -62,7 +62,9 @@ def _update_mart(aggregated: DataFrame, finish, key: str, mart_root: str, checkp
 def stream_monthly_kpis(transactions: DataFrame, temps: DataFrame, mart_root: str, checkpoint: str) -> None:
     """Monthly credit and debit totals; rows whose date is not in the
     calendar are left out, as in the batch mart."""
-    days = F.broadcast(temps.select("date_transaction", "annee", "mois"))
+    days = temps.select("date_transaction", "annee", "mois")
+    if fits_broadcast(days, DEFAULT_POLICY.broadcast_max_rows):
+        days = F.broadcast(days)
     aggregated = (
         transactions.join(days, "date_transaction")
         .groupBy("annee", "mois")
@@ -91,8 +93,10 @@ def default_rate_partials(transactions: DataFrame) -> DataFrame:
 def default_rates_from_partials(partials: DataFrame, clients: DataFrame, produits: DataFrame) -> DataFrame:
     """The default-rate mart from stored (client, product) partials: joined
     to the client segment and the product risk class, summed per cell."""
-    joined = partials.join(clients.select("client_id", "segment_client"), "client_id").join(
-        F.broadcast(produits.select("produit", "categorie_risque")), "produit"
+    joined = small_dimension_join(
+        partials.join(clients.select("client_id", "segment_client"), "client_id"),
+        produits.select("produit", "categorie_risque"),
+        "produit",
     )
     return (
         joined.groupBy("segment_client", "categorie_risque")
