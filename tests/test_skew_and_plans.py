@@ -109,3 +109,16 @@ def test_year_selection_prunes_a_date_partitioned_fact_table(spark, scratch):
     pruned = jobs.run_kpi_summary(spark, scratch, year)
     assert pruned.collect() == jobs.run_kpi_summary(spark, base, year).collect()
     assert "dynamicpruning" in _plan(pruned).lower()
+
+
+@pytest.mark.parametrize("limit", [0, 1_000], ids=["shuffled", "broadcast"])
+def test_semi_and_anti_join_against_small_keys(spark, limit):
+    from ledgerlens.operators.joins import semi_join_small
+
+    policy = JoinPolicy(broadcast_max_rows=limit)
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "n"), (4, "d")], "k bigint, v string")
+    keys = spark.createDataFrame([(2,), (2,), (4,), (None,), (9,)], "k bigint")
+    semi = sorted(r[1] for r in semi_join_small(df, keys, "k", policy).collect())
+    anti = sorted(r[1] for r in semi_join_small(df, keys, "k", policy, how="left_anti").collect())
+    assert semi == ["b", "b", "d"]
+    assert anti == ["a", "n"]
