@@ -141,17 +141,19 @@ def row_versions(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def upsert_transactions(transactions: DataFrame, valid: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+def upsert_transactions(transactions: DataFrame, valid: DataFrame, versions: DataFrame | None = None,
+                        latest: DataFrame | None = None) -> DataFrame:
     """Merge valid feed lines into the transactions table.
 
     Every id with at least one valid line holds exactly its latest line;
     other rows pass unchanged except that exact repeats collapse to one.
     Exact repeats are collapsed before the anti-join, so a heavily repeated
     id ships one row per version; the merged ids are broadcast to the
-    anti-join when a row count shows them small. ``versions`` may pass
-    :func:`row_versions` of the table when it is already computed.
+    anti-join when a row count shows them small. ``versions`` and ``latest``
+    may pass :func:`row_versions` of the table and :func:`latest_per_id` of
+    the lines when they are already computed.
     """
-    latest = latest_per_id(valid)
+    latest = latest if latest is not None else latest_per_id(valid)
     distinct_rows = (versions if versions is not None else row_versions(transactions)).select(*TRANSACTION_COLUMNS)
     kept = semi_join_small(distinct_rows, latest, "transaction_id", how="left_anti")
     return kept.unionByName(latest.select(*TRANSACTION_COLUMNS))

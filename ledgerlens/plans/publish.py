@@ -22,6 +22,7 @@ from ledgerlens.operators import feed as FD
 from ledgerlens.operators import marts
 from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, fits_broadcast, semi_join_small
 from ledgerlens.plans.loading import new_run_dir
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import store
 from ledgerlens.sources.tables import StarSchema, load_star, read_feed
 
@@ -68,14 +69,15 @@ UNION ALL SELECT 'client_risk', COUNT(*) FROM ({marts.CLIENT_RISK_SQL})
 """
 
 
-def touched_clients(versions: DataFrame, valid: DataFrame) -> DataFrame:
-    """Clients whose rows a merge of ``valid`` lines changes: the client of
-    every merged line, the client of every stored row it replaces, and the
-    client of every exact repeat the merge collapses to one row.
+def touched_clients(versions: DataFrame, latest: DataFrame) -> DataFrame:
+    """Clients whose rows a merge changes: the client of every merged line,
+    the client of every stored row it replaces, and the client of every
+    exact repeat the merge collapses to one row.
 
     ``versions`` is :func:`ledgerlens.operators.feed.row_versions` of the
-    transactions table (its distinct rows with their number of copies)."""
-    latest = FD.latest_per_id(valid)
+    transactions table (its distinct rows with their number of copies) and
+    ``latest`` is :func:`ledgerlens.operators.feed.latest_per_id` of the
+    valid feed lines."""
     replaced = semi_join_small(versions.select("transaction_id", "client_id"), latest, "transaction_id")
     collapsed = versions.where(F.col("_copies") > 1).select("client_id")
     return (
@@ -134,13 +136,15 @@ def run_incremental_client_risk_refresh(spark: SparkSession, base_dir: str, ware
         store.write_base(marts.client_risk(star, policy), mart_root, 0)
 
     valid = FD.valid_lines(FD.parse_lines(FD.distinct_lines(read_feed(spark, base_dir))))
-    # One aggregate of the table's row versions serves both the merge (its
-    # distinct rows) and the touched clients (rows stored more than once).
+    # The latest line per id and one aggregate of the table's row versions
+    # each serve both the merge and the touched clients.
+    checkpoint_root(spark)
+    latest = FD.latest_per_id(valid).checkpoint(eager=True)
     versions = FD.row_versions(star.transactions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         merged_root = f"{root}/transactions"
-        store.write_version(FD.upsert_transactions(star.transactions, valid, versions), merged_root)
-        touched = touched_clients(versions, valid).checkpoint(eager=True)
+        store.write_version(FD.upsert_transactions(star.transactions, valid, versions, latest), merged_root)
+        touched = touched_clients(versions, latest).checkpoint(eager=True)
     finally:
         versions.unpersist()
     merged = store.read_version(spark, merged_root, S.TRANSACTIONS)
