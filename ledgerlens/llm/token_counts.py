@@ -26,15 +26,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RULES = ("largest", "first", "last")
 
 
+def rank_encoding(path: str, marks: tuple[str, ...] = ()) -> tiktoken.Encoding:
+    """The encoding in a rank file; ``marks`` are given the next free ids."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    special = {mark: max(ranks.values()) + 1 + i for i, mark in enumerate(marks)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
 @lru_cache(maxsize=2)
 def _vocabulary(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoding in a rank file, and the byte length of each token."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-    for token, rank in ranks.items():
-        sizes[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    encoding = rank_encoding(path)
+    return encoding, np.array([len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)])
 
 
 def token_spans(text: str, path: str) -> tuple[np.ndarray, np.ndarray]:
