@@ -45,8 +45,9 @@ def token_spans(text: str, path: str) -> tuple[np.ndarray, np.ndarray]:
     """First and last character of each token of ``text``. A character whose
     bytes are split over several tokens belongs to the span of each."""
     encoding, sizes = _vocabulary(path)
-    ends = np.cumsum(sizes[encoding.encode_to_numpy(text, disallowed_special=())])
-    starts = np.concatenate([ends[:0], [0], ends[:-1]])[: len(ends)]
+    ids = encoding.encode_to_numpy(text, disallowed_special=())
+    ends = np.cumsum(sizes[ids])
+    starts = ends - sizes[ids]
     if text.isascii():
         return starts, ends - 1
     raw = np.frombuffer(text.encode(), np.uint8)
