@@ -167,6 +167,17 @@ def words_taken(docs: DataFrame, settings: MixSettings = MixSettings(), **column
     return known.drop("source_no").join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
+def repeat_documents(docs: DataFrame, settings: MixSettings = MixSettings(), id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``docs`` as whole documents in the proportions of the mix: each row as
+    often as the mix takes its words, rounded up or down by a hash of its id."""
+    taken = words_taken(docs, settings, id_col=id_col, text_col=text_col, source_col=source_col)
+    chance = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), F.lit(1 << 20)) / (1 << 20)
+    copies = taken.where("taken > 0").select(F.col("doc_id").alias("_id"), F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("_copies"))
+    copies = copies.where("_copies > 0").dropDuplicates(["_id"])
+    repeated = docs.join(copies, docs[id_col] == copies["_id"]).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return repeated.select(*docs.columns)
+
+
 def run_source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of all documents takes from each."""
     return words_taken(read_documents(spark, base_dir))

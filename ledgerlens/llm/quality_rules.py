@@ -123,8 +123,8 @@ def judge_documents(
     ``max_repeat_percent`` of them in repeated windows. ``kept``: not failed,
     and without its frequent lines at least ``min_words`` words and
     ``min_share_left`` of all are left. Also returns ``removed_lines``, the
-    positions of those lines (null if none). Equal rows get equal verdicts;
-    other columns are ignored.
+    positions of those lines (null if none), and ``text_hash``. Equal rows get
+    equal verdicts; other columns are ignored.
     """
     removed = frequent_lines(docs, limits, id_col, text_col, host_col)
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
@@ -134,7 +134,6 @@ def judge_documents(
         .join(removed, [id_col, "text_hash"], "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (left >= limits.min_words) & (left >= limits.min_share_left * F.col("n_words")))
-        .drop("text_hash")
     )
 
 
@@ -142,13 +141,15 @@ def keep_good_documents(
     docs: DataFrame, limits: QualityLimits = QualityLimits(), id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
 ) -> DataFrame:
     """The kept rows of ``docs`` with all their columns, without the frequent
-    lines in their texts. Ids must be unique."""
-    verdicts = judge_documents(docs, limits, id_col, text_col, host_col).where("kept").select(id_col, F.col("removed_lines").alias("_removed"))
-    other = F.filter(F.split(text_col, "\n", -1), lambda line, i: ~F.array_contains("_removed", i))
-    shorter = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(F.array_join(other, "\n"))
-    return docs.join(verdicts, id_col).withColumn(text_col, shorter).select(*docs.columns)
+    lines in their texts."""
+    verdicts = judge_documents(docs, limits, id_col, text_col, host_col).where("kept")
+    verdicts = verdicts.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("removed_lines").alias("_removed"))
+    same = (docs[id_col] == F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_hash"))
+    others = F.filter(F.split(text_col, "\n", -1), lambda line, i: ~F.array_contains("_removed", i))
+    shorter = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(F.array_join(others, "\n"))
+    return docs.join(verdicts.dropDuplicates(["_id", "_hash"]), same).withColumn(text_col, shorter).select(*docs.columns)
 
 
 def run_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality statistics and verdict of every document."""
-    return judge_documents(read_documents(spark, base_dir)).drop("removed_lines", "removed_words")
+    return judge_documents(read_documents(spark, base_dir)).drop("text_hash", "removed_lines", "removed_words")
