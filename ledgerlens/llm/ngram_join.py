@@ -8,7 +8,10 @@ occurs there often enough is looked up in the long ones by binary search
 
 Groups are found without comparing documents. Two similar sets differ in few
 shingles, so if their hashes are dealt into more segments than that, at least one
-segment is equal. Documents with an equal segment are put into one group.
+segment is equal. Documents with an equal segment are put into one group, over
+any number of such segments. Only a segment that many documents share, such as
+one within a common passage, is a group of its own, so that it doesn't tie
+unrelated documents together.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from ledgerlens.llm.components import connected_components
 from ledgerlens.session import work_dir
 
 GROUP_SHINGLES = 4_000_000  # shingles that one task searches at a time
+COMMON_SEGMENT = 50  # different sets from which a shared segment is a group of its own
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,10 +55,11 @@ def shingle_sets(texts: list[bytes], size: int, cache: WordCache) -> Iterator[np
         for text in words:
             hashes = np.frombuffer(b"".join(map(cache.__getitem__, text)), np.uint64)
             n = max(len(hashes) - size + 1, min(len(hashes), 1))
-            mixed = np.full(n, len(hashes) if len(hashes) < size else size, np.uint64)
+            mixed = np.full(n, min(size, len(hashes)), np.uint64)
             for i in range(min(size, len(hashes))):
-                mixed = scrambled(mixed * MIX + hashes[i : i + n])
-            yield np.unique(mixed)
+                mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX + hashes[i : i + n]
+            mixed = np.sort(scrambled(mixed))
+            yield mixed[np.diff(mixed, prepend=~mixed[:1]) != 0]
 
 
 def word_hashes() -> WordCache:
@@ -213,11 +218,17 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     docs.mapInArrow(partial(describe_sets, size=size, percent=percent), schema).write.parquet(f"{folder}/sets")
     described = spark.read.parquet(f"{folder}/sets")
 
-    # Groups: sets that share a segment, directly or through others.
-    segments = described.select("set", F.explode("segments").alias("segment"))
-    shared = segments.groupBy("segment").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last").select("segment", "first")
-    candidates = connected_components(segments.join(shared, "segment").select(F.col("set").alias("a"), F.col("first").alias("b")))
-    groups = candidates.union(candidates.select("component", "component")).distinct().toDF("set", "group")
+    # Groups: the sets that share a segment, directly or through others. Common
+    # segments with the same sets are one group.
+    segments = described.select("set", F.explode("segments").alias("segment")).distinct()
+    sets = [F.min("set").alias("first"), F.count("set").alias("n"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("all")]
+    shared = segments.groupBy("segment").agg(*sets).where("n > 1")
+    tied = segments.join(shared.where(F.col("n") < COMMON_SEGMENT), "segment")
+    tied = connected_components(tied.select(F.col("set").alias("a"), F.col("first").alias("b")))
+    tied = tied.union(tied.select("component", "component")).distinct()
+    common = segments.join(shared.where(F.col("n") >= COMMON_SEGMENT).dropDuplicates(["n", "all"]), "segment").select("set", "segment")
+    groups = tied.withColumn("common", F.lit(False)).union(common.withColumn("common", F.lit(True))).toDF("set", "number", "common")
+    groups = groups.select("set", F.struct("common", "number").alias("group"))
 
     # One document for each set, with the group's blocks.
     found = described.join(groups, "set").groupBy("set", "group").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
