@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import WordCache, int_lists, read_documents, tokenizer_file, utf8_texts
 
 SPACE = "▁"  # how pieces write a space
+PUNCTUATION = ".,;:!?"
 NEVER = float("-inf")  # score of two symbols that don't merge
 
 
@@ -56,11 +57,14 @@ class PieceEncoder:
         self.automaton.make_automaton()
         self.compatible: dict[int, bool] = {}  # by left id << 32 | right id
 
-        # Tokens never span a space that follows other text, nor a line end
-        # that no piece contains; between such points texts repeat often.
+        # Tokens never span a space that follows other text, a line end that no
+        # piece contains, nor, after most characters, the start of punctuation;
+        # the texts between such points repeat often.
         inner_space = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         line_end = "" if any("\n" in piece for piece in self.ids) else "\n"
-        chunk = rf"{SPACE}*[^{SPACE}{line_end}]+|{SPACE}+|\n"
+        joined = {a for piece in self.ids for a, b in zip(piece, piece[1:]) if b in PUNCTUATION}
+        word = rf"{SPACE}*+[^\W{re.escape(''.join(sorted(joined)))}]++(?=[{PUNCTUATION}])"
+        chunk = rf"{word}|{SPACE}*[^{SPACE}{line_end}]+|{SPACE}+|\n"
         self.chunks = re.compile(r"(?s:.+)" if inner_space else chunk).findall
         self.cache = WordCache(lambda chunks: map(self._encode_chunk, chunks))
 
@@ -88,9 +92,9 @@ class PieceEncoder:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Ids of a text without splits, as little-endian int32."""
-        # Last token of each prefix and where it begins. A character that ends
-        # no token stands alone (-1), and any token may follow it.
-        last, begin = [-1] * (len(chunk) + 1), list(range(-1, len(chunk)))
+        # Last token of each prefix. A character that ends no token stands alone
+        # (-1), and any token may follow it.
+        last = [-1] * (len(chunk) + 1)
         known, filled = self.compatible.get, 0
         for at, (length, token) in self.automaton.iter(chunk):
             if at < filled:
@@ -102,15 +106,17 @@ class PieceEncoder:
                 if not (self._test_pair(pair) if fits is None else fits):
                     continue
             filled = at + 1
-            last[filled], begin[filled] = token, filled - length
+            last[filled] = token
         ids: list[int] = []
         end = len(chunk)
         while end:
-            if last[end] < 0:
+            token = last[end]
+            if token < 0:
                 ids.extend(self.byte_ids[b] for b in reversed(chunk[end - 1].encode()))
+                end -= 1
             else:
-                ids.append(last[end])
-            end = begin[end]
+                ids.append(token)
+                end -= len(self.pieces[token])
         return array("i", reversed(ids)).tobytes()
 
     def encode(self, text: str) -> bytes:
