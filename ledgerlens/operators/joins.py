@@ -21,6 +21,10 @@ from ledgerlens.session import checkpoint_root
 # Largest dimension (in rows) that is broadcast to every executor.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
+# Partitions' worth of buckets for fact rows without a key: they match nothing,
+# so no dimension row is copied for them.
+NULL_KEY_BUCKETS = 100_000
+
 
 @dataclass(frozen=True)
 class JoinPolicy:
@@ -29,25 +33,13 @@ class JoinPolicy:
     broadcast_max_rows: broadcast a dimension with at most this many rows.
     hot_key_min_rows: on the shuffled path, a key with at least this many
         fact rows is salted.
-    max_hot_keys: at most this many of the heaviest keys are salted (the
-        rest are still joined exactly, only without salting).
     rows_per_salt_bucket: a hot key is spread over one bucket per this many
-        of its rows, so its share of a task stays bounded however hot it is;
-    max_salt_buckets: the most buckets one key is spread over (the
-        dimension side holds at most max_hot_keys x max_salt_buckets extra
-        rows).
+        of its rows, so its share of a task stays bounded however hot it is.
     """
 
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
     hot_key_min_rows: int = 5_000_000
-    max_hot_keys: int = 1_000
     rows_per_salt_bucket: int = 2_000_000
-    max_salt_buckets: int = 8_192
-
-    def buckets_for(self, rows: int) -> int:
-        """Salt buckets for a key holding ``rows`` fact rows (at least 2)."""
-        wanted = -(-int(rows) // max(1, self.rows_per_salt_bucket))
-        return max(2, min(self.max_salt_buckets, wanted))
 
 
 DEFAULT_POLICY = JoinPolicy()
@@ -66,24 +58,19 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.count() <= max_rows
 
 
-def hot_keys(fact: DataFrame, key: str, policy: JoinPolicy) -> list[tuple]:
-    """(key, rows) of the keys holding at least ``hot_key_min_rows`` fact
-    rows, heaviest first.
+def hot_keys(fact: DataFrame, key: str, policy: JoinPolicy) -> DataFrame:
+    """``key`` and ``_buckets`` of the keys holding at least
+    ``hot_key_min_rows`` fact rows: one bucket per ``rows_per_salt_bucket``
+    rows, at least 2.
 
-    The per-key count is partially aggregated on the map side, so a hot key
-    collapses to one row per task before the shuffle. At most
-    ``max_hot_keys`` keys reach the driver.
+    The count is combined on the map side, so a hot key collapses to one row
+    per task before the shuffle. The result is checkpointed; it has at most
+    one row per ``hot_key_min_rows`` fact rows.
     """
-    counts = (
-        fact.select(key)
-        .where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= F.lit(policy.hot_key_min_rows))
-        .orderBy(F.desc("count"))
-        .limit(policy.max_hot_keys)
-    )
-    return [(row[key], row["count"]) for row in counts.collect()]
+    checkpoint_root(fact.sparkSession)
+    counts = fact.select(key).where(F.col(key).isNotNull()).groupBy(key).count()
+    buckets = F.greatest(F.lit(2), F.ceil(F.col("count") / policy.rows_per_salt_bucket)).cast("int")
+    return counts.where(F.col("count") >= policy.hot_key_min_rows).select(key, buckets.alias("_buckets")).checkpoint()
 
 
 def lookup_join(
@@ -95,7 +82,7 @@ def lookup_join(
     dim_fits_broadcast: bool | None = None,
     how: str = "inner",
     salt: bool = True,
-    hot: list | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join of ``fact`` to ``dim`` on ``key`` (USING semantics).
 
@@ -107,9 +94,9 @@ def lookup_join(
     buckets (deterministic, so a recomputed task places rows identically).
     ``dim_fits_broadcast`` passes the result of an earlier size check.
     ``salt=False`` skips hot-key detection for an input already aggregated
-    per key, where no key can be hot; ``hot`` passes (key, rows) pairs found
-    earlier (salting a key that is not hot costs little and changes no
-    result). Each hot key gets buckets in proportion to its rows.
+    per key, where no key can be hot; ``hot`` passes the result of an earlier
+    ``hot_keys`` (salting a key that is not hot costs little and changes no
+    result). Rows without a key, which a left join keeps, are spread too.
     """
     if dim_fits_broadcast is None:
         dim_fits_broadcast = fits_broadcast(dim, policy.broadcast_max_rows)
@@ -119,20 +106,13 @@ def lookup_join(
         return fact.join(F.broadcast(dim), key, how)
 
     if not salt:
-        hot = []
-    elif hot is None:
-        hot = hot_keys(fact, key, policy)
-    if not hot:
         return fact.join(dim, key, how)
-
-    key_type = fact.schema[key].dataType
-    buckets = F.create_map(
-        *[x for k, rows in hot for x in (F.lit(k).cast(key_type), F.lit(policy.buckets_for(rows)))]
-    )
-    n = F.coalesce(F.element_at(buckets, F.col(key)), F.lit(1))
+    hot = hot_keys(fact, key, policy) if hot is None else hot
+    spread = F.when(F.col(key).isNull(), NULL_KEY_BUCKETS).otherwise(F.coalesce("_buckets", F.lit(1)))
     hashed = F.xxhash64(*[F.col(c) for c in (salt_columns or fact.columns)])
-    salted_fact = fact.withColumn("_salt", F.pmod(hashed, n.cast("long")).cast("int"))
-    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1)))
+    salted_fact = fact.join(F.broadcast(hot), key, "left").withColumn("_salt", F.pmod(hashed, spread).cast("int")).drop("_buckets")
+    copies = F.sequence(F.lit(0), F.coalesce("_buckets", F.lit(1)) - 1)
+    salted_dim = dim.join(F.broadcast(hot), key, "left").withColumn("_salt", F.explode(copies)).drop("_buckets")
     return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 

@@ -83,19 +83,13 @@ def pipeline(max_iter: int = 15, max_depth: int = 5, seed: int = 17) -> Pipeline
 
 
 def training_rows(feats: DataFrame) -> DataFrame:
-    """Rows the model may learn from, spread over at least as many
-    partitions as the cluster has task slots: tree boosting makes many
-    passes over them, and an input read as a few large splits would
-    otherwise train on a few cores. Large inputs keep their partitioning.
-    The spread is round-robin, so a heavily repeated id cannot crowd one
-    partition."""
+    """Rows the model may learn from, spread round-robin over the session's
+    shuffle partitions: tree boosting makes many passes over them, and an input
+    read as a few large splits would otherwise train on a few cores."""
     rows = feats.where(~held_out() & F.col("is_anomaly").isNotNull()).withColumn(
         "label", F.col("is_anomaly").cast("double")
     )
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < slots:
-        rows = rows.repartition(slots)
-    return rows
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def fit(enriched: DataFrame, **params) -> PipelineModel:

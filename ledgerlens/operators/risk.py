@@ -226,13 +226,10 @@ def score_default_correlation(risk: DataFrame) -> DataFrame:
     )
     stats = used.agg(
         F.count(F.lit(1)).alias("n_clients"),
-        F.corr("s", "r").alias("_c"),
-        F.stddev_pop("s").alias("_ss"),
-        F.stddev_pop("r").alias("_sr"),
-        F.count("r").alias("_nr"),
-    )
-    valid = (F.col("n_clients") >= 2) & (F.col("_ss") > 0) & (F.col("_sr") > 0) & ~F.isnan(F.col("_c"))
-    return stats.select(
-        "n_clients",
-        F.when(valid, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_c")))).alias("pearson"),
+        F.covar_pop("s", "r").alias("_cov"),
+        (F.stddev_pop("s") * F.stddev_pop("r")).alias("_spread"),
+        ((F.min("s") < F.max("s")) & (F.min("r") < F.max("r"))).alias("_vary"),
     )
+    pearson = F.when(F.col("_vary"), F.try_divide("_cov", "_spread"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
+    return stats.select("n_clients", F.when(pearson.isNotNull(), bounded).alias("pearson"))

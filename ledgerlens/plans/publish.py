@@ -42,13 +42,17 @@ def publish_marts(star: StarSchema, warehouse: str, policy: JoinPolicy = DEFAULT
     """Write each mart as a new version of ``warehouse/<mart>``; returns the
     row count written per mart (read back from the committed version).
 
-    A failed run leaves every mart at its previous committed version.
+    Once its version is committed, a mart can be queried in this session under
+    its name; other sessions use ``read_mart``. A failed run leaves every mart
+    at its previous committed version.
     """
     spark = star.transactions.sparkSession
     counts = []
     for name, df in build_marts(star, policy).items():
         path = store.write_version(df, f"{warehouse.rstrip('/')}/{name}")
-        counts.append((name, spark.read.parquet(path).count()))
+        published = spark.read.parquet(path)
+        published.createOrReplaceTempView(name)
+        counts.append((name, published.count()))
     return spark.createDataFrame(counts, _COUNTS_SCHEMA)
 
 

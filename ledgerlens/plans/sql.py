@@ -45,28 +45,26 @@ def run_sql(spark: SparkSession, base_dir: str, statement: str, params: dict | N
     return spark.sql(statement, args={k: bind(v) for k, v in (params or {}).items()})
 
 
-# Credit revenue per branch for a list of segments and a year range.
+# Credit revenue per branch for a list of segments (empty: every client) and a year range.
 REVENUE_FOR_SEGMENTS_SQL = """
 SELECT t.agence, CAST(SUM(t.montant_eur) AS DOUBLE) AS montant_eur, COUNT(*) AS nb_credits
 FROM transactions t
 JOIN client_profiles c ON t.client_id = c.client_id
 JOIN temps tp ON t.date_transaction = tp.date_transaction
-WHERE array_contains(:segments, c.segment_client)
+WHERE (size(:segments) = 0 OR array_contains(CAST(:segments AS ARRAY<STRING>), c.segment_client))
   AND tp.annee BETWEEN :year_min AND :year_max
   AND t.montant_eur > 0
 GROUP BY t.agence
 """
 
-DEFAULT_SEGMENTS = ("Premium", "Standard", "Risque")
-
 
 def run_parameterized_query(spark: SparkSession, base_dir: str, statement: str = REVENUE_FOR_SEGMENTS_SQL,
                             params: dict | None = None) -> DataFrame:
-    """Run ``statement`` (by default credit revenue per branch for the three
-    segments over the calendar's full year range) with ``params``."""
+    """Run ``statement`` (by default credit revenue per branch for every
+    client over the calendar's full year range) with ``params``."""
     if params is None:
         bounds = load_star(spark, base_dir).temps.agg(F.min("annee"), F.max("annee")).first()
-        params = {"segments": list(DEFAULT_SEGMENTS), "year_min": bounds[0], "year_max": bounds[1]}
+        params = {"segments": [], "year_min": bounds[0], "year_max": bounds[1]}
     return run_sql(spark, base_dir, statement, params)
 
 
@@ -76,8 +74,7 @@ SELECT t.agence, CAST(SUM(t.montant_eur) AS DOUBLE) AS montant_eur, COUNT(*) AS
 FROM transactions t
 JOIN client_profiles c ON t.client_id = c.client_id
 JOIN temps tp ON t.date_transaction = tp.date_transaction
-WHERE c.segment_client IN ('Premium', 'Standard', 'Risque')
-  AND tp.annee BETWEEN (SELECT MIN(annee) FROM temps) AND (SELECT MAX(annee) FROM temps)
+WHERE tp.annee BETWEEN (SELECT MIN(annee) FROM temps) AND (SELECT MAX(annee) FROM temps)
   AND t.montant_eur > 0
 GROUP BY t.agence
 """

@@ -42,5 +42,6 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with its declared types."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    """Read an export back with its declared types. NULL is stored as nothing
+    and empty text as ``""``, so both survive."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS | {"nullValue": "\0"}).option("multiLine", "true").option("mode", "FAILFAST").csv(path)

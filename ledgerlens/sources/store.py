@@ -187,8 +187,12 @@ def read_keyed(spark: SparkSession, root: str, key: str) -> DataFrame | None:
 
 
 def compact(spark: SparkSession, root: str, key: str) -> None:
-    """Fold every committed delta into a new base."""
+    """Fold every committed delta into a new base. A replayed update whose
+    deltas are in the base already changes nothing."""
     deltas = committed_batches(spark, f"{root.rstrip('/')}/delta")
+    base_number = latest_version_number(spark, f"{root.rstrip('/')}/base")
+    if deltas and base_number is not None and base_number >= deltas[-1][0]:
+        return
     current = read_keyed(spark, root, key)
     if not deltas or current is None:
         return

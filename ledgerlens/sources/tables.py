@@ -8,7 +8,7 @@ receives pushed-down filters.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,7 @@ class StarSchema:
     produits: DataFrame
     agences: DataFrame
     temps: DataFrame
+    _answers: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def with_transactions(self, transactions: DataFrame) -> "StarSchema":
         """The same dimensions around another fact table."""
@@ -42,56 +43,26 @@ class StarSchema:
     def fits_broadcast(self, name: str, max_rows: int) -> bool:
         """Whether dimension ``name`` has at most ``max_rows`` rows.
 
-        Checked with a row count, once per set of stored files: the
-        answer is remembered for the files' paths, lengths and modification
-        times, so a rewritten table is counted again.
+        Checked with a row count, once for these tables.
         """
         from ledgerlens.operators.joins import fits_broadcast
 
-        df = getattr(self, name)
-        files = _fingerprint(df)
-        if not files:
-            return fits_broadcast(df, max_rows)
-        key = (files, max_rows)
-        if key not in _SIZE_CHECKS:
-            _SIZE_CHECKS[key] = fits_broadcast(df, max_rows)
-        return _SIZE_CHECKS[key]
+        if (name, max_rows) not in self._answers:
+            self._answers[name, max_rows] = fits_broadcast(getattr(self, name), max_rows)
+        return self._answers[name, max_rows]
 
+    def hot_clients(self, policy) -> DataFrame:
+        """Clients with so many transactions that a join must spread them.
 
-    def hot_clients(self, policy) -> list:
-        """Clients holding at least ``policy.hot_key_min_rows`` fact rows.
-
-        Found once per set of fact files from the client column alone; a
-        client hot in any selection is hot in the whole table, so every
-        query over these files can salt the same keys.
+        Found once for these tables, from the client column alone; a client
+        hot in any selection is hot in the whole table, so every query can
+        use the same answer.
         """
         from ledgerlens.operators.joins import hot_keys
 
-        files = _fingerprint(self.transactions)
-        if not files:
-            return hot_keys(self.transactions.select("client_id"), "client_id", policy)
-        key = ("hot", files, policy.hot_key_min_rows, policy.max_hot_keys)
-        if key not in _SIZE_CHECKS:
-            _SIZE_CHECKS[key] = hot_keys(self.transactions.select("client_id"), "client_id", policy)
-        return _SIZE_CHECKS[key]
-
-
-# Results of row counts and hot-key searches, by file fingerprint.
-_SIZE_CHECKS: dict = {}
-
-
-def _fingerprint(df: DataFrame) -> tuple:
-    """Paths, lengths and modification times of the files behind ``df``;
-    empty when ``df`` is not read from files, and then nothing is cached."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for f in sorted(df.inputFiles()):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        status = p.getFileSystem(conf).getFileStatus(p)
-        parts.append((f, status.getLen(), status.getModificationTime()))
-    return tuple(parts)
+        if policy not in self._answers:
+            self._answers[policy] = hot_keys(self.transactions, "client_id", policy)
+        return self._answers[policy]
 
 
 def load_star(spark: SparkSession, base_dir: str) -> StarSchema:

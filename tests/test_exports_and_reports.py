@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same, duck, scale_dir, spark_rows
 from ledgerlens.operators import enrich, marts, risk
@@ -13,6 +14,8 @@ from ledgerlens.operators.selection import Selection
 from ledgerlens.plans import publish, reports, sql
 from ledgerlens.plans.jobs import run_active_client_risk, run_enrich_transactions
 from ledgerlens.schema import FEED as S_FEED
+from ledgerlens.sources import store
+from ledgerlens.sources.csv_export import read_csv, write_csv
 from ledgerlens.sources.tables import load_star
 
 
@@ -59,7 +62,7 @@ def test_parameterized_query(spark):
     base = scale_dir("sf0.01")
     assert_same(sql.run_parameterized_query(spark, base), duck(base), sql.PARAMETERIZED_QUERY_SQL)
     one = sql.run_parameterized_query(spark, base, params={"segments": ["Premium"], "year_min": 2020, "year_max": 2020})
-    expected = sql.PARAMETERIZED_QUERY_SQL.replace("'Premium', 'Standard', 'Risque'", "'Premium'").replace(
+    expected = sql.PARAMETERIZED_QUERY_SQL.replace("WHERE", "WHERE c.segment_client = 'Premium' AND").replace(
         "(SELECT MIN(annee) FROM temps) AND (SELECT MAX(annee) FROM temps)", "2020 AND 2020")
     assert_same(one, duck(base), expected)
 
@@ -114,3 +117,27 @@ def test_refresh_removes_a_client_left_without_transactions(spark, scratch):
     assert rows_by_client[2][4] == 5
     star = load_star(spark, base).with_transactions(merged_transactions(spark, base))
     assert sorted(spark_rows(refreshed), key=str) == sorted(spark_rows(marts.client_risk(star)), key=str)
+
+
+def test_empty_text_and_null_survive_an_export(spark, scratch):
+    rows = spark.createDataFrame([(1, ""), (2, None), (3, 'a "b", c')], "id int, text string")
+    write_csv(rows, f"{scratch}/export")
+    assert sorted(read_csv(spark, f"{scratch}/export", rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_published_marts_are_queried_by_name(spark, scratch):
+    counts = {row.mart: row.row_count for row in publish.run_publish_marts(spark, scale_dir("sf0.001"), scratch).collect()}
+    assert spark.sql("SELECT COUNT(*) AS n FROM client_risk").first().n == counts["client_risk"] > 0
+
+
+def test_correlation_of_constant_inputs_is_null(spark):
+    for same, varied in (("score_credit_client", "taux_defaut_client_pct"), ("taux_defaut_client_pct", "score_credit_client")):
+        rows = spark.range(0, 50, 1, 5).select(F.lit(0.1).alias(same), F.col("id").cast("double").alias(varied))
+        assert risk.score_default_correlation(rows).first().pearson is None
+
+
+def test_compaction_can_be_replayed(spark, scratch):
+    store.write_delta(spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), scratch, 0)
+    store.compact(spark, scratch, "id")
+    store.compact(spark, scratch, "id")
+    assert sorted(map(tuple, store.read_keyed(spark, scratch, "id").collect())) == [(1, "a"), (2, "b")]

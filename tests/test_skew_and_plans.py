@@ -13,8 +13,7 @@ from ledgerlens.plans import jobs
 from ledgerlens.sources.tables import load_star
 
 # Never broadcast, and salt any client with at least 500 rows, one bucket per 200 rows.
-SHUFFLED = JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=500, max_hot_keys=10, rows_per_salt_bucket=200,
-                      max_salt_buckets=16)
+SHUFFLED = JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=500, rows_per_salt_bucket=200)
 
 
 def _plan(df) -> str:
@@ -23,11 +22,21 @@ def _plan(df) -> str:
 
 def test_hot_client_is_detected(spark):
     star = load_star(spark, scale_dir("sf0.01"))
-    hot = hot_keys(star.transactions, "client_id", SHUFFLED)
-    top = star.transactions.groupBy("client_id").count().orderBy(F.desc("count")).first()
-    assert hot and hot[0] == (top["client_id"], top["count"])
-    assert SHUFFLED.buckets_for(top["count"]) == min(16, -(-top["count"] // 200))
-    assert SHUFFLED.buckets_for(1) == 2
+    hot = {row.client_id: row["_buckets"] for row in hot_keys(star.transactions, "client_id", SHUFFLED).collect()}
+    top = star.transactions.where("client_id IS NOT NULL").groupBy("client_id").count().orderBy(F.desc("count")).first()
+    assert hot[top["client_id"]] == -(-top["count"] // 200)
+
+
+def test_hot_and_missing_keys_are_spread(spark):
+    rows = spark.range(4000).select(F.when(F.col("id") % 2 == 0, 7).alias("k"), "id")
+    names = spark.createDataFrame([(7, "seven"), (8, "eight")], "k int, name string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = lookup_join(rows, names, "k", SHUFFLED, how="left")
+        parts = joined.groupBy("k", F.spark_partition_id()).count().groupBy("k").count().collect()
+        assert joined.count() == 4000 and all(row["count"] > 2 for row in parts)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
 @pytest.mark.parametrize(
