@@ -16,6 +16,7 @@ A reader unpacks any range of ids with numpy from the blocks that hold it.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -106,8 +107,11 @@ class TokenFile:
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that never joins text across white
-    space, so each distinct word is encoded once."""
+    """Ids of whole texts from a tokenizer that joins no text across white space
+    nor a letter with the full stop or comma after it, so that each distinct
+    word is encoded once."""
+
+    _before_stop = re.compile(rb"([A-Za-z])([.,])").sub
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -124,7 +128,7 @@ class WordTokenizer:
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """Token ids of each UTF-8 text."""
         for group in text_groups(texts):
-            words = [text.split() for text in group]
+            words = [self._before_stop(rb"\1 \2", text).split() for text in group]
             self.cache.learn(word for text in words for word in text)
             for text in words:
                 yield np.frombuffer(b"".join(map(self.cache.__getitem__, text)), "<u4")
