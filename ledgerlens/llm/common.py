@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 
+CUT = b"\xff"  # between the words of a text; no byte of UTF-8
+WHITE_SPACE = bytes.maketrans(b" \t\n\v\f\r", CUT * 6)
+
+
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ``documents`` table stored under ``base_dir``."""
     return spark.read.parquet(f"{base_dir}/documents.parquet")
@@ -59,7 +65,7 @@ class WordCache(dict):
     def learn(self, words: Iterable) -> None:
         """Make sure that every one of ``words`` can be looked up."""
         words = set(words)
-        missing = [word for word in words if word not in self]
+        missing = list(words.difference(self))
         if not missing:
             return
         if self._chars > self._max_chars:
@@ -67,3 +73,18 @@ class WordCache(dict):
             self._chars, missing = 0, list(words)
         self._chars += sum(map(len, missing))
         self.update(zip(missing, self._encode(missing), strict=True))
+
+    def encode_texts(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """The joined encodings of the words of each text, which has ``CUT``
+        between them. Python only sees the different words of a group of texts;
+        an empty word must have an empty encoding."""
+        for group in text_groups(texts, 8 << 20):
+            words = pc.split_pattern(pa.array(group, pa.large_binary()), CUT)
+            coded = words.flatten().dictionary_encode()
+            different = coded.dictionary.to_pylist()
+            self.learn(different)
+            encoded = pa.array(map(self.__getitem__, different), pa.large_binary()).take(coded.indices)
+            _, places, joined = encoded.buffers()
+            ends = np.frombuffer(places, np.int64)[words.offsets.to_numpy()]
+            for start, end in pairwise(ends.tolist()):
+                yield joined[start:end].to_pybytes()

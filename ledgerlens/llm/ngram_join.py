@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import WordCache, read_documents, text_groups, utf8_texts
+from ledgerlens.llm.common import WHITE_SPACE, WordCache, read_documents, utf8_texts
 from ledgerlens.llm.components import connected_components
 from ledgerlens.session import work_dir
 
@@ -49,21 +49,18 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 def shingle_sets(texts: list[bytes], size: int, cache: WordCache) -> Iterator[np.ndarray]:
     """Sorted hashes of the different ``size``-word shingles of each text; a text
     with fewer words is one shingle, one without words has none."""
-    for group in text_groups(texts):
-        words = [text.lower().split() for text in group]
-        cache.learn(word for text in words for word in text)
-        for text in words:
-            hashes = np.frombuffer(b"".join(map(cache.__getitem__, text)), np.uint64)
-            n = max(len(hashes) - size + 1, min(len(hashes), 1))
-            mixed = np.full(n, min(size, len(hashes)), np.uint64)
-            for i in range(min(size, len(hashes))):
-                mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX + hashes[i : i + n]
-            mixed = np.sort(scrambled(mixed))
-            yield mixed[np.diff(mixed, prepend=~mixed[:1]) != 0]
+    for words in cache.encode_texts(text.lower().translate(WHITE_SPACE) for text in texts):
+        hashes = np.frombuffer(words, np.uint64)
+        n = max(len(hashes) - size + 1, min(len(hashes), 1))
+        mixed = np.full(n, min(size, len(hashes)), np.uint64)
+        for i in range(min(size, len(hashes))):
+            mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX + hashes[i : i + n]
+        mixed = np.sort(scrambled(mixed))
+        yield mixed[np.diff(mixed, prepend=~mixed[:1]) != 0]
 
 
 def word_hashes() -> WordCache:
-    return WordCache(lambda words: [xxhash.xxh64_intdigest(word).to_bytes(8, "little") for word in words])
+    return WordCache(lambda words: [word and xxhash.xxh64_intdigest(word).to_bytes(8, "little") for word in words])
 
 
 def set_hash(shingles: np.ndarray) -> int:

@@ -11,17 +11,19 @@ ids are then read off backwards.
 
 from __future__ import annotations
 
-import re
 from array import array
-from functools import lru_cache
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, lru_cache
+from itertools import pairwise
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import WordCache, int_lists, read_documents, tokenizer_file, utf8_texts
+from ledgerlens.llm.common import CUT, WordCache, int_lists, read_documents, tokenizer_file, utf8_texts
 
 SPACE = "▁"  # how pieces write a space
 PUNCTUATION = ".,;:!?"
@@ -49,6 +51,7 @@ class PieceEncoder:
                 self.texts[i] = " ⁇ ".encode()
         for byte, i in self.byte_ids.items():
             self.texts[i] = bytes([byte])
+        self._arrow_texts = pa.array(self.texts, pa.large_binary())
 
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
@@ -57,16 +60,13 @@ class PieceEncoder:
         self.automaton.make_automaton()
         self.compatible: dict[int, bool] = {}  # by left id << 32 | right id
 
-        # Tokens never span a space that follows other text, a line end that no
-        # piece contains, nor, after most characters, the start of punctuation;
-        # the texts between such points repeat often.
-        inner_space = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        line_end = "" if any("\n" in piece for piece in self.ids) else "\n"
-        joined = {a for piece in self.ids for a, b in zip(piece, piece[1:]) if b in PUNCTUATION}
-        word = rf"{SPACE}*+[^\W{re.escape(''.join(sorted(joined)))}]++(?=[{PUNCTUATION}])"
-        chunk = rf"{word}|{SPACE}*[^{SPACE}{line_end}]+|{SPACE}+|\n"
-        self.chunks = re.compile(r"(?s:.+)" if inner_space else chunk).findall
-        self.cache = WordCache(lambda chunks: map(self._encode_chunk, chunks))
+        # Tokens never span two characters that no piece has side by side, such
+        # as, mostly, a space after other text, a line end, or a full stop after
+        # a letter. The texts between such points repeat often.
+        self._one_chunk = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        self._line_end = b"" if any("\n" in piece for piece in self.ids) else b"\n"
+        self._before_stop = {a + b for piece in self.ids for a, b in pairwise(piece) if b in PUNCTUATION}
+        self.cache = WordCache(self._encode_chunks)
 
     def _merged(self, text: str) -> list[str]:
         """``text`` after all merges, best score first, leftmost in a tie."""
@@ -119,17 +119,33 @@ class PieceEncoder:
                 end -= len(self.pieces[token])
         return array("i", reversed(ids)).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text, as little-endian int32."""
-        if not text:
-            return b""
-        chunks = self.chunks((SPACE + text).replace(" ", SPACE))
-        self.cache.learn(chunks)
-        return b"".join(map(self.cache.__getitem__, chunks))
+    def _encode_chunks(self, chunks: list[bytes]) -> Iterator[bytes]:
+        """Ids of each chunk. Many are a word seen before and a full stop."""
+        encode = cache(self._encode_chunk)
+        for chunk in chunks:
+            text = chunk.decode().replace(" ", SPACE)
+            if text[-1:] in PUNCTUATION and text[-2:] not in self._before_stop:
+                yield encode(text[:-1]) + encode(text[-1:])
+            else:
+                yield encode(text)
+
+    def _cut(self, text: bytes) -> bytes:
+        """A text as the model sees it, cut where no token can span."""
+        text = text.replace(SPACE.encode(), b" ")
+        if self._one_chunk or not text:
+            return text and b" " + text
+        text = (b" " + text).replace(b" ", CUT + b" ").replace(b" " + CUT, b" ")
+        return text.replace(self._line_end, CUT + self._line_end + CUT) if self._line_end else text
+
+    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """Ids of each whole UTF-8 text, as little-endian int32."""
+        return self.cache.encode_texts(map(self._cut, texts))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Sequence[int] | pa.Array) -> str:
         """Text of a sequence of ids, without the space added in front."""
-        text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
+        ids = np.asarray(ids, np.int32)
+        joined = self._arrow_texts.take(pa.array(ids)).buffers()[2]  # the values lie one after the other
+        text = joined.to_pybytes().decode("utf-8", "replace")
         first = next((i for i in ids if self.texts[i]), None)
         return text[1:] if first is not None and self.pieces[first].startswith(SPACE) else text
 
@@ -147,7 +163,7 @@ def encode_pieces(text: Column | str, model_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = piece_encoder(model_path)
-        return int_lists([encoder.encode(text.decode()) for text in utf8_texts(texts)])
+        return int_lists(list(encoder.encode(utf8_texts(texts))))
 
     return encode(text)
 
@@ -158,7 +174,7 @@ def decode_pieces(ids: Column | str, model_path: str) -> Column:
     @F.arrow_udf("string")
     def decode(sequences: pa.Array) -> pa.Array:
         encoder = piece_encoder(model_path)
-        return pa.array([encoder.decode(ids.as_py() or []) for ids in sequences], pa.string())
+        return pa.array([encoder.decode(ids.values if ids.is_valid else []) for ids in sequences], pa.string())
 
     return decode(ids)
 

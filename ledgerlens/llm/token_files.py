@@ -16,7 +16,6 @@ A reader unpacks any range of ids with numpy from the blocks that hold it.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.common import WordCache, read_documents, text_groups, tokenizer_file, utf8_texts
+from ledgerlens.llm.common import WHITE_SPACE, WordCache, read_documents, tokenizer_file, utf8_texts
 from ledgerlens.session import work_dir
 
 MAGIC = b"IDBITS01"
@@ -107,31 +106,50 @@ class TokenFile:
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that joins no text across white space
-    nor a letter with the full stop or comma after it, so that each distinct
-    word is encoded once."""
-
-    _before_stop = re.compile(rb"([A-Za-z])([.,])").sub
+    """Ids of whole texts from a tokenizer that joins no text across white space,
+    so that each distinct word is encoded once."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self._tokenizer.get_vocab_size()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(self.vocabulary, bool)
+        self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+        letter, *marks, with_stop, with_comma = (ids.tobytes() for ids in self._ids(["a", ".", ",", "a.", "a,"]))
+        apart = [letter + mark for mark in marks] == [with_stop, with_comma]
+        self._stops = dict(zip(".,", marks)) if apart else {}  # ids of marks that never join the letter before them
         self.cache = WordCache(self._encode)
 
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(encoding.ids, "<u4")
+
     def _encode(self, words: list[bytes]) -> Iterator[bytes]:
         for at in range(0, len(words), 10_000):
             batch = [word.decode() for word in words[at : at + 10_000]]
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                yield np.array(encoding.ids, "<u4").tobytes()
+            stops = {word: word[:-1] for word in batch if word[-1:] in self._stops and word[:-1].isalpha()}
+            found = self._encode_together(list({word for word in [*batch, *stops.values()] if word.isalpha()}))
+            found |= {word: found[start] + self._stops[word[-1]] for word, start in stops.items() if start in found}
+            rest = [word for word in batch if word not in found]
+            found.update(zip(rest, (ids.tobytes() for ids in self._ids(rest))))
+            yield from map(found.__getitem__, batch)
+
+    def _encode_together(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words as one text, which is faster, and cut its ids after each
+        id that ends a word. Every word has such an id; nothing is returned when
+        one has several, as the cuts are unknown then."""
+        (ids,) = self._ids([" ".join(words)])
+        ends = (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()
+        if len(ends) != len(words):
+            return {}
+        joined = ids.tobytes()
+        return {word: joined[start:end] for word, start, end in zip(words, [0, *ends], ends)}
 
     def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """Token ids of each UTF-8 text."""
-        for group in text_groups(texts):
-            words = [self._before_stop(rb"\1 \2", text).split() for text in group]
-            self.cache.learn(word for text in words for word in text)
-            for text in words:
-                yield np.frombuffer(b"".join(map(self.cache.__getitem__, text)), "<u4")
+        for ids in self.cache.encode_texts(text.translate(WHITE_SPACE) for text in texts):
+            yield np.frombuffer(ids, "<u4")
 
 
 @lru_cache(maxsize=2)

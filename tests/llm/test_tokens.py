@@ -27,7 +27,7 @@ def test_pieces_equal_the_library_on_random_texts():
     alphabet = "  \n\t▁abcdeéß漢\x00🎉thein.,'|01  "
     for i in range(3000):
         text = "".join(draw.choice(ours.pieces[300:] if i % 2 else alphabet) for _ in range(draw.randint(0, 12)))
-        ids = np.frombuffer(ours.encode(text), "<i4").tolist()
+        ids = np.frombuffer(next(ours.encode([text.encode()])), "<i4").tolist()
         assert ids == library.encode(text), text
         assert ours.decode(ids) == library.decode(ids), text
 
