@@ -82,24 +82,32 @@ def pipeline(max_iter: int = 15, max_depth: int = 5, seed: int = 17) -> Pipeline
     )
 
 
-def training_rows(feats: DataFrame) -> DataFrame:
+def training_rows(feats: DataFrame, max_rows: int) -> DataFrame:
     """Rows the model may learn from, spread round-robin over the session's
     shuffle partitions: tree boosting makes many passes over them, and an input
-    read as a few large splits would otherwise train on a few cores."""
+    read as a few large splits would otherwise train on a few cores.
+
+    Of more than ``max_rows``, about that many are taken from the whole table,
+    chosen by a hash of their transaction id."""
     rows = feats.where(~held_out() & F.col("is_anomaly").isNotNull()).withColumn(
         "label", F.col("is_anomaly").cast("double")
     )
+    share = max_rows / max(rows.count(), 1)
+    if share < 1:
+        draw = F.pmod(F.xxhash64("transaction_id", F.lit("training")), F.lit(1 << 40))
+        rows = rows.where(draw < int(share * (1 << 40)))
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def fit(enriched: DataFrame, **params) -> PipelineModel:
-    """Fit the pipeline on the training rows of the enriched transactions.
+def fit(enriched: DataFrame, max_rows: int = 10_000_000, **params) -> PipelineModel:
+    """Fit the pipeline on the training rows of the enriched transactions, or on
+    a sample of about ``max_rows`` of them if there are more.
 
     The rows are persisted for the duration of the fit: every stage (the
     indexers, the encoder, each boosting round) reads them again, and a lost
     cached block is recomputed from the same inputs.
     """
-    rows = training_rows(features(enriched)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = training_rows(features(enriched), max_rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline(**params).fit(rows)
     finally:

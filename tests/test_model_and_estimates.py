@@ -87,3 +87,13 @@ def test_correlation_undefined_for_one_client(spark):
     one = spark.createDataFrame([(1, 700, 10.0)], "client_id bigint, score_credit_client int, taux_defaut_client_pct double")
     row = score_default_correlation(one).first()
     assert row["n_clients"] == 1 and row["pearson"] is None
+
+
+def test_training_rows_are_bounded_by_a_sample_of_the_whole_table(spark):
+    feats = spark.range(20_000).selectExpr("concat('TRX-', id) AS transaction_id", "id % 7 = 0 AS is_anomaly")
+    everything = feats.where(~M.held_out()).count()
+    assert M.training_rows(feats, 1_000_000).count() == everything
+    sample = M.training_rows(feats, 4_000)
+    assert 3_600 < sample.count() < 4_400
+    quarters = sample.selectExpr("int(substring(transaction_id, 5)) div 5000 AS part").groupBy("part").count().collect()
+    assert len(quarters) == 4 and min(row["count"] for row in quarters) > 800
