@@ -26,13 +26,15 @@ class QualityLimits:
     """When a line is boilerplate and when a document is rejected.
 
     A line is removed if more than ``line_documents`` different documents of a
-    host hold it and more than ``line_share`` of the host's documents do.
-    Documents with equal texts count once, so copies of a document don't turn
-    its lines into boilerplate.
+    host hold it and more than ``line_share`` of the host's different documents
+    do, and always if more than ``line_documents_always`` do, however large the
+    host is. Documents with equal texts count once everywhere, so copies of a
+    document neither turn its lines into boilerplate nor hide that of others.
     """
 
     line_documents: int = 20
     line_share: float = 0.01
+    line_documents_always: int = 1000
     min_words: int = 10
     max_repeat_percent: int = 20
     min_share_left: float = 0.3
@@ -108,8 +110,10 @@ def frequent_lines(docs: DataFrame, limits: QualityLimits, id_col: str, text_col
     the limits (``removed_lines``) and the number of words in them."""
     lines = document_lines(docs, id_col, text_col, host_col)
     holders = lines.groupBy("host", "line").agg(F.countDistinct("text_hash").alias("documents")).where(F.col("documents") > limits.line_documents)
-    hosts = docs.groupBy(F.coalesce(F.col(host_col), F.lit("")).alias("host")).agg(F.count(F.lit(1)).alias("host_documents"))
-    above = holders.join(hosts, "host").where(F.col("documents") > limits.line_share * F.col("host_documents")).select("host", "line")
+    texts = docs.select(F.coalesce(F.col(host_col), F.lit("")).alias("host"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash"))
+    hosts = texts.groupBy("host").agg(F.countDistinct("text_hash").alias("host_documents"))
+    frequent = F.col("documents") > F.least(limits.line_share * F.col("host_documents"), F.lit(limits.line_documents_always))
+    above = holders.join(hosts, "host").where(frequent).select("host", "line")
     held = lines.join(above, ["host", "line"]).select(id_col, "text_hash", "position", "n_words").distinct()
     return held.groupBy(id_col, "text_hash").agg(F.collect_list("position").alias("removed_lines"), F.sum("n_words").alias("removed_words"))
 

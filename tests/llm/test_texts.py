@@ -56,6 +56,21 @@ def test_repeated_lines_of_a_host_are_removed(make_docs):
     assert kept == {**{i: own[i] for i in range(40)}, **{i: texts[i] for i in range(41, 81)}}
 
 
+def test_copies_and_large_hosts_hide_no_repeated_line(make_docs):
+    draw = random.Random(5)
+    texts = [words(draw, "abcdefgh", 15) + "\nAccept all cookies" * (i < 12) for i in range(60)]
+    copies = ["a copy of one text, seen on the host many times over"] * 200
+    docs = make_docs(texts + copies, sources=dict.fromkeys(range(260), "host"))
+
+    def shortened(**limits):
+        verdicts = judge_documents(docs, QualityLimits(line_documents=10, min_words=4, **limits))
+        return sorted(row.doc_id for row in verdicts.where("removed_lines is not null").collect())
+
+    assert shortened(line_share=0.1) == list(range(12))
+    assert shortened(line_share=0.5) == []
+    assert shortened(line_share=0.5, line_documents_always=11) == list(range(12))
+
+
 def test_similar_documents_form_components(make_docs, odd_texts):
     draw, texts = random.Random(3), list(odd_texts)
     for _ in range(12):
