@@ -90,13 +90,24 @@ def text_statistics(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return _repeated_words(docs).drop("words")
 
 
+def normal_line(line: Column) -> Column:
+    """Lower case, with runs of spaces as one space. Digits count as spaces if
+    the line has more letters than digits: "page 3 of 10" is the same line on
+    every page, but two rows of figures are two lines."""
+    lower = F.lower(line)
+    n_digits = F.length(line) - F.length(F.translate(line, "0123456789", ""))
+    n_letters = F.length(F.regexp_replace(line, r"[^\p{L}\p{M}]+", ""))
+    # Letters and digits are only counted in lines that have a digit.
+    as_it_is = ~line.rlike("[0-9]") | (n_letters <= n_digits)
+    return F.trim(F.when(as_it_is, F.regexp_replace(lower, r"\s+", " ")).otherwise(F.regexp_replace(lower, r"[\s\d]+", " ")))
+
+
 def document_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
     """One row per line that has a word: id, text hash, host, the line's
-    position and number of words, and the hash of its normalised form (lower
-    case, digits and spaces as one space). A null host is the host ``''``."""
+    position and number of words, and the hash of its ``normal_line``. A null
+    host is the host ``''``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    normal = lambda line: F.trim(F.regexp_replace(F.lower(line), r"[\s\d]+", " "))
-    line = lambda line: F.struct(F.xxhash64(normal(line)).alias("line"), F.size(words_of(line)).alias("n_words"))
+    line = lambda line: F.struct(F.xxhash64(normal_line(line)).alias("line"), F.size(words_of(line)).alias("n_words"))
     return docs.select(
         F.col(id_col),
         F.xxhash64(text).alias("text_hash"),

@@ -71,6 +71,14 @@ def test_copies_and_large_hosts_hide_no_repeated_line(make_docs):
     assert shortened(line_share=0.5, line_documents_always=11) == list(range(12))
 
 
+def test_different_rows_of_figures_are_different_lines(make_docs):
+    draw = random.Random(6)
+    texts = [f"{words(draw, 'abcdefgh', 15)}\n{i}\n{i}, {i + 5}, 7\nkg {i} {i * i}\npage {i} of 30\n0, 0" for i in range(10, 30)]
+    docs = make_docs(texts, sources=dict.fromkeys(range(20), "host"))
+    verdicts = judge_documents(docs, QualityLimits(line_documents=10, min_words=4)).collect()
+    assert [sorted(row.removed_lines) for row in verdicts] == [[4, 5]] * 20
+
+
 def test_similar_documents_form_components(make_docs, odd_texts):
     draw, texts = random.Random(3), list(odd_texts)
     for _ in range(12):
