@@ -3,8 +3,9 @@
 ``executive_report`` and ``risk_report`` compute, for one selection, every
 table their dashboards show. Each output is its own lazy plan reading only
 the columns it needs; nothing is collected to the driver except the small
-report tables a caller chooses to display. The manifest jobs count each
-output so a scheduler can log what was produced.
+report tables a caller chooses to display. The report jobs store each output
+as a table and list the tables, so that pages show them without computing
+them again.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy
 from ledgerlens.operators.selection import EVERYTHING, Selection
 from ledgerlens.plans.loading import new_run_dir
 from ledgerlens.session import checkpoint_root
+from ledgerlens.sources import store
 from ledgerlens.sources.csv_export import read_csv, write_csv
 from ledgerlens.sources.tables import StarSchema, load_star
 
@@ -155,30 +157,41 @@ def risk_report(star: StarSchema, selection: Selection = EVERYTHING,
     }
 
 
-_MANIFEST = T.StructType([T.StructField("output", T.StringType()), T.StructField("row_count", T.LongType())])
+_STORED = T.StructType([
+    T.StructField("output", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("row_count", T.LongType()),
+])
 
 
-def _manifest(spark: SparkSession, outputs: dict[str, DataFrame]) -> DataFrame:
-    return spark.createDataFrame([(name, df.count()) for name, df in outputs.items()], _MANIFEST)
+def store_outputs(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str) -> list[tuple[str, str, int]]:
+    """Write each output as a new version of the table ``out_dir/<name>``;
+    returns its name, the version's path and the rows stored there."""
+    stored = []
+    for name, df in outputs.items():
+        path = store.write_version(df, f"{out_dir.rstrip('/')}/{name}")
+        stored.append((name, path, spark.read.parquet(path).count()))
+    return stored
 
 
 def run_executive_report(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING,
                          out_dir: str | None = None) -> DataFrame:
-    """Compute the executive report and its CSV export; returns one row per
-    output with its row count."""
+    """Store the tables of the executive report and its CSV export; returns
+    the name, path and row count of each."""
     star = load_star(spark, base_dir)
-    outputs = executive_report(star, selection)
     out = out_dir or new_run_dir(spark, "executive_report")
-    outputs["export_transactions_csv"] = export_transactions_csv(star, selection, out)[1]
-    return _manifest(spark, outputs)
+    stored = store_outputs(spark, executive_report(star, selection), out)
+    path, rows = export_transactions_csv(star, selection, out)
+    return spark.createDataFrame([*stored, ("export_transactions_csv", path, rows.count())], _STORED)
 
 
 def run_risk_report(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING,
                     out_dir: str | None = None) -> DataFrame:
-    """Compute the risk report and its CSV export; returns one row per output
-    with its row count."""
+    """Store the tables of the risk report and its CSV export; returns the
+    name, path and row count of each. The export's path is null if no client
+    is selected, as nothing is written then."""
     star = load_star(spark, base_dir)
-    outputs = risk_report(star, selection)
     out = out_dir or new_run_dir(spark, "risk_report")
-    outputs["export_client_risk_csv"] = export_client_risk_csv(star, selection, out)[1]
-    return _manifest(spark, outputs)
+    stored = store_outputs(spark, risk_report(star, selection), out)
+    path, rows = export_client_risk_csv(star, selection, out)
+    return spark.createDataFrame([*stored, ("export_client_risk_csv", path, rows.count())], _STORED)

@@ -12,7 +12,7 @@ from helpers import assert_same, duck, scale_dir, spark_rows
 from ledgerlens.operators import enrich, marts, risk
 from ledgerlens.operators.selection import Selection
 from ledgerlens.plans import publish, reports, sql
-from ledgerlens.plans.jobs import run_active_client_risk, run_enrich_transactions
+from ledgerlens.plans.jobs import run_active_client_risk, run_enrich_transactions, run_kpi_summary
 from ledgerlens.schema import FEED as S_FEED
 from ledgerlens.sources import store
 from ledgerlens.sources.csv_export import read_csv, write_csv
@@ -74,15 +74,26 @@ def test_parameters_are_bound_not_pasted(spark):
     assert sql.run_parameterized_query(spark, base, params=hostile).count() == 0
 
 
-def test_report_manifests(spark, scratch):
+def test_reports_are_stored(spark, scratch):
     base = scale_dir("sf0.001")
-    ex = dict(spark_rows(reports.run_executive_report(spark, base, out_dir=os.path.join(scratch, "ex"))))
+
+    def stored(run, folder):
+        rows = run(spark, base, out_dir=os.path.join(scratch, folder)).collect()
+        assert all(row.path.removeprefix("file:").startswith(os.path.join(scratch, folder)) for row in rows)
+        tables = {row.output: spark.read.parquet(row.path) for row in rows if not row.output.endswith("_csv")}
+        counts = {row.output: row.row_count for row in rows}
+        assert {name: table.count() for name, table in tables.items()}.items() <= counts.items()
+        return tables, counts
+
+    tables, ex = stored(reports.run_executive_report, "ex")
     assert ex["kpi_summary"] == 1
     assert ex["export_transactions_csv"] == run_enrich_transactions(spark, base).count()
-    rk = dict(spark_rows(reports.run_risk_report(spark, base, out_dir=os.path.join(scratch, "rk"))))
+    assert spark_rows(tables["kpi_summary"]) == spark_rows(run_kpi_summary(spark, base))
+    tables, rk = stored(reports.run_risk_report, "rk")
     assert rk["risk_band_counts"] == 3
     assert rk["top_risk_clients"] == min(10, rk["client_risk_scores"])
     assert rk["export_client_risk_csv"] == run_active_client_risk(spark, base).count()
+    assert tables["top_risk_table"].columns == list(reports.TOP_RISK_LABELS.values())
 
 
 def test_report_tables_are_relabelled(spark):
