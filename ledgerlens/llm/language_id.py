@@ -21,6 +21,7 @@ from ledgerlens.llm.common import read_documents, text_groups, utf8_texts
 
 UNDETERMINED = "und"
 BLOCK = 512  # characters parsed on their own, so that long texts are parsed side by side
+DENSE = 250  # most frequent letters, whose transitions are in a full table; those of others are looked up
 SPACE, OTHER, PAD = 0, 1, 2  # symbols: between words, letters that no sample has, after the end
 
 
@@ -68,14 +69,30 @@ class SuffixAutomaton:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Suffix automata of all languages in one transition table."""
+    """Suffix automata of all languages. Transitions by the first ``width``
+    symbols are in one full table. Scripts with thousands of letters would make
+    it huge, so those by the other symbols are a sorted list."""
 
     languages: tuple[str, ...]
     symbols: np.ndarray  # code point -> symbol
-    table: np.ndarray  # state * n_symbols + symbol -> next state, -1 where no text goes on so
+    table: np.ndarray  # state * width + symbol -> next state, -1 where no text goes on so
+    width: int
+    keys: np.ndarray  # state * n_symbols + symbol of the other transitions, ascending, and a last one that no text has
+    targets: np.ndarray  # their next states
     roots: np.ndarray  # start state of each language
     n_symbols: int
 
+    def _steps(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Where each state goes by the symbol of its column, or -1."""
+        listed = symbols >= self.width
+        if not listed.any():
+            return self.table.take(states * self.width + symbols)
+        steps = self.table.take(states * self.width + np.where(listed, OTHER, symbols))
+        keys = states[:, listed].astype(np.int64) * self.n_symbols + symbols[listed]
+        at = np.searchsorted(self.keys, keys)
+        steps[:, listed] = np.where(self.keys[at] == keys, self.targets[at], -1)
+        return steps
+
     def _blocks(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Texts as rows of ``BLOCK`` symbols, with each row's text, and each
         text's number of symbols. Runs of other characters are one space."""
@@ -87,7 +104,7 @@ class LanguageModel:
             keep[1:] |= spaces[1:] & ~spaces[:-1]
             symbols = symbols[keep]
             n = -(-len(symbols) // BLOCK)
-            row = np.full(n * BLOCK, PAD, np.uint8)
+            row = np.full(n * BLOCK, PAD, np.int32)
             row[: len(symbols)] = symbols
             rows.append(row)
             owners.append(np.full(n, i))
@@ -98,12 +115,12 @@ class LanguageModel:
         """Pieces that each text (row) needs in each language (column), and the
         number of symbols of each text, 0 for one without a letter."""
         blocks, owners, lengths = self._blocks(texts)
-        starts = self.table[self.roots[:, None] * self.n_symbols + np.arange(self.n_symbols)]
+        starts = self._steps(np.repeat(self.roots[:, None], self.n_symbols, axis=1), np.arange(self.n_symbols, dtype=np.int32))
         starts = np.where(starts < 0, self.roots[:, None], starts).astype(np.int32)
         state = np.repeat(self.roots[:, None], len(blocks), axis=1)
         pieces = np.zeros(state.shape, np.int32)
         for column in np.ascontiguousarray(blocks.T):
-            step = self.table.take(state * self.n_symbols + column)
+            step = self._steps(state, column)
             ended = step < 0
             pieces += ended
             state = np.where(ended, starts[:, column], step)
@@ -130,23 +147,29 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
     """Learn from one text per language."""
     points, counts = np.unique(np.concatenate([code_points(t) for t in samples.values()]), return_counts=True)
     letters = _letters()
-    common = [p for _, p in sorted(zip(-counts, points)) if letters[p]][:250]
-    symbols = np.where(letters, OTHER, SPACE).astype(np.uint8)
-    symbols[common] = np.arange(len(common)) + PAD + 1
-    width, tables, roots, states = len(common) + PAD + 1, [], [], 0
+    known = [p for _, p in sorted(zip(-counts, points)) if letters[p]]
+    symbols = np.where(letters, OTHER, SPACE).astype(np.int32)
+    symbols[known] = np.arange(len(known)) + PAD + 1
+    n_symbols, width = len(known) + PAD + 1, min(len(known), DENSE) + PAD + 1
+    tables, listed, roots, states = [], [], [], 0
     for language in sorted(samples):
         text = symbols[code_points(samples[language])]
         automaton = SuffixAutomaton(text.tolist())
         table = np.full((len(automaton.next), width), -1, np.int32)
         for state, steps in enumerate(automaton.next):
             for symbol, target in steps.items():
-                if symbol != OTHER:
+                if symbol < width:
                     table[state, symbol] = target + states
+                else:
+                    listed.append(((state + states) * n_symbols + symbol, target + states))
         table[:, PAD] = np.arange(len(table)) + states
         tables.append(table)
         roots.append(states)
         states += len(table)
-    return LanguageModel(tuple(sorted(samples)), symbols, np.concatenate(tables).ravel(), np.array(roots, np.int32), width)
+    keys, targets = np.array([*sorted(listed), (np.iinfo(np.int64).max, -1)], np.int64).T
+    return LanguageModel(
+        tuple(sorted(samples)), symbols, np.concatenate(tables).ravel(), width, keys.copy(), targets.astype(np.int32), np.array(roots, np.int32), n_symbols
+    )
 
 
 def learn_languages(

@@ -15,7 +15,7 @@ from ledgerlens.llm.chat_trees import build_chat_trees, chat_digests, escape, un
 from ledgerlens.llm.common import tokenizer_file
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.fingerprints import common_length, fingerprint_likeness, fingerprint_text
-from ledgerlens.llm.language_id import label_languages
+from ledgerlens.llm.language_id import build_model, label_languages
 from ledgerlens.llm.language_model import COUNTED, HELD_OUT, SCORED, score_documents
 from ledgerlens.llm.mixing import MixSettings, draw_shards, permute, share_out, words_taken
 from ledgerlens.llm.ngram_join import join_similar, link_sets
@@ -38,6 +38,28 @@ def test_languages_on_held_out_texts(make_docs):
     assert unlabelled.language.lang == "und"
 
 
+def test_languages_with_thousands_of_letters():
+    """Made-up languages that differ only in letters seldom seen."""
+    draw = random.Random(7)
+    common = [chr(0x4E00 + i) for i in range(300)]
+    rare = {"aa": [chr(0x6000 + i) for i in range(900)], "bb": [chr(0x7000 + i) for i in range(900)]}
+    samples = {lang: "".join(common * 3 + letters) for lang, letters in rare.items()}
+    model = build_model(samples)
+    texts = ["".join(rare[lang][at : at + 6]) for lang in ("aa", "bb") for at in draw.sample(range(890), 20)]
+    assert [lang for lang, _ in model.predict(texts)] == ["aa"] * 20 + ["bb"] * 20
+
+    def pieces(text, sample):
+        n, start = 1, 0
+        for end in range(1, len(text) + 1):
+            if text[start:end] not in sample:
+                n, start = n + 1, end - 1 if text[end - 1] in sample else end
+        return n
+
+    texts += ["".join(draw.choices(common[:9] + rare["aa"][:9] + ["\u8fff"], k=50)) for _ in range(20)]
+    found, _ = model.phrases(texts)
+    assert found.tolist() == [[pieces(text, samples[lang]) for lang in ("aa", "bb")] for text in texts]
+
+
 def test_repeated_lines_of_a_host_are_removed(make_docs):
     draw = random.Random(2)
     own = [words(draw, "abcdefgh", 15) for _ in range(40)]
