@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_languages
 from ledgerlens.llm.chat_trees import build_chat_trees, chat_digests, escape, unescape
 from ledgerlens.llm.common import tokenizer_file
 from ledgerlens.llm.components import connected_components
@@ -38,6 +39,20 @@ def test_languages_on_held_out_texts(make_docs):
     assert unlabelled.language.lang == "und"
 
 
+def test_wrong_labels_are_corrected(spark, make_docs):
+    draw, letters = random.Random(8), {"aa": "abcdefgh", "bb": "fghijklm"}
+    right = [("aa", "bb")[i % 2] for i in range(400)]
+    texts = [words(draw, letters[lang], 40) for lang in right[:399]] + ["jk lm"]
+    labels = dict(enumerate(right)) | {i: "aa" for i in range(1, 400, 40)} | {3: None, 399: "aa"}
+    docs = make_docs(texts, labels)
+    drawn = docs.where("lang = 'aa'").orderBy(F.xxhash64("doc_id")).limit(64)
+    samples = {row.doc_id for row in drawn.collect()}
+    found = {row.doc_id: row.lang for row in known_languages(spark, docs, "").collect()}
+    assert sum(labels[i] == "aa" and right[i] == "bb" and i not in samples for i in range(399)) >= 5
+    assert all(found[i] == right[i] for i in range(399) if i not in samples)
+    assert found[399] == "aa"
+
+
 def test_languages_with_thousands_of_letters():
     """Made-up languages that differ only in letters seldom seen."""
     draw = random.Random(7)
