@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import read_documents, utf8_texts
 from ledgerlens.llm.ngram_join import scrambled
+from ledgerlens.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, fits_broadcast
 from ledgerlens.session import work_dir
 
 TRIGGER = 32  # bytes that decide whether a phrase ends
@@ -112,16 +113,15 @@ def open_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
 
 def single_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """A hash of every string in the runs of each text, with its place."""
+    """A hash of every string in the runs of each text, and its place, or -1 if the
+    run isn't the only one of its kind."""
     for batch in batches:
         for key, text, runs in zip(batch.column("key").to_pylist(), utf8_texts(batch.column("text")), batch.column("runs").to_pylist()):
             rolling = RollingHash(BYTE_CODES[np.frombuffer(text, np.uint8)])
             at = np.concatenate([np.arange(run["first"], run["first"] + run["n"]) for run in runs])
             alone = np.repeat([run["alone"] for run in runs], [run["n"] for run in runs])
             hashes = rolling.of(at, at + length).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes), pa.array(np.full(len(at), key)), pa.array(at, pa.int32()), pa.array(alone)], ["string", "key", "first", "alone"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(at), key)), pa.array(np.where(alone, at, -1), pa.int32())], ["string", "key", "first"])
 
 
 def repeated_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -178,7 +178,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     # What occurs once is its own witness: no join is needed to find it again.
     each = parse.select("key", F.inline(F.arrays_zip("starts", "triggers")))
-    once = each.groupBy("triggers").agg(F.count("*").alias("copies"), F.first("key").alias("key"), F.first("starts").alias("start"))
+    once = each.groupBy("triggers").agg(F.count("*").alias("copies"), F.min("key").alias("key"), F.min("starts").alias("start"))
     once = once.where("copies = 1").groupBy("key").agg(F.collect_list("start").alias("once"))
     schema = "key bigint, first array<int>, n array<int>, inner array<bigint>, outer array<bigint>"
     parse.join(once, "key", "left").mapInArrow(lambda batches: open_runs(batches, length), schema).write.parquet(f"{folder}/runs")
@@ -192,21 +192,32 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     shared = covers.groupBy("inner").count().where("count > 1 or inner = 0").select("inner")
     settled = covers.where("alone").join(shared, "inner", "left_anti").select("key", "first", "n")
     unsettled = covers.join(shared, "inner", "left_semi").groupBy("key").agg(F.collect_list(F.struct("first", "n", "alone")).alias("runs"))
-
-    schema = "string bigint, key bigint, first int, alone boolean"
-    strings = texts.join(unsettled, "key").mapInArrow(lambda batches: single_strings(batches, length), schema)
-    witness = [F.first(name).alias(name) for name in ("key", "first", "alone")]
-    single = strings.groupBy("string").agg(F.count("*").alias("copies"), *witness).where("copies = 1 and alone")
+    unsettled.write.parquet(f"{folder}/unsettled")
+    unsettled = spark.read.parquet(f"{folder}/unsettled")
+
+    few = fits_broadcast(unsettled, DEFAULT_BROADCAST_MAX_ROWS)
+    looked_at = texts.join(F.broadcast(unsettled.select("key")), "key", "left_semi") if few else texts
+    strings = looked_at.join(unsettled, "key").mapInArrow(lambda batches: single_strings(batches, length), "string bigint, key bigint, first int")
+    single = strings.groupBy("string").agg(F.count("*").alias("copies"), F.min("key").alias("key"), F.min("first").alias("first"))
+    single = single.where("copies = 1 and first >= 0")
     unique = settled.union(single.select("key", "first", F.lit(1))).groupBy("key").agg(F.collect_list(F.struct("first", "n")).alias("unique"))
 
     places = runs.groupBy("key").agg(F.first("first").alias("first"), F.first("n").alias("n"))
     schema = "key bigint, spans array<struct<start: int, end: int>>"
     spans = places.join(unique, "key", "left").mapInArrow(lambda batches: repeated_spans(batches, length), schema).where(F.size("spans") > 0)
     spans.write.parquet(f"{folder}/spans")
+    spans = spark.read.parquet(f"{folder}/spans")
 
+    # Texts without repeats stay where they are, if the others' keys can be sent to them.
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
-    rows = rows.join(spark.read.parquet(f"{folder}/spans"), "key", "left").select("id", "text", "spans")
-    return rows.mapInArrow(cut_spans, "id bigint, kept binary, spans array<struct<start: int, end: int>>").withColumnRenamed("id", id_col)
+    schema = "id bigint, kept binary, spans array<struct<start: int, end: int>>"
+    if fits_broadcast(spans, DEFAULT_BROADCAST_MAX_ROWS):
+        keys = F.broadcast(spans.select("key"))
+        whole = rows.join(keys, "key", "left_anti").select("id", F.coalesce("text", F.lit("")).cast("binary").alias("kept"), F.lit(None).alias("spans"))
+        found = rows.join(keys, "key", "left_semi").join(spans, "key").select("id", "text", "spans").mapInArrow(cut_spans, schema).union(whole)
+    else:
+        found = rows.join(spans, "key", "left").select("id", "text", "spans").mapInArrow(cut_spans, schema)
+    return found.withColumnRenamed("id", id_col)
 
 
 def run_repeat_removal(spark: SparkSession, base_dir: str) -> DataFrame:
