@@ -12,14 +12,15 @@ valid lines and quarantined lines with the first rule they break.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import parsing as P
 from ledgerlens.functions.expressions import rnd
 from ledgerlens.functions.sqltext import rnd_sql
-from ledgerlens.operators.joins import semi_join_small
+from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, fits_broadcast, lookup_join, semi_join_small
 from ledgerlens.schema import TRANSACTION_COLUMNS
+from ledgerlens.session import checkpoint_root
 
 LINE_KEY = ("source_file", "line_no")
 
@@ -141,24 +142,68 @@ def row_versions(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
+def split_repeated(transactions: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> tuple[DataFrame | None, DataFrame]:
+    """Rows whose id is stored once, and rows whose id is stored more often.
+
+    The repeated ids are found from the id column alone. While they are few enough
+    to broadcast, rows are told apart where they are, and only the second part
+    needs a shuffle; otherwise the first part is None and the second has all rows.
+    """
+    rows = transactions.select(*TRANSACTION_COLUMNS)
+    checkpoint_root(rows.sparkSession)
+    ids = rows.groupBy("transaction_id").count().where("count > 1").select(F.col("transaction_id").alias("_id")).checkpoint(eager=True)
+    if not fits_broadcast(ids, policy.broadcast_max_rows):
+        return None, rows
+    same = rows["transaction_id"].eqNullSafe(ids["_id"])
+    return rows.join(F.broadcast(ids), same, "left_anti"), rows.join(F.broadcast(ids), same, "left_semi")
+
+
+def distinct_transactions(transactions: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The transactions with exact repeats (all thirteen columns, NULL equal to
+    NULL) kept once."""
+    single, repeated = split_repeated(transactions, policy)
+    return repeated.distinct() if single is None else single.unionByName(repeated.distinct())
+
+
 def upsert_transactions(transactions: DataFrame, valid: DataFrame, versions: DataFrame | None = None,
                         latest: DataFrame | None = None) -> DataFrame:
     """Merge valid feed lines into the transactions table.
 
     Every id with at least one valid line holds exactly its latest line;
     other rows pass unchanged except that exact repeats collapse to one.
-    Exact repeats are collapsed before the anti-join, so a heavily repeated
-    id ships one row per version; the merged ids are broadcast to the
-    anti-join when a row count shows them small. ``versions`` and ``latest``
-    may pass :func:`row_versions` of the table and :func:`latest_per_id` of
-    the lines when they are already computed.
+    The merged ids are broadcast to the anti-join when a row count shows them
+    small. ``versions`` and ``latest`` may pass :func:`row_versions` of the
+    table and :func:`latest_per_id` of the lines when they are already computed.
     """
     latest = latest if latest is not None else latest_per_id(valid)
-    distinct_rows = (versions if versions is not None else row_versions(transactions)).select(*TRANSACTION_COLUMNS)
-    kept = semi_join_small(distinct_rows, latest, "transaction_id", how="left_anti")
+    rows = distinct_transactions(transactions) if versions is None else versions.select(*TRANSACTION_COLUMNS)
+    kept = semi_join_small(rows, latest, "transaction_id", how="left_anti")
     return kept.unionByName(latest.select(*TRANSACTION_COLUMNS))
 
 
+HISTORY_COLUMNS = TRANSACTION_COLUMNS + ("source_file", "line_no", "valid_from", "valid_to")
+
+
+def version_history(transactions: DataFrame, valid: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Every version of each transaction with the period in which it held.
+
+    Versions are the distinct stored rows and the valid feed lines. An id's lines
+    follow each other by received_at, source_file and line_no; each holds until the
+    next arrives, the stored rows until the first does. ``valid_to`` is NULL for
+    what holds now: the rows of :func:`upsert_transactions`. A line that changes
+    nothing is a version too.
+    """
+    order = Window.partitionBy("transaction_id").orderBy("received_at", "source_file", "line_no")
+    lines = valid.select(
+        *LOADED_COLUMNS[:-1], F.col("received_at").alias("valid_from"), F.lead("received_at").over(order).alias("valid_to")
+    )
+    first = valid.groupBy("transaction_id").agg(F.min("received_at").alias("valid_to"))
+    stored = lookup_join(distinct_transactions(transactions, policy), first, "transaction_id", policy, how="left", salt=False)
+    missing = {"source_file": "string", "line_no": "int", "valid_from": "timestamp"}
+    stored = stored.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in missing.items()])
+    return stored.select(*HISTORY_COLUMNS).union(lines.select(*HISTORY_COLUMNS))
+
+
 def file_audit(lines_with_copies: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct lines, repeats, invalid lines,
     corrections of known transactions and the arrival window.
@@ -283,6 +328,18 @@ FEED_QUARANTINE_SQL = f"""
 SELECT {", ".join(QUARANTINE_COLUMNS)} FROM ({PARSED_FEED_SQL}) WHERE reason IS NOT NULL
 """
 
+TRANSACTION_VERSION_HISTORY_SQL = f"""
+WITH v AS ({LOAD_TRANSACTION_FEED_SQL}),
+s AS (SELECT DISTINCT {", ".join(TRANSACTION_COLUMNS)} FROM transactions)
+SELECT s.*, CAST(NULL AS VARCHAR) AS source_file, CAST(NULL AS INTEGER) AS line_no, CAST(NULL AS TIMESTAMP) AS valid_from,
+       (SELECT MIN(v.received_at) FROM v WHERE v.transaction_id = s.transaction_id) AS valid_to
+FROM s
+UNION ALL
+SELECT {", ".join(TRANSACTION_COLUMNS)}, source_file, line_no, received_at,
+       LEAD(received_at) OVER (PARTITION BY transaction_id ORDER BY received_at, source_file, line_no)
+FROM v
+"""
+
 UPSERT_TRANSACTIONS_FROM_FEED_SQL = f"""
 WITH v AS ({LOAD_TRANSACTION_FEED_SQL}),
 latest AS (

@@ -246,8 +246,8 @@ MATRIX_CLASSES = ("Low", "Medium", "High")
 
 def default_rate_matrix(rates: DataFrame) -> DataFrame:
     """One row per non-NULL segment, one column per risk class Low, Medium,
-    High that has at least one cell; missing cells are 0.0 and other classes
-    are ignored.
+    High that has at least one cell, be it of the NULL segment; missing cells
+    are 0.0 and other classes are ignored.
 
     ``rates`` is read twice (once to find which of the three classes occur,
     at most three values reach the driver), so it should be a stored or
@@ -255,7 +255,7 @@ def default_rate_matrix(rates: DataFrame) -> DataFrame:
     """
     cls = F.col("categorie_risque")
     rows = rates.where(F.col("segment_client").isNotNull())
-    present = {row[0] for row in rows.where(cls.isin(list(MATRIX_CLASSES))).select(cls).distinct().collect()}
+    present = {row[0] for row in rates.where(cls.isin(list(MATRIX_CLASSES))).select(cls).distinct().collect()}
     columns = [c for c in MATRIX_CLASSES if c in present]
     return (
         rows.groupBy("segment_client")

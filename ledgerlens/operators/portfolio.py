@@ -1,11 +1,11 @@
-"""Reports over the enriched rows of a selection.
+"""Reports over the selected transactions.
 
 Each function takes the output of
-:func:`ledgerlens.operators.enrich.enrich_transactions` (repeated rows count
-each time) and returns a small aggregate. All of them are single
-``groupBy``/``agg`` plans: Spark aggregates partially on the map side, so a
-hot client or branch collapses to one partial row per task before the
-shuffle, and distinct client counts are exact.
+:func:`ledgerlens.operators.enrich.client_activity`, totals by client and by the
+keys that the function names (repeated transactions count each time), and adds
+them up further. All of them are single ``groupBy``/``agg`` plans: Spark
+aggregates partially on the map side, so a hot client or branch collapses to one
+partial row per task before the shuffle, and distinct client counts are exact.
 
 Beside each function, a ``*_SQL`` constant states the same result in plain SQL
 over the tables, for the selection "everything".
@@ -13,7 +13,7 @@ over the tables, for the selection "everything".
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
@@ -23,16 +23,29 @@ from ledgerlens.operators.enrich import ENRICHED_TRANSACTIONS_SQL
 _TX = f"WITH tx AS ({ENRICHED_TRANSACTIONS_SQL})\n"
 
 
+def _count(name: str) -> Column:
+    """A summed count, 0 over no rows."""
+    return F.coalesce(F.sum(name), F.lit(0).cast("bigint"))
+
+
+def _share(part: str, whole: str, digits: int) -> Column:
+    return X.pct(_count(part), _count(whole), digits)
+
+
+def _mean_amount() -> Column:
+    return F.try_divide(F.sum("montant").cast("double"), F.sum("nb_montants"))
+
+
 def kpi_summary(tx: DataFrame) -> DataFrame:
     """One row of headline KPIs: transactions, credit revenue, distinct
     clients, signed mean amount, anomalies and anomaly rate (percent)."""
     return tx.agg(
-        F.count(F.lit(1)).alias("nb_transactions"),
-        X.rnd(X.credits_total(), 2).alias("ca_total"),
+        _count("nb").alias("nb_transactions"),
+        X.rnd(X.exact_sum(F.col("credits")), 2).alias("ca_total"),
         F.count_distinct("client_id").alias("nb_clients"),
-        X.rnd(X.mean_amount(), 2).alias("montant_moyen"),
-        X.count_true(F.col("is_anomaly")).alias("nb_anomalies"),
-        X.pct(X.count_true(F.col("is_anomaly")), F.count("is_anomaly"), 2).alias("taux_anomalie"),
+        X.rnd(_mean_amount(), 2).alias("montant_moyen"),
+        _count("nb_anomalies").alias("nb_anomalies"),
+        _share("nb_anomalies", "nb_signales", 2).alias("taux_anomalie"),
     )
 
 
@@ -49,9 +62,9 @@ FROM tx
 
 def _revenue_by(tx: DataFrame, key: str) -> DataFrame:
     return (
-        tx.where(F.col("montant_eur") > 0)
-        .groupBy(key)
-        .agg(X.money(F.sum("montant_eur")).alias("montant_eur"))
+        tx.groupBy(key)
+        .agg(X.money(F.sum("credits")).alias("montant_eur"))
+        .where(F.col("montant_eur").isNotNull())
         .orderBy(F.col("montant_eur").asc(), F.col(key).asc())
     )
 
@@ -119,12 +132,13 @@ def segment_detail(tx: DataFrame) -> DataFrame:
     """Per segment: clients, transactions, credit revenue (rounded to units),
     transaction-weighted mean credit score and anomaly percentage."""
     score = F.col("score_credit_client")
+    weight = F.when(score.isNotNull(), F.col("nb"))
     return tx.groupBy("segment_client").agg(
         F.count_distinct("client_id").alias("nb_clients"),
-        F.count(F.lit(1)).alias("nb_transactions"),
-        X.rnd(X.credits_total(), 0).alias("ca_eur"),
-        X.rnd(F.try_divide(F.sum(score).cast("double"), F.count(score)), 0).cast("int").alias("score_moyen"),
-        X.pct(X.count_true(F.col("is_anomaly")), F.count("is_anomaly"), 1).alias("anomalies_pct"),
+        _count("nb").alias("nb_transactions"),
+        X.rnd(X.exact_sum(F.col("credits")), 0).alias("ca_eur"),
+        X.rnd(F.try_divide(F.sum(score * weight).cast("double"), F.sum(weight)), 0).cast("int").alias("score_moyen"),
+        _share("nb_anomalies", "nb_signales", 1).alias("anomalies_pct"),
     )
 
 
@@ -142,9 +156,9 @@ FROM tx GROUP BY segment_client
 def risk_counts(tx: DataFrame) -> DataFrame:
     """Transactions, anomalies and exact-status rejections (may overlap)."""
     return tx.agg(
-        F.count(F.lit(1)).alias("nb_transactions"),
-        X.count_true(F.col("is_anomaly")).alias("nb_anomalies"),
-        X.count_true(X.is_rejected()).alias("nb_rejets"),
+        _count("nb").alias("nb_transactions"),
+        _count("nb_anomalies").alias("nb_anomalies"),
+        _count("nb_rejets").alias("nb_rejets"),
     )
 
 
@@ -165,10 +179,10 @@ def client_exposure(tx: DataFrame) -> DataFrame:
         tx.dropna(subset=list(EXPOSURE_KEYS))
         .groupBy(*EXPOSURE_KEYS)
         .agg(
-            X.mean_amount().alias("montant_moyen"),
-            F.count(F.lit(1)).alias("nb_transactions"),
-            X.count_true(F.col("is_anomaly")).alias("nb_anomalies"),
-            X.pct(X.count_true(X.is_rejected()), F.count(F.lit(1)), 1).alias("taux_rejet"),
+            _mean_amount().alias("montant_moyen"),
+            _count("nb").alias("nb_transactions"),
+            _count("nb_anomalies").alias("nb_anomalies"),
+            _share("nb_rejets", "nb", 1).alias("taux_rejet"),
         )
     )
 
@@ -191,8 +205,8 @@ def default_rates_by_branch(tx: DataFrame) -> DataFrame:
     return (
         tx.groupBy("agence")
         .agg(
-            F.count(F.lit(1)).alias("nb_transactions"),
-            X.count_true(X.is_default()).alias("nb_defauts"),
+            _count("nb").alias("nb_transactions"),
+            _count("nb_defauts").alias("nb_defauts"),
         )
         .withColumn("taux_defaut_pct", X.pct("nb_defauts", "nb_transactions", 2))
     )
@@ -210,11 +224,11 @@ def monthly_risk_rates(tx: DataFrame) -> DataFrame:
     return (
         tx.groupBy("annee", "mois")
         .agg(
-            F.count(F.lit(1)).alias("nb_transactions"),
-            X.count_true(F.col("is_anomaly")).alias("nb_anomalies"),
-            F.count("is_anomaly").alias("_flagged"),
-            X.count_true(X.is_rejected()).alias("nb_rejets"),
-            X.count_true(X.is_default()).alias("nb_defauts"),
+            _count("nb").alias("nb_transactions"),
+            _count("nb_anomalies").alias("nb_anomalies"),
+            _count("nb_signales").alias("_flagged"),
+            _count("nb_rejets").alias("nb_rejets"),
+            _count("nb_defauts").alias("nb_defauts"),
         )
         .select(
             "annee",
@@ -242,8 +256,8 @@ FROM tx GROUP BY annee, mois
 def revenue_by_segment_and_year(tx: DataFrame) -> DataFrame:
     """Credit revenue, transactions and distinct clients per segment and year."""
     return tx.groupBy("segment_client", "annee").agg(
-        X.money(X.credits_total()).alias("ca_eur"),
-        F.count(F.lit(1)).alias("nb_transactions"),
+        X.money(X.exact_sum(F.col("credits"))).alias("ca_eur"),
+        _count("nb").alias("nb_transactions"),
         F.count_distinct("client_id").alias("nb_clients"),
     )
 
@@ -260,9 +274,9 @@ def branch_monthly_flows(tx: DataFrame) -> DataFrame:
     return (
         tx.groupBy("agence", "annee", "mois")
         .agg(
-            X.credits_total().alias("_c"),
-            X.debits_total().alias("_d"),
-            F.count(F.lit(1)).alias("nb_transactions"),
+            X.exact_sum(F.col("credits")).alias("_c"),
+            X.exact_sum(F.col("debits")).alias("_d"),
+            _count("nb").alias("nb_transactions"),
         )
         .select(
             "agence",
@@ -291,12 +305,11 @@ def operation_type_breakdown(tx: DataFrame) -> DataFrame:
 
     Credit or debit is decided by the sign of the amount, not the type.
     """
-    amt = F.col("montant_eur")
     return tx.groupBy("type_operation").agg(
-        F.count(F.lit(1)).alias("nb_transactions"),
-        X.count_true(amt > 0).alias("nb_credits"),
-        X.count_true(amt < 0).alias("nb_debits"),
-        X.money(X.exact_sum(amt)).alias("total_eur"),
+        _count("nb").alias("nb_transactions"),
+        _count("nb_credits").alias("nb_credits"),
+        _count("nb_debits").alias("nb_debits"),
+        X.money(X.exact_sum(F.col("montant"))).alias("total_eur"),
     )
 
 
@@ -311,9 +324,9 @@ FROM tx GROUP BY type_operation
 def anomalies_by_risk_class(tx: DataFrame) -> DataFrame:
     """Anomaly counts and percentage per product risk class (NULL is a class)."""
     return tx.groupBy("categorie_risque").agg(
-        F.count(F.lit(1)).alias("nb_transactions"),
-        X.count_true(F.col("is_anomaly")).alias("nb_anomalies"),
-        X.pct(X.count_true(F.col("is_anomaly")), F.count("is_anomaly"), 1).alias("anomalies_pct"),
+        _count("nb").alias("nb_transactions"),
+        _count("nb_anomalies").alias("nb_anomalies"),
+        _share("nb_anomalies", "nb_signales", 1).alias("anomalies_pct"),
     )
 
 
@@ -327,13 +340,13 @@ FROM tx GROUP BY categorie_risque
 def branch_kpis(tx: DataFrame) -> DataFrame:
     """Headline KPIs per branch, plus exact-status rejections."""
     return tx.groupBy("agence").agg(
-        F.count(F.lit(1)).alias("nb_transactions"),
-        X.rnd(X.credits_total(), 2).alias("ca_total"),
+        _count("nb").alias("nb_transactions"),
+        X.rnd(X.exact_sum(F.col("credits")), 2).alias("ca_total"),
         F.count_distinct("client_id").alias("nb_clients"),
-        X.rnd(X.mean_amount(), 2).alias("montant_moyen"),
-        X.count_true(F.col("is_anomaly")).alias("nb_anomalies"),
-        X.pct(X.count_true(F.col("is_anomaly")), F.count("is_anomaly"), 2).alias("taux_anomalie"),
-        X.count_true(X.is_rejected()).alias("nb_rejets"),
+        X.rnd(_mean_amount(), 2).alias("montant_moyen"),
+        _count("nb_anomalies").alias("nb_anomalies"),
+        _share("nb_anomalies", "nb_signales", 2).alias("taux_anomalie"),
+        _count("nb_rejets").alias("nb_rejets"),
     )
 
 
@@ -366,12 +379,12 @@ def currency_breakdown(tx: DataFrame) -> DataFrame:
     percentage; shows how much of the activity and of the anomalies comes
     from foreign-currency transactions."""
     return tx.groupBy("devise").agg(
-        F.count(F.lit(1)).alias("nb_transactions"),
-        X.money(X.credits_total()).alias("credits_eur"),
-        X.money(X.debits_total()).alias("debits_eur"),
-        X.money(X.exact_sum(F.col("montant_eur"))).alias("total_eur"),
-        X.count_true(F.col("is_anomaly")).alias("nb_anomalies"),
-        X.pct(X.count_true(F.col("is_anomaly")), F.count("is_anomaly"), 1).alias("anomalies_pct"),
+        _count("nb").alias("nb_transactions"),
+        X.money(X.exact_sum(F.col("credits"))).alias("credits_eur"),
+        X.money(X.exact_sum(F.col("debits"))).alias("debits_eur"),
+        X.money(X.exact_sum(F.col("montant"))).alias("total_eur"),
+        _count("nb_anomalies").alias("nb_anomalies"),
+        _share("nb_anomalies", "nb_signales", 1).alias("anomalies_pct"),
     )
 
 
@@ -395,9 +408,9 @@ def top_clients_by_volume(tx: DataFrame, k: int = 10) -> DataFrame:
     top ``k`` are taken with a distributed ordered limit.
     """
     per_client = tx.groupBy("client_id", "segment_client").agg(
-        F.count(F.lit(1)).alias("nb_transactions"),
-        X.credits_total().alias("_c"),
-        X.debits_total().alias("_d"),
+        _count("nb").alias("nb_transactions"),
+        X.exact_sum(F.col("credits")).alias("_c"),
+        X.exact_sum(F.col("debits")).alias("_d"),
     )
     return (
         per_client.select(

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions import expressions as X
+from ledgerlens.functions.parsing import trimmed
 from ledgerlens.functions.sqltext import pct_sql, rnd_sql
 from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join
 from ledgerlens.schema import AMOUNT, TRANSACTION_COLUMNS
 from ledgerlens.operators.feed import row_versions
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.tables import StarSchema, read_table
 
 # Allowed values of the checked text domains, compared exactly.
@@ -433,3 +435,39 @@ SELECT type_operation, MAX(direction) AS direction, COUNT(*) AS n_rows,
          AS mismatch_pct
 FROM d GROUP BY type_operation
 """
+
+
+def segment_consistency(clients: DataFrame, transactions: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Clients whose segment is spelled off-domain, with the segment it stands for
+    (equal without outer white space and in any case; NULL if there is none), the
+    client's transactions and those of all clients with exactly that spelling.
+
+    Transactions are counted per client before they meet the clients.
+    """
+    segment = F.col("segment_client")
+    meant = F.lower(trimmed(segment))
+    canonical = F.coalesce(*[F.when(meant == known.lower(), F.lit(known)) for known in KNOWN_SEGMENTS])
+    off_domain = clients.where(segment.isNotNull() & ~segment.isin(list(KNOWN_SEGMENTS))).select(
+        "client_id", "segment_client", canonical.alias("canonical_segment")
+    )
+    rows = transactions.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(clients.sparkSession)
+    counted = off_domain.join(rows, "client_id", "left").withColumn("client_transactions", F.coalesce("_n", F.lit(0).cast("bigint"))).drop("_n")
+    counted = counted.checkpoint(eager=True)
+    spellings = counted.groupBy("segment_client").agg(F.sum("client_transactions").alias("spelling_transactions"))
+    return lookup_join(counted, spellings, "segment_client", policy).select(
+        "client_id", "segment_client", "canonical_segment", "client_transactions", "spelling_transactions"
+    )
+
+
+SEGMENT_CONSISTENCY_SQL = """
+WITH c AS (
+  SELECT client_id, segment_client, lower(regexp_replace(segment_client, '^\\s+|\\s+$', '', 'g')) AS meant,
+         (SELECT COUNT(*) FROM transactions t WHERE t.client_id = p.client_id) AS client_transactions
+  FROM client_profiles p WHERE segment_client NOT IN ('Premium', 'Standard', 'Risque')
+)
+SELECT client_id, segment_client,
+       CASE meant WHEN 'premium' THEN 'Premium' WHEN 'standard' THEN 'Standard' WHEN 'risque' THEN 'Risque' END AS canonical_segment,
+       client_transactions, CAST(SUM(client_transactions) OVER (PARTITION BY segment_client) AS BIGINT) AS spelling_transactions
+FROM c
+"""

@@ -8,11 +8,12 @@ all clients (which would send every client to one task).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
-from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy
+from ledgerlens.functions.sqltext import DEFAULT_SQL, pct_sql
+from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join, small_dimension_join
 from ledgerlens.operators.marts import CLIENT_RISK_COLUMNS, CLIENT_RISK_SQL, finish_client_risk
 from ledgerlens.operators.selection import EVERYTHING, Selection
 from ledgerlens.session import checkpoint_root
@@ -95,26 +96,44 @@ WHERE r.client_id IN (SELECT client_id FROM client_profiles WHERE segment_client
 """
 
 
-def min_max_normalize(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+def min_max_normalize(df: DataFrame, columns: dict[str, str], by: tuple[str, ...] = ()) -> DataFrame:
     """Add, for each ``input -> output`` in ``columns``, the column
-    (x - min) / (max - min) computed over all rows of ``df``; 0.0 on every
-    row when max - min is not positive or undefined; a NULL x stays NULL
-    otherwise.
+    (x - min) / (max - min) computed over all rows of ``df``, or over those
+    with the same ``by`` columns; 0.0 where max - min is not positive or
+    undefined; a NULL x stays NULL otherwise.
 
-    All bounds come from one aggregate, broadcast back as a single row, so
-    no task ever holds every row.
+    All bounds come from one aggregate, a row per group that is broadcast back,
+    so no task ever holds every row. ``by`` is for a few groups, such as years,
+    and may not be NULL.
     """
-    bounds = df.agg(
+    bounds = df.groupBy(*by).agg(
         *[agg(F.col(src)).alias(f"_{name}_{i}") for i, src in enumerate(columns)
           for name, agg in (("lo", F.min), ("hi", F.max))]
     )
-    out = df.crossJoin(F.broadcast(bounds))
+    out = df.join(F.broadcast(bounds), list(by)) if by else df.crossJoin(F.broadcast(bounds))
     for i, (src, dst) in enumerate(columns.items()):
         lo, hi = F.col(f"_lo_{i}"), F.col(f"_hi_{i}")
         out = out.withColumn(dst, F.when(hi - lo > 0, (F.col(src) - lo) / (hi - lo)).otherwise(F.lit(0.0)))
     return out.drop(*[f"_{name}_{i}" for i in range(len(columns)) for name in ("lo", "hi")])
 
 
+def _with_scores(rows: DataFrame, by: tuple[str, ...] = (), weights: tuple[float, float, float] = SCORE_WEIGHTS,
+                 critical_at: float = 70.0, moderate_at: float = 40.0) -> DataFrame:
+    """``rows`` with ``risk_score`` and ``risk_band``, relative to all of them or
+    to those with the same ``by`` columns."""
+    inputs = rows.select(
+        "*",
+        X.default_ratio("nb_defauts", "nb_transactions").alias("_x1"),
+        F.col("taux_defaut_client_pct").cast("double").alias("_x2"),
+        (-F.col("score_credit_client")).cast("double").alias("_x3"),
+    )
+    normed = min_max_normalize(inputs, {"_x1": "_n1", "_x2": "_n2", "_x3": "_n3"}, by)
+    w1, w2, w3 = (F.lit(float(w)) for w in weights)
+    combined = w1 * F.col("_n1") + w2 * F.col("_n2") + w3 * F.col("_n3")
+    scored = normed.withColumn("risk_score", F.lit(100.0) * X.rnd(combined, 3))
+    return scored.select(*rows.columns, "risk_score", X.risk_band("risk_score", critical_at, moderate_at).alias("risk_band"))
+
+
 def score_clients(
     risk: DataFrame,
     weights: tuple[float, float, float] = SCORE_WEIGHTS,
@@ -135,19 +154,7 @@ def score_clients(
     if materialize:
         checkpoint_root(risk.sparkSession)
         risk = risk.checkpoint(eager=True)
-    inputs = risk.select(
-        *CLIENT_RISK_COLUMNS,
-        X.default_ratio("nb_defauts", "nb_transactions").alias("_x1"),
-        F.col("taux_defaut_client_pct").cast("double").alias("_x2"),
-        (-F.col("score_credit_client")).cast("double").alias("_x3"),
-    )
-    normed = min_max_normalize(inputs, {"_x1": "_n1", "_x2": "_n2", "_x3": "_n3"})
-    w1, w2, w3 = (F.lit(float(w)) for w in weights)
-    combined = w1 * F.col("_n1") + w2 * F.col("_n2") + w3 * F.col("_n3")
-    score = F.lit(100.0) * X.rnd(combined, 3)
-    return normed.select(*CLIENT_RISK_COLUMNS, score.alias("risk_score")).withColumn(
-        "risk_band", X.risk_band("risk_score", critical_at, moderate_at)
-    )
+    return _with_scores(risk.select(*CLIENT_RISK_COLUMNS), (), weights, critical_at, moderate_at)
 
 
 def _norm_sql(x: str, i: int) -> str:
@@ -233,3 +240,77 @@ def score_default_correlation(risk: DataFrame) -> DataFrame:
     pearson = F.when(F.col("_vary"), F.try_divide("_cov", "_spread"))
     bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
     return stats.select("n_clients", F.when(pearson.isNotNull(), bounded).alias("pearson"))
+
+
+# Stands for the band of a client outside a year's population.
+ABSENT = "Absent"
+
+
+def yearly_risk_bands(star: StarSchema, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """``client_id``, ``annee`` and ``risk_band`` of every client with a segment
+    and a transaction in that calendar year. Figures are those of the year, and
+    scores are relative to its clients. Transactions are added up per client and
+    year before they meet the client table."""
+    days = star.temps.select("date_transaction", "annee")
+    dated = small_dimension_join(star.transactions, days, "date_transaction", policy, star.fits_broadcast("temps", policy.broadcast_max_rows))
+    totals = dated.where(F.col("client_id").isNotNull()).groupBy("client_id", "annee").agg(
+        F.count(F.lit(1)).alias("nb_transactions"), X.count_true(X.is_default()).alias("nb_defauts")
+    )
+    clients = star.clients.where(F.col("segment_client").isNotNull()).select("client_id", "score_credit_client")
+    fits = star.fits_broadcast("clients", policy.broadcast_max_rows)
+    rows = lookup_join(totals, clients, "client_id", policy, dim_fits_broadcast=fits, salt=False)
+    rows = rows.withColumn("taux_defaut_client_pct", X.pct("nb_defauts", "nb_transactions", 2))
+    checkpoint_root(rows.sparkSession)
+    return _with_scores(rows.checkpoint(eager=True), ("annee",)).select("client_id", "annee", "risk_band")
+
+
+def risk_band_migration(bands: DataFrame, temps: DataFrame) -> DataFrame:
+    """How many clients moved from each risk band to each other between two
+    calendar years that follow each other, with their share of those who had the
+    same band before. ``Absent`` is the band of a client who appeared or left.
+
+    ``bands`` is the output of :func:`yearly_risk_bands`. Each row counts as the
+    band of its own year and as the earlier band of the next, and both meet in one
+    group per client and year, so no self-join is needed.
+    """
+    years = temps.select("annee").distinct()
+    compared = years.join(years.select((F.col("annee") + 1).alias("annee")), "annee", "left_semi")
+    no_band = F.lit(None).cast("string")
+    sides = bands.select("client_id", "annee", no_band.alias("band_from"), F.col("risk_band").alias("band_to")).union(
+        bands.select("client_id", F.col("annee") + 1, "risk_band", no_band)
+    )
+    moves = sides.groupBy("client_id", "annee").agg(
+        *[F.coalesce(F.max(side), F.lit(ABSENT)).alias(side) for side in ("band_from", "band_to")]
+    )
+    counts = moves.join(compared, "annee", "left_semi").groupBy("annee", "band_from", "band_to").agg(F.count(F.lit(1)).alias("nb_clients"))
+    before = F.sum("nb_clients").over(Window.partitionBy("annee", "band_from"))
+    return counts.select("annee", "band_from", "band_to", "nb_clients", X.pct("nb_clients", before, 2).alias("share_pct"))
+
+
+RISK_BAND_MIGRATION_SQL = f"""
+WITH x AS (
+  SELECT t.client_id, tp.annee, COUNT(*) AS n, COUNT_IF({DEFAULT_SQL}) AS d, MAX(-c.score_credit_client) AS s
+  FROM transactions t JOIN temps tp ON t.date_transaction = tp.date_transaction
+  JOIN client_profiles c ON t.client_id = c.client_id
+  WHERE c.segment_client IS NOT NULL GROUP BY t.client_id, tp.annee
+),
+y AS (SELECT client_id, annee, CAST(d AS DOUBLE) / CAST(n AS DOUBLE) AS x1, {pct_sql("d", "n", 2)} AS x2, CAST(s AS DOUBLE) AS x3 FROM x),
+b AS (SELECT annee, MIN(x1) lo1, MAX(x1) hi1, MIN(x2) lo2, MAX(x2) hi2, MIN(x3) lo3, MAX(x3) hi3 FROM y GROUP BY annee),
+s AS (
+  SELECT y.client_id, y.annee, 100 * (round_even((CAST(0.40 AS DOUBLE) * {_norm_sql("y.x1", 1)}
+       + CAST(0.35 AS DOUBLE) * {_norm_sql("y.x2", 2)} + CAST(0.25 AS DOUBLE) * {_norm_sql("y.x3", 3)}) * 1000, 0) / 1000) AS score
+  FROM y JOIN b ON y.annee = b.annee
+),
+r AS (SELECT client_id, annee, CASE WHEN score >= 70 THEN 'Critique' WHEN score >= 40 THEN 'Modéré' ELSE 'Faible' END AS band FROM s),
+m AS (
+  SELECT COALESCE(t.annee, f.annee + 1) AS annee, COALESCE(f.band, 'Absent') AS band_from, COALESCE(t.band, 'Absent') AS band_to
+  FROM r t FULL OUTER JOIN r f ON t.client_id = f.client_id AND t.annee = f.annee + 1
+),
+c AS (
+  SELECT annee, band_from, band_to, COUNT(*) AS nb_clients FROM m
+  WHERE annee IN (SELECT annee FROM temps) AND annee - 1 IN (SELECT annee FROM temps) GROUP BY annee, band_from, band_to
+)
+SELECT annee, band_from, band_to, nb_clients,
+       {pct_sql("nb_clients", "SUM(nb_clients) OVER (PARTITION BY annee, band_from)", 2)} AS share_pct
+FROM c
+"""

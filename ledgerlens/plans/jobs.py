@@ -8,19 +8,20 @@ scheduler can run any of them by name with the same two arguments.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import enrich, marts, portfolio, quality, risk
+from ledgerlens.operators import enrich, forecast, marts, portfolio, quality, retention, risk
 from ledgerlens.operators import feed as FD
 from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, semi_join_small
 from ledgerlens.operators.selection import EVERYTHING, Selection
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, work_dir
 from ledgerlens.sources.tables import load_star, read_feed
 
 
-def _enriched(spark: SparkSession, base_dir: str, selection: Selection, policy: JoinPolicy,
-              columns: tuple[str, ...] | None = None) -> DataFrame:
-    return enrich.enrich_transactions(load_star(spark, base_dir), selection, policy, columns)
+def _activity(spark: SparkSession, base_dir: str, selection: Selection, policy: JoinPolicy, *keys: str) -> DataFrame:
+    return enrich.client_activity(load_star(spark, base_dir), keys, selection, policy)
 
 
 # --- selection reports -------------------------------------------------------
@@ -28,84 +29,71 @@ def _enriched(spark: SparkSession, base_dir: str, selection: Selection, policy:
 
 def run_enrich_transactions(spark: SparkSession, base_dir: str, selection: Selection = EVERYTHING,
                             policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
-    return _enriched(spark, base_dir, selection, policy)
+    return enrich.enrich_transactions(load_star(spark, base_dir), selection, policy)
 
 
 def run_kpi_summary(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = ("client_id", "montant_eur", "is_anomaly")
-    return portfolio.kpi_summary(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.kpi_summary(_activity(spark, base_dir, selection, policy))
 
 
 def run_revenue_by_branch(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    return portfolio.revenue_by_branch(_enriched(spark, base_dir, selection, policy, ("agence", "montant_eur")))
+    return portfolio.revenue_by_branch(_activity(spark, base_dir, selection, policy, "agence"))
 
 
 def run_revenue_by_product(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    return portfolio.revenue_by_product(_enriched(spark, base_dir, selection, policy, ("produit", "montant_eur")))
+    return portfolio.revenue_by_product(_activity(spark, base_dir, selection, policy, "produit"))
 
 
 def run_clients_by_segment(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = ("client_id", "segment_client")
-    return portfolio.clients_by_segment(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.clients_by_segment(_activity(spark, base_dir, selection, policy))
 
 
 def run_segment_share(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = ("client_id", "segment_client")
-    return portfolio.segment_share(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.segment_share(_activity(spark, base_dir, selection, policy))
 
 
 def run_segment_detail(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = ("client_id", "segment_client", "score_credit_client", "montant_eur", "is_anomaly")
-    return portfolio.segment_detail(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.segment_detail(_activity(spark, base_dir, selection, policy))
 
 
 def run_risk_counts(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    return portfolio.risk_counts(_enriched(spark, base_dir, selection, policy, ("statut", "is_anomaly")))
+    return portfolio.risk_counts(_activity(spark, base_dir, selection, policy))
 
 
 def run_client_exposure(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = portfolio.EXPOSURE_KEYS + ("montant_eur", "statut", "is_anomaly")
-    return portfolio.client_exposure(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.client_exposure(_activity(spark, base_dir, selection, policy, "categorie_risque"))
 
 
 def run_default_rates_by_branch(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = ("agence", "statut", "is_anomaly")
-    return portfolio.default_rates_by_branch(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.default_rates_by_branch(_activity(spark, base_dir, selection, policy, "agence"))
 
 
 def run_monthly_risk_rates(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = ("annee", "mois", "statut", "is_anomaly")
-    return portfolio.monthly_risk_rates(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.monthly_risk_rates(_activity(spark, base_dir, selection, policy, "annee", "mois"))
 
 
 def run_revenue_by_segment_and_year(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = ("client_id", "segment_client", "annee", "montant_eur")
-    return portfolio.revenue_by_segment_and_year(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.revenue_by_segment_and_year(_activity(spark, base_dir, selection, policy, "annee"))
 
 
 def run_branch_monthly_flows(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = ("agence", "annee", "mois", "montant_eur")
-    return portfolio.branch_monthly_flows(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.branch_monthly_flows(_activity(spark, base_dir, selection, policy, "agence", "annee", "mois"))
 
 
 def run_operation_type_breakdown(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = ("type_operation", "montant_eur")
-    return portfolio.operation_type_breakdown(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.operation_type_breakdown(_activity(spark, base_dir, selection, policy, "type_operation"))
 
 
 def run_anomalies_by_risk_class(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = ("categorie_risque", "is_anomaly")
-    return portfolio.anomalies_by_risk_class(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.anomalies_by_risk_class(_activity(spark, base_dir, selection, policy, "categorie_risque"))
 
 
 def run_branch_kpis(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = ("agence", "client_id", "montant_eur", "statut", "is_anomaly")
-    return portfolio.branch_kpis(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.branch_kpis(_activity(spark, base_dir, selection, policy, "agence"))
 
 
 def run_approx_clients_by_segment(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = ("client_id", "segment_client")
-    return portfolio.approx_clients_by_segment(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.approx_clients_by_segment(_activity(spark, base_dir, selection, policy))
 
 
 # --- marts -------------------------------------------------------------------
@@ -239,8 +227,7 @@ def run_feed_lateness_profile(spark, base_dir):
 
 
 def run_currency_breakdown(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
-    cols = ("devise", "montant_eur", "is_anomaly")
-    return portfolio.currency_breakdown(_enriched(spark, base_dir, selection, policy, cols))
+    return portfolio.currency_breakdown(_activity(spark, base_dir, selection, policy, "devise"))
 
 
 def run_operation_sign_mismatches(spark, base_dir):
@@ -248,5 +235,28 @@ def run_operation_sign_mismatches(spark, base_dir):
 
 
 def run_top_clients_by_volume(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY, k: int = 10):
-    cols = ("client_id", "segment_client", "montant_eur")
-    return portfolio.top_clients_by_volume(_enriched(spark, base_dir, selection, policy, cols), k)
+    return portfolio.top_clients_by_volume(_activity(spark, base_dir, selection, policy), k)
+
+
+# --- clients over time ---------------------------------------------------------
+
+
+def run_client_retention(spark, base_dir, selection=EVERYTHING, policy=DEFAULT_POLICY):
+    return retention.client_retention(_activity(spark, base_dir, selection, policy, "annee", "trimestre"))
+
+
+def run_risk_band_migration(spark, base_dir, policy=DEFAULT_POLICY):
+    star = load_star(spark, base_dir)
+    return risk.risk_band_migration(risk.yearly_risk_bands(star, policy), star.temps)
+
+
+def run_segment_consistency(spark, base_dir, policy=DEFAULT_POLICY):
+    star = load_star(spark, base_dir)
+    return quality.segment_consistency(star.clients, star.transactions, policy)
+
+
+def run_client_default_forecast(spark, base_dir, model_path: str | None = None, policy=DEFAULT_POLICY):
+    """Fits the forecast on past years and saves the model at ``model_path``, a
+    fresh folder below the checkpoint root by default."""
+    path = model_path or work_dir(spark, "client-default-forecast", uuid.uuid4().hex, "model")
+    return forecast.forecast_defaults(load_star(spark, base_dir), path, policy)

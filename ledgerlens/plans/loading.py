@@ -79,6 +79,17 @@ def run_upsert_transactions_from_feed(spark: SparkSession, base_dir: str, out_di
     return store.read_version(spark, f"{root}/transactions", S.TRANSACTIONS)
 
 
+def run_transaction_version_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each transaction with its period of validity as a
+    new version of the history table; returns it."""
+    root = out_dir or new_run_dir(spark, "transaction_version_history")
+    # Sorting an id's lines and finding its first both read the valid lines.
+    FD.valid_lines(FD.parse_lines(FD.distinct_lines(read_feed(spark, base_dir)))).write.parquet(path := work_dir(spark, "valid-lines", uuid.uuid4().hex))
+    valid = spark.read.parquet(path)
+    store.write_version(FD.version_history(load_star(spark, base_dir).transactions, valid), f"{root}/history")
+    return store.read_version(spark, f"{root}/history")
+
+
 def run_build_calendar(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the calendar derived from the transaction dates; returns it."""
     root = out_dir or new_run_dir(spark, "build_calendar")

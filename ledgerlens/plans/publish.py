@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import schema as S
+from ledgerlens.functions import expressions as X
 from ledgerlens.operators import feed as FD
 from ledgerlens.operators import marts
 from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, fits_broadcast, semi_join_small
@@ -73,6 +74,82 @@ UNION ALL SELECT 'client_risk', COUNT(*) FROM ({marts.CLIENT_RISK_SQL})
 """
 
 
+# What the reconciliation returns.
+_CENTS = "decimal(20,2)"
+
+
+def reconcile_marts(star: StarSchema, warehouse: str, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Compare the published portfolio snapshot with the published monthly and
+    client marts, and explain each gap from the transactions that the other mart
+    leaves out: those of days outside the calendar, or without a known client.
+
+    One row per check, always five, with both values, their gap, the same measure
+    over the left-out transactions alone and whether the two agree to the cent.
+    Left-out transactions are added up per day or client before they meet the
+    calendar or client table.
+    """
+    spark = star.transactions.sparkSession
+    cents = lambda value: F.coalesce(value, F.lit(0)).cast(_CENTS)
+    snapshot, monthly, clients = (read_mart(spark, warehouse, name) for name in ("portfolio_snapshot", "monthly_kpis", "client_risk"))
+
+    by_day = star.transactions.groupBy("date_transaction").agg(X.credits_total().alias("credits"), X.debits_total().alias("debits"))
+    undated = by_day.join(star.temps.select("date_transaction"), "date_transaction", "left_anti")
+    by_client = star.transactions.groupBy("client_id").agg(F.count(F.lit(1)).alias("nb"), X.exact_sum(F.col("montant_eur")).alias("net"))
+    unknown = by_client.join(star.clients.select("client_id"), "client_id", "left_anti")
+
+    volume = lambda name: F.col(name).cast(_CENTS)
+    checks = [
+        # name, value of the snapshot, other mart, its value, transactions left out, their value
+        ("credits_by_month", volume("volume_credits_eur"), monthly, F.sum(volume("total_credits_eur")), undated, F.sum("credits")),
+        ("debits_by_month", volume("volume_debits_eur"), monthly, F.sum(volume("total_debits_eur")), undated, F.sum("debits")),
+        ("transactions_by_client", F.col("nb_transactions_total"), clients, F.sum("nb_transactions"), unknown, F.sum("nb")),
+        ("clients_by_client", F.col("nb_clients_actifs"), clients, F.count(F.lit(1)), unknown, F.count("client_id")),
+        ("net_flow_by_client", volume("volume_credits_eur") - volume("volume_debits_eur"), clients, F.sum(volume("flux_net_eur")), unknown, F.sum("net")),
+    ]
+
+    def side(frame: DataFrame, place: int) -> DataFrame:
+        """One aggregate over ``frame`` for all checks that read it."""
+        found = [F.struct(F.lit(check[0]).alias("check_name"), cents(check[place]).alias("value")) for check in checks if check[place - 1] is frame]
+        return frame.agg(F.array(*found).alias("_all")).select(F.inline("_all"))
+
+    values = snapshot.select(F.inline(F.array(*[F.struct(F.lit(c[0]).alias("check_name"), cents(c[1]).alias("snapshot_value")) for c in checks])))
+    marts_side = side(monthly, 3).union(side(clients, 3)).withColumnRenamed("value", "mart_value")
+    left_out = side(undated, 5).union(side(unknown, 5)).withColumnRenamed("value", "explained")
+    gap = (F.col("snapshot_value") - F.col("mart_value")).cast(_CENTS)
+    joined = values.join(marts_side, "check_name").join(left_out, "check_name")
+    return joined.select("check_name", "snapshot_value", "mart_value", gap.alias("gap"), "explained", (gap == F.col("explained")).alias("consistent"))
+
+
+def run_reconcile_marts(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Reconcile the marts of ``warehouse`` with the tables; without one, marts
+    are published first."""
+    star = load_star(spark, base_dir)
+    if warehouse is None:
+        warehouse = new_run_dir(spark, "reconcile_marts")
+        publish_marts(star, warehouse)
+    return reconcile_marts(star, warehouse)
+
+
+RECONCILE_MARTS_SQL = f"""
+WITH s AS ({marts.PORTFOLIO_SNAPSHOT_SQL}), m AS ({marts.MONTHLY_KPIS_SQL}), r AS ({marts.CLIENT_RISK_SQL}),
+u AS (SELECT * FROM transactions WHERE date_transaction NOT IN (SELECT date_transaction FROM temps)),
+k AS (SELECT * FROM transactions WHERE client_id IS NULL OR client_id NOT IN (SELECT client_id FROM client_profiles)),
+v AS (
+  SELECT 'credits_by_month' AS check_name, (SELECT CAST(volume_credits_eur AS DECIMAL(20,2)) FROM s) AS a,
+         (SELECT SUM(CAST(total_credits_eur AS DECIMAL(20,2))) FROM m) AS b, (SELECT SUM(montant_eur) FROM u WHERE montant_eur > 0) AS e
+  UNION ALL SELECT 'debits_by_month', (SELECT CAST(volume_debits_eur AS DECIMAL(20,2)) FROM s),
+         (SELECT SUM(CAST(total_debits_eur AS DECIMAL(20,2))) FROM m), (SELECT -SUM(montant_eur) FROM u WHERE montant_eur < 0)
+  UNION ALL SELECT 'transactions_by_client', (SELECT nb_transactions_total FROM s), (SELECT SUM(nb_transactions) FROM r), (SELECT COUNT(*) FROM k)
+  UNION ALL SELECT 'clients_by_client', (SELECT nb_clients_actifs FROM s), (SELECT COUNT(*) FROM r), (SELECT COUNT(DISTINCT client_id) FROM k)
+  UNION ALL SELECT 'net_flow_by_client',
+         (SELECT CAST(volume_credits_eur AS DECIMAL(20,2)) - CAST(volume_debits_eur AS DECIMAL(20,2)) FROM s),
+         (SELECT SUM(CAST(flux_net_eur AS DECIMAL(20,2))) FROM r), (SELECT SUM(montant_eur) FROM k)
+),
+w AS (SELECT check_name, CAST(COALESCE(a, 0) AS DECIMAL(20,2)) AS a, CAST(COALESCE(b, 0) AS DECIMAL(20,2)) AS b, CAST(COALESCE(e, 0) AS DECIMAL(20,2)) AS e FROM v)
+SELECT check_name, a AS snapshot_value, b AS mart_value, CAST(a - b AS DECIMAL(20,2)) AS gap, e AS explained, a - b = e AS consistent FROM w
+"""
+
+
 def touched_clients(versions: DataFrame, latest: DataFrame) -> DataFrame:
     """Clients whose rows a merge changes: the client of every merged line,
     the client of every stored row it replaces, and the client of every

@@ -105,51 +105,54 @@ def run_export_client_risk_csv(spark: SparkSession, base_dir: str, selection: Se
     return export_client_risk_csv(load_star(spark, base_dir), selection, out)[1]
 
 
-def executive_report(star: StarSchema, selection: Selection = EVERYTHING,
-                     policy: JoinPolicy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+def report_activity(star: StarSchema, selection: Selection = EVERYTHING, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The selected transactions added up by client, branch, product and risk
+    class: all that the reports need of them. Checkpointed, so that one pass over
+    the fact table serves every output."""
+    checkpoint_root(star.transactions.sparkSession)
+    rows = enrich.client_activity(star, ("agence", "produit", "categorie_risque"), selection, policy)
+    keys = ["client_id", "segment_client", "score_credit_client", "agence", "produit", "categorie_risque"]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys]).checkpoint(eager=True)
+
+
+def executive_report(star: StarSchema, selection: Selection = EVERYTHING, policy: JoinPolicy = DEFAULT_POLICY,
+                     activity: DataFrame | None = None) -> dict[str, DataFrame]:
     """KPIs, monthly flows (year range only), revenue by branch and product,
-    clients per segment, segment shares and the segment detail table."""
-    def tx(*cols):
-        return enrich.enrich_transactions(star, selection, policy, cols or None)
-
+    clients per segment, segment shares and the segment detail table.
+    ``activity`` passes an earlier :func:`report_activity`."""
+    activity = report_activity(star, selection, policy) if activity is None else activity
     outputs = {
-        "kpi_summary": portfolio.kpi_summary(tx("client_id", "montant_eur", "is_anomaly")),
+        "kpi_summary": portfolio.kpi_summary(activity),
         "monthly_flows": marts.monthly_flows(marts.monthly_kpis(star, policy), selection.year_min, selection.year_max),
-        "revenue_by_branch": portfolio.revenue_by_branch(tx("agence", "montant_eur")),
-        "revenue_by_product": portfolio.revenue_by_product(tx("produit", "montant_eur")),
-        "clients_by_segment": portfolio.clients_by_segment(tx("client_id", "segment_client")),
-        "segment_share": portfolio.segment_share(tx("client_id", "segment_client")),
-        "segment_detail": portfolio.segment_detail(
-            tx("client_id", "segment_client", "score_credit_client", "montant_eur", "is_anomaly")),
+        "revenue_by_branch": portfolio.revenue_by_branch(activity),
+        "revenue_by_product": portfolio.revenue_by_product(activity),
+        "clients_by_segment": portfolio.clients_by_segment(activity),
+        "segment_share": portfolio.segment_share(activity),
+        "segment_detail": portfolio.segment_detail(activity),
     }
     outputs["segment_detail_table"] = report_columns(outputs["segment_detail"], SEGMENT_DETAIL_LABELS)
     return outputs
 
 
-def risk_report(star: StarSchema, selection: Selection = EVERYTHING,
-                policy: JoinPolicy = DEFAULT_POLICY) -> dict[str, DataFrame]:
+def risk_report(star: StarSchema, selection: Selection = EVERYTHING, policy: JoinPolicy = DEFAULT_POLICY,
+                activity: DataFrame | None = None) -> dict[str, DataFrame]:
     """Risk counts, the default-rate matrix and its worst cell (whole
     portfolio), client exposure, client scores, the top ten and band counts.
 
     The default rates and the scored clients are each read more than once,
-    so they are checkpointed to the shared checkpoint folder.
+    so they are checkpointed to the shared checkpoint folder. ``activity``
+    passes an earlier :func:`report_activity`.
     """
-    spark = star.transactions.sparkSession
-    checkpoint_root(spark)
-
-    def tx(*cols):
-        return enrich.enrich_transactions(star, selection, policy, cols or None)
-
+    activity = report_activity(star, selection, policy) if activity is None else activity
     rates = marts.default_rates(star, policy).checkpoint(eager=True)
     matrix = marts.default_rate_matrix(rates)
     scored = risk.score_clients(risk.active_client_risk(star, None, selection, policy)).checkpoint(eager=True)
     top = risk.top_risk_clients(scored)
     return {
-        "risk_counts": portfolio.risk_counts(tx("statut", "is_anomaly")),
+        "risk_counts": portfolio.risk_counts(activity),
         "default_rate_matrix": matrix,
         "worst_default_cell": marts.worst_default_cell(matrix),
-        "client_exposure": portfolio.client_exposure(
-            tx(*portfolio.EXPOSURE_KEYS, "montant_eur", "statut", "is_anomaly")),
+        "client_exposure": portfolio.client_exposure(activity),
         "client_risk_scores": scored,
         "top_risk_clients": top,
         "top_risk_table": report_columns(top, TOP_RISK_LABELS),

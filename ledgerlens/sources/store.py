@@ -80,6 +80,25 @@ def read_version(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
     return reader.parquet(path)
 
 
+def new_release(spark: SparkSession, root: str) -> str:
+    """A path for the next release below ``root``: a folder of several tables
+    that readers see together, once :func:`publish_release` has marked it."""
+    existing = _numbered_dirs(spark, root, "release")
+    return f"{root.rstrip('/')}/release={(existing[-1][0] if existing else 0) + 1:08d}"
+
+
+def publish_release(spark: SparkSession, path: str) -> None:
+    """Mark a release as complete, which makes all of its tables current."""
+    fs, marker = _fs(spark, f"{path}/{_SUCCESS}")
+    fs.create(marker).close()
+
+
+def latest_release(spark: SparkSession, root: str) -> str | None:
+    """The newest complete release below ``root``, or None."""
+    complete = [path for _, path, ok in _numbered_dirs(spark, root, "release") if ok]
+    return complete[-1] if complete else None
+
+
 def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return [(n, path) for n, path, ok in _numbered_dirs(spark, root, "batch") if ok]
 

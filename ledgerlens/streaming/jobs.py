@@ -44,6 +44,14 @@ def run_stream_load_transaction_feed(spark: SparkSession, base_dir: str, out_dir
     return store.read_batches(spark, f"{root}/loaded", S.LOADED_FEED)
 
 
+def run_stream_feed_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load what has arrived of the feed; returns the invalid lines, once each."""
+    root = out_dir or new_run_dir(spark, "stream_feed_quarantine")
+    run_stream_load_transaction_feed(spark, base_dir, root, max_files_per_trigger)
+    return store.read_batches(spark, f"{root}/quarantine", S.QUARANTINE)
+
+
 def run_stream_upsert_transactions(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     root = out_dir or new_run_dir(spark, "stream_upsert_transactions")

@@ -185,6 +185,16 @@ def test_matrix_without_high_and_with_extra_class(spark):
     assert rows(marts.worst_default_cell(matrix)) == [("Risque", "Medium", 2.0)]
 
 
+def test_matrix_keeps_the_column_of_a_class_that_only_the_null_segment_has(spark):
+    rates = spark.createDataFrame(
+        [("Premium", "High", 0.0), ("Standard", "Critical", 5.0), (None, "Low", 7.0)],
+        "segment_client string, categorie_risque string, taux_defaut_pct double")
+    matrix = marts.default_rate_matrix(rates)
+    assert matrix.columns == ["segment_client", "Low", "High"]
+    assert sorted(rows(matrix)) == [("Premium", 0.0, 0.0), ("Standard", 0.0, 0.0)]
+    assert rows(marts.worst_default_cell(matrix)) == [("Premium", "Low", 0.0)]
+
+
 def test_monthly_flows_keep_null_totals(spark):
     monthly = spark.createDataFrame([(2022, 3, 10.0, None)],
                                     "annee int, mois int, total_credits_eur double, total_debits_eur double")

@@ -110,7 +110,7 @@ def test_conflicts_and_validation_agree(spark):
     assert rules["unknown_branch"] == orphans.where("missing_branch").count()
     assert rules["date_outside_calendar"] == orphans.where("missing_date").count()
     assert rules["null_client"] + rules["unknown_client"] == orphans.where("missing_client").count()
-    assert portfolio.risk_counts(jobs.run_enrich_transactions(spark, base)).first()[0] == \
+    assert jobs.run_risk_counts(spark, base).first()[0] == \
         jobs.run_kpi_summary(spark, base).first()[0]
 
 

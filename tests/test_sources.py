@@ -6,7 +6,7 @@ from __future__ import annotations
 from helpers import scale_dir, spark_rows
 from ledgerlens import schema as S
 from ledgerlens.operators import portfolio
-from ledgerlens.operators.enrich import enrich_transactions
+from ledgerlens.operators.enrich import client_activity
 from ledgerlens.sources import jdbc, store
 from ledgerlens.sources.tables import load_star, load_star_from_catalog
 
@@ -19,8 +19,8 @@ def test_catalog_tables_give_the_same_reports(spark):
         getattr(star, attr).createOrReplaceTempView(name)
     from_catalog = load_star_from_catalog(spark)
     assert from_catalog.transactions.schema == S.TRANSACTIONS
-    a = spark_rows(portfolio.kpi_summary(enrich_transactions(from_catalog)))
-    b = spark_rows(portfolio.kpi_summary(enrich_transactions(star)))
+    a = spark_rows(portfolio.kpi_summary(client_activity(from_catalog)))
+    b = spark_rows(portfolio.kpi_summary(client_activity(star)))
     assert a == b
 
 

@@ -6,8 +6,9 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same, duck, scale_dir
-from ledgerlens.operators import enrich, feed, marts, portfolio, quality, risk
-from ledgerlens.plans import jobs, loading
+from ledgerlens.operators import enrich, feed, marts, portfolio, quality, retention, risk
+from ledgerlens.operators.joins import JoinPolicy
+from ledgerlens.plans import jobs, loading, publish, refresh
 
 CASES = {
     "enrich_transactions": (jobs.run_enrich_transactions, enrich.ENRICHED_TRANSACTIONS_SQL, False),
@@ -53,6 +54,10 @@ CASES = {
     "top_clients_by_volume": (jobs.run_top_clients_by_volume, portfolio.TOP_CLIENTS_BY_VOLUME_SQL, True),
     "currency_breakdown": (jobs.run_currency_breakdown, portfolio.CURRENCY_BREAKDOWN_SQL, False),
     "operation_sign_mismatches": (jobs.run_operation_sign_mismatches, quality.OPERATION_SIGN_MISMATCHES_SQL, False),
+    "client_retention": (jobs.run_client_retention, retention.CLIENT_RETENTION_SQL, False),
+    "risk_band_migration": (jobs.run_risk_band_migration, risk.RISK_BAND_MIGRATION_SQL, False),
+    "segment_consistency": (jobs.run_segment_consistency, quality.SEGMENT_CONSISTENCY_SQL, False),
+    "reconcile_marts": (publish.run_reconcile_marts, publish.RECONCILE_MARTS_SQL, False),
     "build_calendar": (lambda s, b: marts.build_calendar(jobs.load_star(s, b).transactions),
                        marts.BUILD_CALENDAR_SQL, False),
 }
@@ -66,7 +71,25 @@ def test_matches_sql(spark, name, scale):
     assert_same(job(spark, base), duck(base), sql, ordered=ordered)
 
 
+# Reports that add up the transactions per client before they join the clients.
+ACTIVITY_REPORTS = (
+    "kpi_summary", "revenue_by_branch", "revenue_by_product", "clients_by_segment", "segment_share", "segment_detail",
+    "risk_counts", "client_exposure", "default_rates_by_branch", "monthly_risk_rates", "revenue_by_segment_and_year",
+    "branch_monthly_flows", "operation_type_breakdown", "anomalies_by_risk_class", "branch_kpis", "currency_breakdown",
+    "top_clients_by_volume", "client_retention",
+)
+
+
+@pytest.mark.parametrize("name", ACTIVITY_REPORTS)
+def test_matches_sql_when_clients_are_too_many_to_broadcast(spark, name):
+    job, sql, ordered = CASES[name]
+    base, shuffled = scale_dir("odd"), JoinPolicy(broadcast_max_rows=100)
+    assert_same(job(spark, base, policy=shuffled), duck(base), sql, ordered=ordered)
+
+
 FEED_CASES = {
+    "refresh_marts_from_feed": (refresh.run_refresh_marts_from_feed, refresh.REFRESH_MARTS_FROM_FEED_SQL),
+    "transaction_version_history": (loading.run_transaction_version_history, feed.TRANSACTION_VERSION_HISTORY_SQL),
     "load_transaction_feed": (loading.run_load_transaction_feed, feed.LOAD_TRANSACTION_FEED_SQL),
     "feed_quarantine": (loading.run_feed_quarantine, feed.FEED_QUARANTINE_SQL),
     "upsert_transactions_from_feed": (loading.run_upsert_transactions_from_feed,

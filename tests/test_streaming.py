@@ -13,6 +13,7 @@ from ledgerlens.operators import feed, marts
 from ledgerlens.streaming import jobs as SJ
 
 CASES = {
+    "stream_feed_quarantine": (SJ.run_stream_feed_quarantine, feed.FEED_QUARANTINE_SQL),
     "stream_load_transaction_feed": (SJ.run_stream_load_transaction_feed, feed.LOAD_TRANSACTION_FEED_SQL),
     "stream_upsert_transactions": (SJ.run_stream_upsert_transactions, feed.UPSERT_TRANSACTIONS_FROM_FEED_SQL),
     "stream_portfolio_snapshot": (SJ.run_stream_portfolio_snapshot, marts.PORTFOLIO_SNAPSHOT_SQL),
@@ -47,7 +48,7 @@ def test_stream_survives_restart_and_batching(spark, scratch, name):
     base = os.path.join(scratch, "tables")
     later = []
     streamed = "transactions"
-    if name in ("stream_load_transaction_feed", "stream_upsert_transactions"):
+    if name in ("stream_load_transaction_feed", "stream_feed_quarantine", "stream_upsert_transactions"):
         streamed = "transaction_feed"
     for table in S.TABLE_SCHEMAS:
         if table == streamed:
