@@ -91,11 +91,14 @@ class SizeClasses:
 
 
 def segment_keys(shingles: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """A hash of the content of each segment that has any. Equal but empty
-    segments prove nothing: a set with so many that a partner might share no
-    others is dealt out again in another way, as that partner is too."""
+    """A hash of the content of segments that have any, one more than a similar
+    set can differ in. Equal but empty segments prove nothing: a set with so many
+    that a partner might share no others is dealt out again in another way, as that
+    partner is too. Of two similar sets, the one that needs fewer segments for its
+    proof shares one of them, and the other has that one as well."""
     keys = []
     for number in classes.of(len(shingles)):
+        different = min(len(shingles), classes.last[number]) * (100 - classes.percent) // classes.percent
         n, deal, proof = classes.segments[number], 0, False
         while not proof:
             values = scrambled(shingles ^ np.uint64(deal))
@@ -103,25 +106,54 @@ def segment_keys(shingles: np.ndarray, classes: SizeClasses) -> np.ndarray:
             order = np.argsort(values)  # in the order of segments, too
             starts = np.flatnonzero(np.diff(segment[order], prepend=np.uint64(n)))
             content = np.add.reduceat(scrambled(values[order]), starts)
-            keys.append(scrambled(content ^ scrambled(segment[order][starts] + np.uint64((number * 64 + deal) << 40))))
-            proof, deal = len(starts) > classes.different[number], deal + 1
+            content = scrambled(content ^ scrambled(segment[order][starts] + np.uint64((number * 64 + deal) << 40)))
+            keys.append(content[: different + 1])
+            proof, deal = len(starts) > different, deal + 1
     return np.concatenate(keys).view(np.int64)
 
 
 def describe_sets(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Id, number of shingles, hash of the whole set and segment keys of each document."""
-    cache, classes = word_hashes(), SizeClasses(percent)
+    """Id, number of shingles, hash of the whole set and segment keys of each
+    document. Of equal sets in a task, only the first has its keys."""
+    cache, classes, seen = word_hashes(), SizeClasses(percent), set()
     for batch in batches:
         counts, sets, keys = [], [], []
         for shingles in shingle_sets(utf8_texts(batch.column(1)), size, cache):
             counts.append(len(shingles))
             sets.append(set_hash(shingles))
-            keys.append(segment_keys(shingles, classes) if len(shingles) else np.zeros(0, np.int64))
+            new = len(shingles) and sets[-1] not in seen
+            keys.append(segment_keys(shingles, classes) if new else np.zeros(0, np.int64))
+            seen.add(sets[-1])
         ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(sets, pa.int64()), lists], ["id", "n_shingles", "set", "segments"])
 
 
+def shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows in the order of segments and sets, those of segments with several
+    sets: ``first`` is the smallest of these, or null if they are at least
+    ``COMMON_SEGMENT``. No more sets than that are held at a time."""
+    held, common = np.zeros((2, 0), np.int64), None  # the last segment, unless it is known to be common
+    for batch in batches:
+        rows = np.concatenate([held, [column.to_numpy() for column in batch.columns]], axis=1)
+        rows = rows[:, np.any(np.diff(rows, axis=1, prepend=~rows[:, :1]) != 0, axis=0)]
+        starts = np.flatnonzero(np.diff(rows[0], prepend=~rows[0, :1]))
+        sizes = np.diff(np.append(starts, rows.shape[1]))
+        is_common = (sizes >= COMMON_SEGMENT) | (rows[0, starts] == common if common is not None else False)
+        open_run = np.arange(len(starts)) == len(starts) - 1
+        if len(starts):
+            held = np.zeros((2, 0), np.int64) if is_common[-1] else rows[:, starts[-1] :]
+            common = rows[0, -1] if is_common[-1] else None
+        kept = np.repeat(is_common | ((sizes > 1) & ~open_run), sizes)
+        yield shared_rows(rows[:, kept], np.repeat(rows[1, starts], sizes)[kept], np.repeat(is_common, sizes)[kept])
+    if held.shape[1] > 1:
+        yield shared_rows(held, np.full(held.shape[1], held[1, 0]), np.zeros(held.shape[1], bool))
+
+
+def shared_rows(rows: np.ndarray, first: np.ndarray, is_common: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(rows[0]), pa.array(rows[1]), pa.array(first, mask=is_common)], ["segment", "set", "first"])
+
+
 class InvertedLists:
     """For each shingle, the sorted numbers of the sets that hold it."""
 
@@ -217,13 +249,14 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
 
     # Groups: the sets that share a segment, directly or through others. Common
     # segments with the same sets are one group.
-    segments = described.select("set", F.explode("segments").alias("segment")).distinct()
-    sets = [F.min("set").alias("first"), F.count("set").alias("n"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("all")]
-    shared = segments.groupBy("segment").agg(*sets).where("n > 1")
-    tied = segments.join(shared.where(F.col("n") < COMMON_SEGMENT), "segment")
-    tied = connected_components(tied.select(F.col("set").alias("a"), F.col("first").alias("b")))
+    segments = described.select(F.explode("segments").alias("segment"), "set").repartition("segment").sortWithinPartitions("segment", "set")
+    segments.mapInArrow(shared_segments, "segment bigint, set bigint, first bigint").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    tied = connected_components(shared.where("first is not null").select(F.col("set").alias("a"), F.col("first").alias("b")))
     tied = tied.union(tied.select("component", "component")).distinct()
-    common = segments.join(shared.where(F.col("n") >= COMMON_SEGMENT).dropDuplicates(["n", "all"]), "segment").select("set", "segment")
+    common = shared.where("first is null").select("set", "segment").distinct()
+    members = common.groupBy("segment").agg(F.count("set").alias("n"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("all"))
+    common = common.join(members.dropDuplicates(["n", "all"]), "segment").select("set", "segment")
     groups = tied.withColumn("common", F.lit(False)).union(common.withColumn("common", F.lit(True))).toDF("set", "number", "common")
     groups = groups.select("set", F.struct("common", "number").alias("group"))
 
@@ -241,12 +274,12 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
 
     links = texts.groupBy("group", "pair").applyInArrow(search, "a bigint, b bigint")
 
-    linked = described.select("id", "n_shingles", "set").join(connected_components(links).withColumnRenamed("node", "set"), "set", "left")
+    blank = described.where("n_shingles = 0").select(F.col("id").alias(id_col), "n_shingles", F.col("id").alias("component_id"))
+    linked = described.where("n_shingles > 0").select("id", "n_shingles", "set")
+    linked = linked.join(connected_components(links).withColumnRenamed("node", "set"), "set", "left")
     linked = linked.withColumn("component", F.coalesce("component", "set"))
-    smallest = linked.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("smallest"))
-    return linked.join(smallest, "component", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component_id")
-    )
+    smallest = linked.groupBy("component").agg(F.min("id").alias("smallest"))
+    return linked.join(smallest, "component").select(F.col("id").alias(id_col), "n_shingles", F.col("smallest").alias("component_id")).union(blank)
 
 
 def run_ngram_join(spark: SparkSession, base_dir: str) -> DataFrame:
