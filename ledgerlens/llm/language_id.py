@@ -22,6 +22,7 @@ from ledgerlens.llm.common import read_documents, text_groups, utf8_texts
 UNDETERMINED = "und"
 BLOCK = 512  # characters parsed on their own, so that long texts are parsed side by side
 DENSE = 250  # most frequent letters, whose transitions are in a full table; those of others are looked up
+TABLE_CELLS = 1 << 25  # of that table, in all languages together; many languages have fewer letters in it
 SPACE, OTHER, PAD = 0, 1, 2  # symbols: between words, letters that no sample has, after the end
 
 
@@ -150,51 +151,50 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
     known = [p for _, p in sorted(zip(-counts, points)) if letters[p]]
     symbols = np.where(letters, OTHER, SPACE).astype(np.int32)
     symbols[known] = np.arange(len(known)) + PAD + 1
-    n_symbols, width = len(known) + PAD + 1, min(len(known), DENSE) + PAD + 1
-    tables, listed, roots, states = [], [], [], 0
+    n_symbols = len(known) + PAD + 1
+    edges, roots, states = [], [], 0
     for language in sorted(samples):
-        text = symbols[code_points(samples[language])]
-        automaton = SuffixAutomaton(text.tolist())
-        table = np.full((len(automaton.next), width), -1, np.int32)
-        for state, steps in enumerate(automaton.next):
-            for symbol, target in steps.items():
-                if symbol < width:
-                    table[state, symbol] = target + states
-                else:
-                    listed.append(((state + states) * n_symbols + symbol, target + states))
-        table[:, PAD] = np.arange(len(table)) + states
-        tables.append(table)
+        automaton = SuffixAutomaton(symbols[code_points(samples[language])].tolist()).next
+        sizes = [len(steps) for steps in automaton]
+        steps = [np.fromiter((x for steps in automaton for x in part(steps)), np.int64, sum(sizes)) for part in (dict.keys, dict.values)]
+        edges.append((np.repeat(np.arange(len(automaton)), sizes) + states, steps[0], steps[1] + states))
         roots.append(states)
-        states += len(table)
-    keys, targets = np.array([*sorted(listed), (np.iinfo(np.int64).max, -1)], np.int64).T
-    return LanguageModel(
-        tuple(sorted(samples)), symbols, np.concatenate(tables).ravel(), width, keys.copy(), targets.astype(np.int32), np.array(roots, np.int32), n_symbols
-    )
+        states += len(automaton)
+    width = max(PAD + 1, min(n_symbols, DENSE + PAD + 1, TABLE_CELLS // states))
+    sources, labels, targets = map(np.concatenate, zip(*edges))
+    table = np.full((states, width), -1, np.int32)
+    table[:, PAD] = np.arange(states)
+    dense = labels < width
+    table[sources[dense], labels[dense]] = targets[dense]
+    keys, listed = sources[~dense] * n_symbols + labels[~dense], targets[~dense].astype(np.int32)
+    order = np.argsort(keys)
+    keys, listed = np.append(keys[order], np.iinfo(np.int64).max), np.append(listed[order], np.int32(-1))
+    return LanguageModel(tuple(sorted(samples)), symbols, table.ravel(), width, keys, listed, np.array(roots, np.int32), n_symbols)
 
 
 def learn_languages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", excerpts: int = 64, excerpt_chars: int = 640
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", documents: int = 24, long_text: int = 20_000
 ) -> LanguageModel | None:
     """Learn every language that labels a text with a letter.
 
-    The sample is bounded: from up to ``excerpts`` documents of a language,
-    drawn by a hash of the id, ``excerpt_chars`` characters of the middle.
-    Rows with a null label or text are left out; None if no row is left.
+    The sample is bounded: the whole texts of up to ``documents`` rows of a
+    language, drawn by a hash of the id. Texts above ``long_text`` characters are
+    drawn only where a language has too few others. Rows with a null label or text
+    are left out; None if no row is left.
     """
-    text, length = F.col(text_col), F.length(text_col)
-    middle = text.substr(F.greatest(F.lit(1), ((length - excerpt_chars) / 2).cast("int")), F.lit(excerpt_chars))
-    labelled = docs.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}"))
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    rows = (
-        labelled.select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("draw"), middle.alias("excerpt"))
-        .withColumn("drawn", drawn)
-        .where(F.col("drawn") <= excerpts)
-        .collect()
-    )
+    text_hash = F.xxhash64(text_col)
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+    drawn = F.row_number().over(Window.partitionBy("lang").orderBy("long", "draw", "text_hash"))
+    keys = labelled.select(F.col(lang_col).alias("lang"), (F.length(text_col) > long_text).alias("long"), F.xxhash64(id_col).alias("draw"), text_hash.alias("text_hash"))
+    chosen = keys.withColumn("drawn", drawn).where(F.col("drawn") <= documents).collect()
+    if not chosen:
+        return None
+    rows = labelled.select(text_hash.alias("text_hash"), F.col(text_col).alias("sample")).where(F.col("text_hash").isin([row.text_hash for row in chosen]))
+    texts = {row.text_hash: row.sample for row in rows.dropDuplicates(["text_hash"]).collect()}
     samples: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda row: (row.lang, row.drawn)):
-        samples.setdefault(row.lang, []).append(row.excerpt)
-    return build_model({lang: "\n".join(texts) for lang, texts in samples.items()}) if samples else None
+    for row in sorted(chosen, key=lambda row: (row.lang, row.drawn)):
+        samples.setdefault(row.lang, []).append(texts[row.text_hash])
+    return build_model({lang: "\n".join(texts) for lang, texts in samples.items()})
 
 
 def identify_language(text: Column | str, model: LanguageModel | None, spark: SparkSession) -> Column:
@@ -206,7 +206,8 @@ def identify_language(text: Column | str, model: LanguageModel | None, spark: Sp
     def predict(texts: pa.Array) -> pa.Array:
         return pa.array(list(_predict_all(utf8_texts(texts), shared.value)), pa.struct({"lang": pa.string(), "score": pa.float64()}))
 
-    return predict(text)
+    # Not repeated where a plan uses the result twice, such as in a filter.
+    return predict.asNondeterministic()(text)
 
 
 def _predict_all(texts: list[bytes], model: LanguageModel | None) -> Iterator[dict]:
@@ -216,11 +217,13 @@ def _predict_all(texts: list[bytes], model: LanguageModel | None) -> Iterator[di
             yield {"lang": lang, "score": score}
 
 
-def label_languages(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """All columns of ``docs`` with a column ``language`` (lang, score), learnt
-    from the rows for which ``training`` holds. A column of that name is replaced."""
+def label_languages(
+    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", into: str = "language"
+) -> DataFrame:
+    """All columns of ``docs`` with a column ``into`` (lang, score), learnt from
+    the rows for which ``training`` holds. A column of that name is replaced."""
     model = learn_languages(docs.where(training), id_col, text_col, lang_col)
-    return docs.withColumn("language", identify_language(text_col, model, docs.sparkSession))
+    return docs.withColumn(into, identify_language(text_col, model, docs.sparkSession))
 
 
 def run_language_id(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ the same mix. Slots and blocks then meet in a join by block number.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,9 @@ from pyspark.sql.types import LongType
 
 from ledgerlens.llm.common import read_documents
 from ledgerlens.llm.quality_rules import words_of
+from ledgerlens.session import work_dir
+
+SLOTS_IN_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -129,7 +133,9 @@ def fill_slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     for shard, counts in enumerate(draw_shards(np.array([row.slots for row in rows], np.int64), settings.shard_blocks, settings.seed)):
         draws += [(shard, row.source_no, row.blocks, int(first), int(first + n)) for row, first, n in zip(rows, given, counts) if n]
         given += counts
-    drawn = spark.createDataFrame(draws, "shard int, source_no int, blocks long, first long, end long").repartition("shard", "source_no")
+    # Few rows make many slots, so their number decides on the tasks, not the rows' size.
+    tasks = min(max(len(draws), 1), int(given.sum()) // SLOTS_IN_TASK + 1)
+    drawn = spark.createDataFrame(draws, "shard int, source_no int, blocks long, first long, end long").repartition(tasks, "shard", "source_no")
     slots = drawn.select("shard", "source_no", "blocks", F.explode(F.sequence("first", F.col("end") - 1)).alias("slot"))
     key = F.lit(settings.seed * 1_000_003) + F.col("source_no")
     return slots.select(
@@ -153,6 +159,9 @@ def mix_documents(docs: DataFrame, settings: MixSettings = MixSettings(), id_col
     sizes = docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.size(words_of(F.coalesce(F.col(text_col), F.lit("")))).cast("long").alias("size")
     )
+    folder = work_dir(docs.sparkSession, "source-mix", uuid.uuid4().hex)
+    sizes.write.parquet(f"{folder}/sizes")  # words are counted once
+    sizes = docs.sparkSession.read.parquet(f"{folder}/sizes")
     sources = source_targets(sizes, settings)
     known = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select("doc_id", "size", "source_no", "source_size", "target")
     mix = fill_slots(sources, settings).join(pack_blocks(known.select("doc_id", "source_no", "size"), settings), ["source_no", "block"])
@@ -161,7 +170,8 @@ def mix_documents(docs: DataFrame, settings: MixSettings = MixSettings(), id_col
 
 def words_taken(docs: DataFrame, settings: MixSettings = MixSettings(), **columns: str) -> DataFrame:
     """Per document: ``size``, ``source_size``, ``target`` of its source and
-    ``taken``, the words that the mix takes from it, repeats counted."""
+    ``taken``, the words that the mix takes from it, repeats counted. Rows of
+    one id each have what is taken from all of them; null ids have 0."""
     mix, known = mix_documents(docs, settings, **columns)
     taken = mix.groupBy("doc_id").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
     return known.drop("source_no").join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
@@ -169,7 +179,8 @@ def words_taken(docs: DataFrame, settings: MixSettings = MixSettings(), **column
 
 def repeat_documents(docs: DataFrame, settings: MixSettings = MixSettings(), id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` as whole documents in the proportions of the mix: each row as
-    often as the mix takes its words, rounded up or down by a hash of its id."""
+    often as the mix takes its words, rounded up or down by a hash of its id.
+    Rows without an id are left out."""
     taken = words_taken(docs, settings, id_col=id_col, text_col=text_col, source_col=source_col)
     chance = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     copies = taken.where("taken > 0").select(F.col("doc_id").alias("_id"), F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("_copies"))

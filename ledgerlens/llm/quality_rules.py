@@ -156,13 +156,13 @@ def keep_good_documents(
     docs: DataFrame, limits: QualityLimits = QualityLimits(), id_col: str = "doc_id", text_col: str = "text", host_col: str = "source"
 ) -> DataFrame:
     """The kept rows of ``docs`` with all their columns, without the frequent
-    lines in their texts."""
+    lines in their texts. Rows without an id are judged too, but keep such lines."""
     verdicts = judge_documents(docs, limits, id_col, text_col, host_col)
     verdicts = verdicts.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("removed_lines").alias("_removed"), "kept")
     # Filtered after the grouping: pushed into the statistics, the filter would
     # work them out again for every word.
-    verdicts = verdicts.dropDuplicates(["_id", "_hash"]).where("kept")
-    same = (docs[id_col] == F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_hash"))
+    verdicts = verdicts.dropDuplicates(["_id", "_hash"]).where("kept").drop("kept")
+    same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_hash"))
     others = F.filter(F.split(text_col, "\n", -1), lambda line, i: ~F.array_contains("_removed", i))
     shorter = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(F.array_join(others, "\n"))
     return docs.join(verdicts, same).withColumn(text_col, shorter).select(*docs.columns)

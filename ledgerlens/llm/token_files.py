@@ -34,6 +34,8 @@ from ledgerlens.session import work_dir
 
 MAGIC = b"IDBITS01"
 BLOCK_IDS = 8192
+FILE_IDS = 1 << 25  # a file is closed after the document that reaches it
+FILES_IN_TASK = 10_000  # numbers set aside for the files of each task
 
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
@@ -164,7 +166,8 @@ def write_token_files(
     """Encode all texts, append ``end_id`` to each and write them below ``out_dir``.
 
     The documents are dealt by id range, so file names follow the ids' order.
-    A task writes its file under a name of its own and then renames it: a task
+    A file is closed when it has ``FILE_IDS`` ids, which bounds what a task holds.
+    A task writes each file under a name of its own and then renames it: a task
     that runs again replaces the file by an equal one. Returns the stored index
     of the files: ``part``, ``path``, ``n_docs``, ``n_ids`` and ``start``, the
     number of ids in all files before.
@@ -178,21 +181,28 @@ def write_token_files(
         tokenizer, doc_ids, documents = word_tokenizer(tokenizer_path), [], []
         end = np.array([end_id], "<u4")
         bits = max(tokenizer.vocabulary - 1, end_id).bit_length()
+        part, held = TaskContext.get().partitionId() * FILES_IN_TASK, 0
         for batch in batches:
-            doc_ids += batch.column(0).to_pylist()
-            documents += [np.append(ids, end).astype("<u2" if bits <= 16 else "<u4") for ids in tokenizer.encode(utf8_texts(batch.column(1)))]
-        if not doc_ids:
-            return
-        part = TaskContext.get().partitionId()
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(utf8_texts(batch.column(1)))):
+                doc_ids.append(doc_id)
+                documents.append(np.append(ids, end).astype("<u2" if bits <= 16 else "<u4"))
+                held += len(documents[-1])
+                if held >= FILE_IDS:
+                    yield finish(part, doc_ids, documents, bits)
+                    part, held, doc_ids, documents = part + 1, 0, [], []
+        if doc_ids:
+            yield finish(part, doc_ids, documents, bits)
+
+    def finish(part: int, doc_ids: list, documents: list[np.ndarray], bits: int) -> pa.RecordBatch:
         system, folder = open_folder(out_dir)
         system.create_dir(folder, recursive=True)
-        name, own = f"{folder}/part-{part:06d}.ids", f"{folder}/.part-{part:06d}-{uuid.uuid4().hex}"
+        name, own = f"part-{part:010d}.ids", f"{folder}/.part-{part:010d}-{uuid.uuid4().hex}"
         with system.open_output_stream(own) as file:
             for piece in file_bytes(doc_ids, documents, bits):
                 file.write(piece)
-        system.move(own, name)
-        row = [part, f"{out_dir}/part-{part:06d}.ids", len(doc_ids), sum(map(len, documents))]
-        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["part", "path", "n_docs", "n_ids"])
+        system.move(own, f"{folder}/{name}")
+        row = [part, f"{out_dir}/{name}", len(doc_ids), sum(map(len, documents))]
+        return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], ["part", "path", "n_docs", "n_ids"])
 
     ordered = docs.select(id_col, text_col).repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
     files = ordered.mapInArrow(write, "part bigint, path string, n_docs bigint, n_ids bigint")
@@ -213,7 +223,8 @@ def read_token_files(index: DataFrame, id_col: str = "doc_id") -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], names)
 
     names = [id_col, "start", "n_tokens", "ids_crc32"]
-    tasks = index.select("path", "start").repartition(F.col("path"))
+    # A row is a whole file. Without a number, Spark would take the few rows for one task's work.
+    tasks = index.select("path", "start").repartition(max(1, index.count()), "path")
     return tasks.mapInArrow(read, ", ".join(f"`{name}` bigint" for name in names))
 
 
