@@ -58,7 +58,7 @@ class WordCache(dict):
     cached words exceed ``max_chars`` characters the cache starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable], max_chars: int = 8 << 20):
+    def __init__(self, encode: Callable[[list], Iterable], max_chars: int = 3 << 20):
         super().__init__()
         self._encode, self._max_chars, self._chars = encode, max_chars, 0
 

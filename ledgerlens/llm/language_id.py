@@ -211,7 +211,7 @@ def identify_language(text: Column | str, model: LanguageModel | None, spark: Sp
 
 
 def _predict_all(texts: list[bytes], model: LanguageModel | None) -> Iterator[dict]:
-    for group in text_groups(texts, 4 << 20):
+    for group in text_groups(texts, 2 << 20):
         decoded = [text.decode() for text in group]
         for lang, score in model.predict(decoded) if model else [(UNDETERMINED, 0.0)] * len(decoded):
             yield {"lang": lang, "score": score}
