@@ -9,8 +9,8 @@ occurs there often enough is looked up in the long ones by binary search
 Groups are found without comparing documents. Two similar sets differ in few
 shingles, so if their hashes are dealt into more segments than that, at least one
 segment is equal. Documents with an equal segment are put into one group, over
-any number of such segments. Only a segment that many documents share, such as
-one within a common passage, is a group of its own, so that it doesn't tie
+any number of such segments. Only segments that many documents share, such as
+those within a common passage, make groups of their own, so that they don't tie
 unrelated documents together.
 """
 
@@ -35,7 +35,7 @@ from ledgerlens.llm.components import connected_components
 from ledgerlens.session import work_dir
 
 GROUP_SHINGLES = 4_000_000  # shingles that one task searches at a time
-COMMON_SEGMENT = 50  # different sets from which a shared segment is a group of its own
+COMMON_SEGMENT = 50  # different sets from which a shared segment ties no documents together
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -248,15 +248,16 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     described = spark.read.parquet(f"{folder}/sets")
 
     # Groups: the sets that share a segment, directly or through others. Common
-    # segments with the same sets are one group.
+    # segments are grouped by the smallest hash of their sets, which is mostly the
+    # same for those with nearly the same sets, such as segments of many near copies.
     segments = described.select(F.explode("segments").alias("segment"), "set").repartition("segment").sortWithinPartitions("segment", "set")
     segments.mapInArrow(shared_segments, "segment bigint, set bigint, first bigint").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     tied = connected_components(shared.where("first is not null").select(F.col("set").alias("a"), F.col("first").alias("b")))
     tied = tied.union(tied.select("component", "component")).distinct()
     common = shared.where("first is null").select("set", "segment").distinct()
-    members = common.groupBy("segment").agg(F.count("set").alias("n"), F.sum(F.xxhash64("set").cast("decimal(38,0)")).alias("all"))
-    common = common.join(members.dropDuplicates(["n", "all"]), "segment").select("set", "segment")
+    numbers = common.groupBy("segment").agg(F.min(F.xxhash64("set")).alias("number"))
+    common = common.join(numbers, "segment").select("set", "number").distinct()
     groups = tied.withColumn("common", F.lit(False)).union(common.withColumn("common", F.lit(True))).toDF("set", "number", "common")
     groups = groups.select("set", F.struct("common", "number").alias("group"))
 
