@@ -36,6 +36,7 @@ from ledgerlens.session import work_dir
 
 GROUP_SHINGLES = 4_000_000  # shingles that one task searches at a time
 COMMON_SEGMENT = 50  # different sets from which a shared segment ties no documents together
+MANY_ENTRIES = 2_000  # on short lists, from which numpy merges them instead of a heap
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -161,19 +162,34 @@ class InvertedLists:
         values = np.concatenate([sets[i] for i in numbers])
         owners = np.repeat(numbers, [len(sets[i]) for i in numbers])
         order = np.argsort(values, kind="stable")
-        self.size, self._owners = len(numbers), owners[order]
+        self.size, self._owners, self._sizes = len(numbers), owners[order], np.array([len(one) for one in sets])
         self._shingles, self._starts = np.unique(values[order], return_index=True)
         self._ends = np.append(self._starts[1:], len(values))
 
-    def search(self, shingles: np.ndarray, required: int) -> list[int]:
-        """Sets that hold at least ``required`` of ``shingles``."""
+    def _search_many(self, lists: list[np.ndarray], n_long: int, required: int, size: int, percent: int) -> list[int]:
+        """The same search for long lists, all candidates at a time. It counts to
+        the end, so only similar sets are left."""
+        split = len(lists) - n_long
+        found, counts = np.unique(np.concatenate(lists[:split]), return_counts=True)
+        for i, probed in enumerate(lists[split:]):
+            left = counts + n_long - i >= required
+            found, counts = found[left], counts[left]
+            counts = counts + (probed[np.minimum(np.searchsorted(probed, found), len(probed) - 1)] == found)
+        return found[100 * counts >= percent * (size + self._sizes[found] - counts)].tolist()
+
+    def search(self, shingles: np.ndarray, required: int, percent: int) -> list[int]:
+        """Sets that hold at least ``required`` of ``shingles``; some that aren't
+        similar at ``percent`` per cent may be left out."""
         at = np.minimum(np.searchsorted(self._shingles, shingles), len(self._shingles) - 1)
         at = at[self._shingles[at] == shingles]
         if len(at) < required:
             return []
         at = at[np.argsort(self._ends[at] - self._starts[at], kind="stable")]
-        lists = [self._owners[a:b].tolist() for a, b in zip(self._starts[at].tolist(), self._ends[at].tolist())]
         n_long = required - 1 - required // 50  # what is left must occur on several short lists
+        lists = [self._owners[a:b] for a, b in zip(self._starts[at].tolist(), self._ends[at].tolist())]
+        if sum(map(len, lists[: len(lists) - n_long])) > MANY_ENTRIES:
+            return self._search_many(lists, n_long, required, len(shingles), percent)
+        lists = [owners.tolist() for owners in lists]
         short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
         found = []
         for number, hits in groupby(heapq.merge(*short)):
@@ -213,7 +229,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[int]:
             at = queue.popleft()
             if 2 * n_open <= lists.size:
                 lists = InvertedLists(sets, [i for i, known in enumerate(component) if known < 0])
-            for other in lists.search(sets[at], -(-len(sets[at]) * percent // 100)):
+            for other in lists.search(sets[at], -(-len(sets[at]) * percent // 100), percent):
                 if component[other] < 0 and similar(sets[at], sets[other], percent):
                     component[other], n_open = first, n_open - 1
                     queue.append(other)
