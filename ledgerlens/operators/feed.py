@@ -158,25 +158,26 @@ def split_repeated(transactions: DataFrame, policy: JoinPolicy = DEFAULT_POLICY)
     return rows.join(F.broadcast(ids), same, "left_anti"), rows.join(F.broadcast(ids), same, "left_semi")
 
 
-def distinct_transactions(transactions: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+def distinct_transactions(transactions: DataFrame, policy: JoinPolicy = DEFAULT_POLICY,
+                          parts: tuple[DataFrame | None, DataFrame] | None = None) -> DataFrame:
     """The transactions with exact repeats (all thirteen columns, NULL equal to
-    NULL) kept once."""
-    single, repeated = split_repeated(transactions, policy)
+    NULL) kept once. ``parts`` may pass their :func:`split_repeated`."""
+    single, repeated = parts or split_repeated(transactions, policy)
     return repeated.distinct() if single is None else single.unionByName(repeated.distinct())
 
 
-def upsert_transactions(transactions: DataFrame, valid: DataFrame, versions: DataFrame | None = None,
+def upsert_transactions(transactions: DataFrame, valid: DataFrame, parts: tuple[DataFrame | None, DataFrame] | None = None,
                         latest: DataFrame | None = None) -> DataFrame:
     """Merge valid feed lines into the transactions table.
 
     Every id with at least one valid line holds exactly its latest line;
     other rows pass unchanged except that exact repeats collapse to one.
     The merged ids are broadcast to the anti-join when a row count shows them
-    small. ``versions`` and ``latest`` may pass :func:`row_versions` of the
+    small. ``parts`` and ``latest`` may pass :func:`split_repeated` of the
     table and :func:`latest_per_id` of the lines when they are already computed.
     """
     latest = latest if latest is not None else latest_per_id(valid)
-    rows = distinct_transactions(transactions) if versions is None else versions.select(*TRANSACTION_COLUMNS)
+    rows = distinct_transactions(transactions, parts=parts)
     kept = semi_join_small(rows, latest, "transaction_id", how="left_anti")
     return kept.unionByName(latest.select(*TRANSACTION_COLUMNS))
 

@@ -19,7 +19,7 @@ from ledgerlens.functions.parsing import trimmed
 from ledgerlens.functions.sqltext import pct_sql, rnd_sql
 from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join
 from ledgerlens.schema import AMOUNT, TRANSACTION_COLUMNS
-from ledgerlens.operators.feed import row_versions
+from ledgerlens.operators.feed import row_versions, split_repeated
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.tables import StarSchema, read_table
 
@@ -278,11 +278,11 @@ def transaction_id_conflicts(transactions: DataFrame) -> DataFrame:
     """Transaction ids stored on more than one row: rows, distinct versions
     (all thirteen columns, NULL equal to NULL) and whether they conflict.
 
-    Exact copies collapse in a first aggregate (combined map-side, so a
-    heavily repeated id never lands whole in one task), then versions are
-    counted per id.
+    Only rows of repeated ids are shuffled, while these ids are few. Exact copies
+    collapse in a first aggregate (combined map-side, so a heavily repeated id
+    never lands whole in one task), then versions are counted per id.
     """
-    versions = row_versions(transactions)
+    versions = row_versions(split_repeated(transactions)[1])
     return (
         versions.groupBy("transaction_id")
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))

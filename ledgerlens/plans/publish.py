@@ -6,13 +6,14 @@ read them by name instead of recomputing them from the fact table.
 
 ``refresh_client_risk`` keeps the stored client-risk mart in step with a feed
 merge without recomputing every client: only the clients the merge touched
-are recomputed from the merged table and written as a delta of the stored
-(keyed) mart, and every other stored row is kept as it is.
+are recomputed from the merged table and merged into the stored mart, and every
+other stored row is kept as it is.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -150,24 +151,18 @@ SELECT check_name, a AS snapshot_value, b AS mart_value, CAST(a - b AS DECIMAL(2
 """
 
 
-def touched_clients(versions: DataFrame, latest: DataFrame) -> DataFrame:
+def touched_clients(transactions: DataFrame, repeated: DataFrame, latest: DataFrame) -> DataFrame:
     """Clients whose rows a merge changes: the client of every merged line,
     the client of every stored row it replaces, and the client of every
     exact repeat the merge collapses to one row.
 
-    ``versions`` is :func:`ledgerlens.operators.feed.row_versions` of the
-    transactions table (its distinct rows with their number of copies) and
-    ``latest`` is :func:`ledgerlens.operators.feed.latest_per_id` of the
-    valid feed lines."""
-    replaced = semi_join_small(versions.select("transaction_id", "client_id"), latest, "transaction_id")
-    collapsed = versions.where(F.col("_copies") > 1).select("client_id")
-    return (
-        latest.select("client_id")
-        .unionByName(replaced.select("client_id"))
-        .unionByName(collapsed)
-        .where(F.col("client_id").isNotNull())
-        .distinct()
-    )
+    ``repeated`` holds at least the transactions whose id is stored more than once
+    (:func:`ledgerlens.operators.feed.split_repeated`) and ``latest`` is
+    :func:`ledgerlens.operators.feed.latest_per_id` of the valid feed lines."""
+    replaced = semi_join_small(transactions.select("transaction_id", "client_id"), latest, "transaction_id")
+    collapsed = FD.row_versions(repeated).where(F.col("_copies") > 1)
+    clients = [side.select("client_id") for side in (latest, replaced, collapsed)]
+    return reduce(DataFrame.unionByName, clients).where(F.col("client_id").isNotNull()).distinct()
 
 
 def refresh_client_risk(
@@ -176,9 +171,9 @@ def refresh_client_risk(
     clients: DataFrame,
     policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """The changes a merge makes to the client-risk mart: one row per
-    touched client, recomputed from ``merged_transactions``, with
-    ``_deleted`` true for a touched client left with no transaction.
+    """The rows that a merge changes in the client-risk mart: one per touched
+    client, recomputed from ``merged_transactions``. A touched client left with no
+    transaction gets a row with ``nb_transactions`` 0, which is no part of the mart.
 
     The touched set is broadcast to select their rows when a row count
     shows it small, otherwise it is shuffle-joined.
@@ -190,13 +185,9 @@ def refresh_client_risk(
         clients,
         policy,
         fits_broadcast(clients, policy.broadcast_max_rows),
-    ).select(*marts.CLIENT_RISK_COLUMNS)
-    gone = chosen.join(recomputed.select("client_id"), "client_id", "left_anti").select(
-        "client_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in S.CLIENT_RISK.fields[1:]]
-    )
-    return recomputed.withColumn(store.DELETED_COLUMN, F.lit(False)).unionByName(
-        gone.withColumn(store.DELETED_COLUMN, F.lit(True))
     )
+    left = touched.join(recomputed, "client_id", "left").select(*marts.CLIENT_RISK_COLUMNS)
+    return left.fillna(0, ["nb_transactions"])
 
 
 def run_incremental_client_risk_refresh(spark: SparkSession, base_dir: str, warehouse: str | None = None,
@@ -204,34 +195,29 @@ def run_incremental_client_risk_refresh(spark: SparkSession, base_dir: str, ware
     """Merge the feed into the transactions table and merge the changed
     clients into the stored client-risk mart in place; returns the mart.
 
-    The mart is a keyed table (:mod:`ledgerlens.sources.store`): its base is
-    published from the transactions table when the warehouse holds none
-    yet, and each refresh writes one delta holding only the touched clients
-    (recomputed, or marked deleted). Rerunning after a stop writes the same
-    delta again, which leaves the same table.
+    The mart (:func:`ledgerlens.sources.store.merge_rows`) starts from the
+    transactions table when the warehouse holds none yet. Each refresh replaces the
+    rows of touched clients only. Running it again, also after a stop, merges the
+    same rows, which leaves the same table.
     """
     root = warehouse or new_run_dir(spark, "incremental_client_risk_refresh")
     star = load_star(spark, base_dir)
     mart_root = f"{root}/client_risk"
-    if store.read_keyed(spark, mart_root, "client_id") is None:
-        store.write_base(marts.client_risk(star, policy), mart_root, 0)
+    store.finish_merge(spark, mart_root)
+    if store.read_merged(spark, mart_root, S.CLIENT_RISK).isEmpty():
+        store.merge_rows(marts.client_risk(star, policy), mart_root, ["client_id"])
 
     valid = FD.valid_lines(FD.parse_lines(FD.distinct_lines(read_feed(spark, base_dir))))
-    # The latest line per id and one aggregate of the table's row versions
-    # each serve both the merge and the touched clients.
+    # The latest line per id and the rows of repeated ids each serve both the merge
+    # and the touched clients.
     checkpoint_root(spark)
     latest = FD.latest_per_id(valid).checkpoint(eager=True)
-    versions = FD.row_versions(star.transactions).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        merged_root = f"{root}/transactions"
-        store.write_version(FD.upsert_transactions(star.transactions, valid, versions, latest), merged_root)
-        touched = touched_clients(versions, latest).checkpoint(eager=True)
-    finally:
-        versions.unpersist()
-    merged = store.read_version(spark, merged_root, S.TRANSACTIONS)
-    changes = refresh_client_risk(merged, touched, star.clients, policy)
-    store.write_delta(changes, mart_root, store.next_batch_number(spark, f"{mart_root}/delta"))
-    return store.read_keyed(spark, mart_root, "client_id").select(*marts.CLIENT_RISK_COLUMNS)
+    parts = FD.split_repeated(star.transactions, policy)
+    store.write_version(FD.upsert_transactions(star.transactions, valid, parts, latest), f"{root}/transactions")
+    touched = touched_clients(star.transactions, parts[1], latest).checkpoint(eager=True)
+    merged = store.read_version(spark, f"{root}/transactions", S.TRANSACTIONS)
+    store.merge_rows(refresh_client_risk(merged, touched, star.clients, policy), mart_root, ["client_id"])
+    return store.read_merged(spark, mart_root, S.CLIENT_RISK).where("nb_transactions > 0")
 
 
 INCREMENTAL_CLIENT_RISK_REFRESH_SQL = (

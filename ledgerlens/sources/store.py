@@ -1,7 +1,7 @@
 """Tables kept by the jobs in shared storage, with all-or-nothing updates.
 
-Plain Parquet folders have no transactions, so the jobs keep two kinds of
-tables whose updates are atomic at the granularity of a committed folder:
+Plain Parquet folders have no transactions, so the jobs keep three kinds of
+tables, whose updates a stop can't leave half done:
 
 * a **versioned table** (``v=00000001``, ``v=00000002``, ...): each run writes
   a whole new version; readers take the newest version that Spark committed
@@ -9,6 +9,8 @@ tables whose updates are atomic at the granularity of a committed folder:
   folder that readers ignore, so the previous version stays readable.
 * an **append table** (``batch=00000001``, ...): each batch is one committed
   folder; readers union the committed batches.
+* a **merged table**: Parquet partitioned by a hash of its keys; a merge
+  replaces the partitions that hold changed keys.
 
 Paths go through the Hadoop FileSystem API, so the same code works on a
 local disk, HDFS or an object store.
@@ -16,7 +18,13 @@ local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _SUCCESS = "_SUCCESS"
 
@@ -27,6 +35,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file."""
+    fs, marker = _fs(spark, path)
+    fs.create(marker).close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -89,8 +103,7 @@ def new_release(spark: SparkSession, root: str) -> str:
 
 def publish_release(spark: SparkSession, path: str) -> None:
     """Mark a release as complete, which makes all of its tables current."""
-    fs, marker = _fs(spark, f"{path}/{_SUCCESS}")
-    fs.create(marker).close()
+    _mark(spark, f"{path}/{_SUCCESS}")
 
 
 def latest_release(spark: SparkSession, root: str) -> str | None:
@@ -152,67 +165,64 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-# --- keyed tables: a base version plus per-batch deltas ---------------------
-#
-# A keyed table holds one current row per key. Each update writes only the
-# rows of the keys it changed, as a delta folder numbered by the update
-# (``delta/batch=N``); the base (``base/v=K``) holds every key as of update
-# K. The current table is the base with the keys of newer deltas replaced by
-# their newest delta row; a delta row with ``_deleted`` true removes its key.
-# Compaction writes the current table as a new base, after which older
-# deltas are no longer read.
-
-BATCH_COLUMN = "_batch"
-DELETED_COLUMN = "_deleted"
+# --- merged tables -----------------------------------------------------------
 
+BUCKET_COLUMNS = "buckets int, bucket int"  # how many the table has, and the one of a row
+ROWS_PER_BUCKET = 4_000_000
+_MERGED = "_MERGED"
 
-def write_delta(df: DataFrame, root: str, number: int) -> str:
-    """Write the changed rows of update ``number`` (replacing an earlier
-    attempt at the same update)."""
-    from pyspark.sql import functions as F
 
-    return write_batch(df.withColumn(BATCH_COLUMN, F.lit(int(number))), f"{root.rstrip('/')}/delta", number)
+def merge_rows(rows: DataFrame, root: str, keys: Sequence[str]) -> None:
+    """Merge ``rows`` into the table at ``root``: they replace the stored rows with
+    the same ``keys`` (NULL equal to NULL), and new keys are added.
 
-
-def write_base(df: DataFrame, root: str, number: int) -> str:
-    """Write ``df`` as the base holding every key as of update ``number``."""
-    return write_version_at(df, f"{root.rstrip('/')}/base", number)
-
-
-def read_keyed(spark: SparkSession, root: str, key: str) -> DataFrame | None:
-    """The current rows of a keyed table (None when it has neither base nor
-    deltas). Keys compare NULL-safely. The newest delta row of a key is a
-    max over (update number, row), an aggregate combined map-side."""
-    from pyspark.sql import functions as F
-
-    root = root.rstrip("/")
-    base_number = latest_version_number(spark, f"{root}/base")
-    base = read_version(spark, f"{root}/base")
-    paths = [p for n, p in committed_batches(spark, f"{root}/delta") if base_number is None or n > base_number]
-    if not paths:
-        return base
-    deltas = spark.read.parquet(*paths)
-    fields = [c for c in deltas.columns if c not in (key, BATCH_COLUMN)]
-    newest = deltas.groupBy(key).agg(F.max(F.struct(BATCH_COLUMN, *fields)).alias("_row")).select(
-        key, *[F.col(f"_row.{c}").alias(c) for c in fields]
-    )
-    live = newest
-    if DELETED_COLUMN in fields:
-        live = newest.where(~F.coalesce(F.col(DELETED_COLUMN), F.lit(False))).drop(DELETED_COLUMN)
-    if base is None:
-        return live
-    kept = base.join(newest.select(F.col(key).alias("_k")), base[key].eqNullSafe(F.col("_k")), "left_anti")
-    return kept.unionByName(live.select(*base.columns))
-
-
-def compact(spark: SparkSession, root: str, key: str) -> None:
-    """Fold every committed delta into a new base. A replayed update whose
-    deltas are in the base already changes nothing."""
-    deltas = committed_batches(spark, f"{root.rstrip('/')}/delta")
-    base_number = latest_version_number(spark, f"{root.rstrip('/')}/base")
-    if deltas and base_number is not None and base_number >= deltas[-1][0]:
-        return
-    current = read_keyed(spark, root, key)
-    if not deltas or current is None:
-        return
-    write_base(current, root, deltas[-1][0])
+    The table is Parquet partitioned by a hash of the keys, and only the partitions
+    of merged keys are read and written again. The first merge sets their number by
+    its number of rows. New partitions are complete in a staging folder before Spark
+    replaces the old ones, so a stop in between loses nothing: the next merge
+    replaces them again. A table has one writer at a time.
+    """
+    spark, root = rows.sparkSession, root.rstrip("/")
+    finish_merge(spark, root)
+    earlier = _numbered_dirs(spark, f"{root}/_staging", "merge")
+    folder = f"{root}/_staging/merge={(earlier[-1][0] if earlier else 0) + 1:08d}"
+    rows.write.parquet(f"{folder}/rows")
+    rows = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+    stored = _read_buckets(spark, root, rows.schema)
+    known = stored.select("buckets").first()
+    buckets = known.buckets if known else max(8, rows.count() // ROWS_PER_BUCKET)
+    placed = rows.withColumn("buckets", F.lit(buckets)).withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    if known:
+        touched = [row.bucket for row in placed.select("bucket").distinct().collect()]
+        merged = rows.select(*[F.col(key).alias(f"_{key}") for key in keys])
+        same = reduce(and_, [stored[key].eqNullSafe(merged[f"_{key}"]) for key in keys])
+        placed = stored.where(F.col("bucket").isin(touched)).join(merged, same, "left_anti").unionByName(placed)
+    placed.repartition("bucket").write.parquet(f"{folder}/table")
+    _mark(spark, f"{folder}/{_SUCCESS}")
+    _replace_partitions(spark, folder, root)
+    fs, made_here = _fs(spark, folder)
+    fs.delete(made_here, True)
+
+
+def finish_merge(spark: SparkSession, root: str) -> None:
+    """Complete a merge that stopped while partitions were replaced."""
+    for _, folder, complete in _numbered_dirs(spark, f"{root.rstrip('/')}/_staging", "merge"):
+        if complete and not exists(spark, f"{folder}/{_MERGED}"):
+            _replace_partitions(spark, folder, root)
+
+
+def _replace_partitions(spark: SparkSession, folder: str, root: str) -> None:
+    staged = spark.read.parquet(f"{folder}/table")
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("buckets", "bucket").parquet(root)
+    _mark(spark, f"{folder}/{_MERGED}")
+
+
+def _read_buckets(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    stored = StructType([*schema.fields, *StructType.fromDDL(BUCKET_COLUMNS).fields])
+    return spark.read.schema(stored).parquet(root) if exists(spark, root) else spark.createDataFrame([], stored)
+
+
+def read_merged(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The rows of a merged table; none if nothing was merged yet."""
+    return _read_buckets(spark, root, schema).select(*schema.names)

@@ -3,17 +3,18 @@
 Repeated deliveries are removed by Spark's streaming ``dropDuplicates`` on
 (source_file, line_no): the keys already seen live in the checkpointed state
 store, so a line delivered again in any later batch is dropped, and a line
-is never dropped for arriving late (no watermark). The sinks write one
-committed folder (an appended batch, or a delta of the keyed merged table)
-per micro-batch id, so a batch replayed after a stop rewrites its own output
-instead of repeating it.
+is never dropped for arriving late (no watermark). A batch replayed after a
+stop rewrites its own appended folder, or merges the same rows again, so nothing
+is repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerlens import schema as S
 from ledgerlens.operators import feed as FD
 from ledgerlens.schema import TRANSACTION_COLUMNS
 from ledgerlens.sources import store
@@ -35,35 +36,30 @@ def stream_load_feed(feed: DataFrame, table_root: str, quarantine_root: str, che
 
 
 ORDER_COLUMN = "_order"
+ORDER = T.StructType().add("received_at", T.TimestampType()).add("source_file", T.StringType()).add("line_no", T.IntegerType())
+MERGED_SCHEMA = T.StructType([*S.TRANSACTIONS.fields]).add(ORDER_COLUMN, ORDER)
 
 
 def seed_merged_table(transactions: DataFrame, table_root: str) -> None:
-    """The base of the merged table: the transactions with exact repeats
-    collapsed and no merged line yet. Written once, before the first batch."""
+    """Start the merged table with the transactions, exact repeats kept once, unless
+    it has rows already."""
     spark = transactions.sparkSession
-    if store.latest_version_number(spark, f"{table_root}/base") is not None:
-        return
-    seed = transactions.select(*TRANSACTION_COLUMNS).dropDuplicates().withColumn(
-        ORDER_COLUMN, F.lit(None).cast("struct<received_at:timestamp,source_file:string,line_no:int>")
-    )
-    store.write_base(seed, table_root, 0)
-
-
-# Fold the merged lines into a new base every this many micro-batches.
-COMPACT_EVERY = 20
+    store.finish_merge(spark, table_root)
+    if store.read_merged(spark, table_root, MERGED_SCHEMA).isEmpty():
+        seed = FD.distinct_transactions(transactions).withColumn(ORDER_COLUMN, F.lit(None).cast(ORDER))
+        store.merge_rows(seed, table_root, ["transaction_id"])
 
 
-def stream_upsert(feed: DataFrame, table_root: str, checkpoint: str, compact_every: int | None = None) -> None:
+def stream_upsert(feed: DataFrame, table_root: str, checkpoint: str) -> None:
     """Merge arriving valid lines into the stored transactions table so each
     fed id holds its latest delivered version.
 
     The latest line per id is a streaming max over (received_at,
     source_file, line_no) kept in state, so a line older than one already
     merged never wins, whatever the batch it arrives in, and a repeated
-    delivery (an equal line) changes nothing. Each batch writes only the ids
-    it updated, as a delta of the keyed merged table: reading replaces
-    their rows, and the cost of a batch follows its number of lines rather
-    than the size of the table.
+    delivery (an equal line) changes nothing. A batch writes the partitions
+    again that hold its ids, so batches should be large: a trigger of minutes
+    or hours rather than seconds.
     """
     valid = FD.valid_lines(FD.parse_lines(feed))
     fields = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
@@ -72,16 +68,12 @@ def stream_upsert(feed: DataFrame, table_root: str, checkpoint: str, compact_eve
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            "transaction_id", *[F.col(f"_best.{c}").alias(c) for c in fields], F.col(f"_best.{ORDER_COLUMN}").alias(ORDER_COLUMN)
-        )
-        store.write_delta(changed, table_root, batch_id + 1)
-        if (batch_id + 1) % (compact_every or COMPACT_EVERY) == 0:
-            store.compact(batch.sparkSession, table_root, "transaction_id")
+        changed = batch.select("transaction_id", "_best.*").select(*MERGED_SCHEMA.names)
+        store.merge_rows(changed, table_root, ["transaction_id"])
 
     run_to_completion(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
-def read_merged(spark, table_root: str) -> DataFrame:
+def read_merged(spark: SparkSession, table_root: str) -> DataFrame:
     """The current merged transactions table, thirteen columns."""
-    return store.read_keyed(spark, table_root, "transaction_id").select(*TRANSACTION_COLUMNS)
+    return store.read_merged(spark, table_root, MERGED_SCHEMA).select(*TRANSACTION_COLUMNS)

@@ -18,12 +18,7 @@ from ledgerlens.streaming import feed as SF
 from ledgerlens.streaming import marts as SM
 from ledgerlens.streaming.sources import read_stream
 
-CLIENT_RISK_SCHEMA = (
-    "client_id bigint, segment_client string, score_credit_client int, flux_net_eur double, "
-    "nb_transactions bigint, nb_defauts bigint, taux_defaut_client_pct double, profil_flux string"
-)
 MONTHLY_KPIS_SCHEMA = "annee int, mois int, total_credits_eur double, total_debits_eur double"
-DEFAULT_RATES_SCHEMA = "segment_client string, categorie_risque string, taux_defaut_pct double"
 
 
 def _latest_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
@@ -31,11 +26,6 @@ def _latest_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-def _keyed_or_empty(spark: SparkSession, root: str, key: str, schema: str) -> DataFrame:
-    df = store.read_keyed(spark, root, key)
-    return df.select(*spark.createDataFrame([], schema).columns) if df is not None else spark.createDataFrame([], schema)
-
-
 def run_stream_load_transaction_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                      max_files_per_trigger: int | None = None) -> DataFrame:
     root = out_dir or new_run_dir(spark, "stream_load_transaction_feed")
@@ -70,10 +60,8 @@ def run_stream_portfolio_snapshot(spark: SparkSession, base_dir: str, out_dir: s
     root = out_dir or new_run_dir(spark, "stream_portfolio_snapshot")
     SM.stream_portfolio_snapshot(_transactions_stream(spark, base_dir, max_files_per_trigger),
                                  f"{root}/partials", f"{root}/_checkpoint")
-    partials = store.read_keyed(spark, f"{root}/partials", "client_id")
-    if partials is None:
-        partials = SM.snapshot_partials(spark.createDataFrame([], S.TRANSACTIONS))
-    return SM.snapshot_from_partials(partials)
+    schema = SM.snapshot_partials(spark.createDataFrame([], S.TRANSACTIONS)).schema
+    return SM.snapshot_from_partials(store.read_merged(spark, f"{root}/partials", schema))
 
 
 def run_stream_monthly_kpis(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -89,7 +77,7 @@ def run_stream_client_risk(spark: SparkSession, base_dir: str, out_dir: str | No
     root = out_dir or new_run_dir(spark, "stream_client_risk")
     SM.stream_client_risk(_transactions_stream(spark, base_dir, max_files_per_trigger),
                           load_star(spark, base_dir).clients, f"{root}/mart", f"{root}/_checkpoint")
-    return _keyed_or_empty(spark, f"{root}/mart", "client_id", CLIENT_RISK_SCHEMA)
+    return store.read_merged(spark, f"{root}/mart", S.CLIENT_RISK)
 
 
 def run_stream_default_rates(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -98,7 +86,5 @@ def run_stream_default_rates(spark: SparkSession, base_dir: str, out_dir: str |
     star = load_star(spark, base_dir)
     SM.stream_default_rates(_transactions_stream(spark, base_dir, max_files_per_trigger),
                             f"{root}/partials", f"{root}/_checkpoint")
-    partials = store.read_keyed(spark, f"{root}/partials", "_pair")
-    if partials is None:
-        return spark.createDataFrame([], DEFAULT_RATES_SCHEMA)
-    return SM.default_rates_from_partials(partials, star.clients, star.produits)
+    schema = SM.default_rate_partials(spark.createDataFrame([], S.TRANSACTIONS)).schema
+    return SM.default_rates_from_partials(store.read_merged(spark, f"{root}/partials", schema), star.clients, star.produits)

@@ -10,9 +10,9 @@ Sinks write output numbered by the micro-batch id: a batch that is replayed
 after a failure rewrites its own output, so the stored mart is exactly-once
 even though ``foreachBatch`` is at-least-once. Small marts are rewritten whole
 (complete mode). Per-client marts receive only the clients whose totals
-changed in the batch (update mode) and store them as a delta of a keyed
-table (:mod:`ledgerlens.sources.store`), so a batch costs in proportion to
-the clients it changed.
+changed in the batch (update mode) and merge them into the stored table
+(:func:`ledgerlens.sources.store.merge_rows`), which writes the partitions of
+these clients again and no others.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import expressions as X
 from ledgerlens.operators import marts
 from ledgerlens.operators.joins import DEFAULT_POLICY, fits_broadcast, semi_join_small, small_dimension_join
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import store
 from ledgerlens.streaming.sources import run_to_completion
 
@@ -36,25 +37,12 @@ def _complete_mart(aggregated: DataFrame, finish, mart_root: str, checkpoint: st
     run_to_completion(aggregated.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
 
 
-# Fold the per-batch deltas of a keyed mart into a new base every this many
-# micro-batches, so reads never scan an unbounded number of deltas.
-COMPACT_EVERY = 20
-
-
-def _update_mart(aggregated: DataFrame, finish, key: str, mart_root: str, checkpoint: str,
-                 compact_every: int | None = None) -> None:
-    """Write the keys updated by each micro-batch as a delta of the stored
-    keyed mart: the cost of a batch follows the number of changed keys, not
-    the size of the mart."""
+def _update_mart(aggregated: DataFrame, finish, keys: list[str], mart_root: str, checkpoint: str) -> None:
+    """Merge the keys updated by each micro-batch into the stored mart. A batch
+    that is replayed merges the same rows again, which changes nothing."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            store.write_delta(finish(batch), mart_root, batch_id + 1)
-        finally:
-            batch.unpersist()
-        if (batch_id + 1) % (compact_every or COMPACT_EVERY) == 0:
-            store.compact(batch.sparkSession, mart_root, key)
+        store.merge_rows(finish(batch), mart_root, keys)
 
     run_to_completion(aggregated.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
@@ -112,12 +100,7 @@ def stream_default_rates(transactions: DataFrame, partials_root: str, checkpoint
     batch stores only the pairs it changed; segments and risk classes are
     joined when the mart is read (:func:`default_rates_from_partials`), so
     no micro-batch touches the client table."""
-    aggregated = default_rate_partials(transactions)
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("_pair", F.struct("client_id", "produit"))
-
-    _update_mart(aggregated, finish, "_pair", partials_root, checkpoint)
+    _update_mart(default_rate_partials(transactions), lambda batch: batch, ["client_id", "produit"], partials_root, checkpoint)
 
 
 def stream_client_risk(transactions: DataFrame, clients: DataFrame, mart_root: str, checkpoint: str) -> None:
@@ -130,10 +113,11 @@ def stream_client_risk(transactions: DataFrame, clients: DataFrame, mart_root: s
     aggregated = marts.client_totals(transactions)
 
     def finish(batch: DataFrame) -> DataFrame:
-        batch_clients = semi_join_small(clients, batch, "client_id")
-        return marts.finish_client_risk(batch, batch_clients)
+        totals = batch.checkpoint(eager=True)  # so that the stream's state is updated once
+        return marts.finish_client_risk(totals, semi_join_small(clients, totals, "client_id"))
 
-    _update_mart(aggregated, finish, "client_id", mart_root, checkpoint)
+    checkpoint_root(clients.sparkSession)
+    _update_mart(aggregated, finish, ["client_id"], mart_root, checkpoint)
 
 
 # Additive per-client partials of the portfolio snapshot.
@@ -180,4 +164,4 @@ def stream_portfolio_snapshot(transactions: DataFrame, partials_root: str, check
     """Keep the per-client snapshot partials current; the snapshot itself is
     :func:`snapshot_from_partials` over the stored partials."""
     aggregated = snapshot_partials(transactions)
-    _update_mart(aggregated, lambda batch: batch, "client_id", partials_root, checkpoint)
+    _update_mart(aggregated, lambda batch: batch, ["client_id"], partials_root, checkpoint)

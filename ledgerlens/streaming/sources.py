@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ledgerlens.sources import store
@@ -24,9 +25,18 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(stream_path(spark, path))
 
 
-def run_to_completion(writer, checkpoint: str) -> None:
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_to_completion(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is kept in
-    ``checkpoint`` so the next run resumes where this one ended."""
+    ``checkpoint`` so the next run resumes where this one ended. State is kept on
+    disk, in RocksDB, unless the session names another state store: it grows with
+    the clients or lines seen, beyond what executors hold in memory."""
+    spark = SparkSession.active()
+    if spark.conf.get(STATE_STORE).endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, ROCKSDB)
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:

@@ -145,10 +145,3 @@ def test_correlation_of_constant_inputs_is_null(spark):
     for same, varied in (("score_credit_client", "taux_defaut_client_pct"), ("taux_defaut_client_pct", "score_credit_client")):
         rows = spark.range(0, 50, 1, 5).select(F.lit(0.1).alias(same), F.col("id").cast("double").alias(varied))
         assert risk.score_default_correlation(rows).first().pearson is None
-
-
-def test_compaction_can_be_replayed(spark, scratch):
-    store.write_delta(spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), scratch, 0)
-    store.compact(spark, scratch, "id")
-    store.compact(spark, scratch, "id")
-    assert sorted(map(tuple, store.read_keyed(spark, scratch, "id").collect())) == [(1, "a"), (2, "b")]

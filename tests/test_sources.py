@@ -3,6 +3,9 @@ options, committed table versions and batches."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql.types import StructType
+
 from helpers import scale_dir, spark_rows
 from ledgerlens import schema as S
 from ledgerlens.operators import portfolio
@@ -47,23 +50,41 @@ def test_versions_ignore_uncommitted_folders(spark, scratch):
     assert store.latest_version(spark, root).endswith("v=00000003")
 
 
-def test_keyed_table_deltas_and_compaction(spark, scratch):
-    root = f"{scratch}/k"
-    schema = "k bigint, v string"
-    store.write_base(spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], schema), root, 0)
-    store.write_delta(spark.createDataFrame([(2, "b2"), (3, "c")], schema), root, 1)
-    store.write_delta(spark.createDataFrame([(2, "b3"), (None, "n2")], schema), root, 2)
-    expected = [(1, "a"), (2, "b3"), (3, "c"), (None, "n2")]
-    assert sorted(spark_rows(store.read_keyed(spark, root, "k")), key=str) == sorted(expected, key=str)
-    store.compact(spark, root, "k")
-    assert store.latest_version_number(spark, f"{root}/base") == 2
-    assert sorted(spark_rows(store.read_keyed(spark, root, "k")), key=str) == sorted(expected, key=str)
-    store.write_delta(spark.createDataFrame([(1, "a2")], schema), root, 3)
-    assert sorted(spark_rows(store.read_keyed(spark, root, "k")), key=str) == sorted(
-        [(1, "a2"), (2, "b3"), (3, "c"), (None, "n2")], key=str)
-    # A replayed update rewrites its own delta instead of adding one.
-    store.write_delta(spark.createDataFrame([(1, "a2")], schema), root, 3)
-    assert store.read_keyed(spark, root, "k").count() == 4
+def test_merges_replace_rows_by_key(spark, scratch):
+    schema = StructType.fromDDL("k bigint, part string, v string")
+
+    def merge(*rows):
+        store.merge_rows(spark.createDataFrame(rows, schema), scratch, ["k", "part"])
+        return sorted(map(tuple, store.read_merged(spark, scratch, schema).collect()), key=str)
+
+    assert store.read_merged(spark, f"{scratch}/none", schema).isEmpty()
+    assert merge() == []
+    first = [(1, "a", "x"), (1, "b", "x"), (2, None, "x"), (None, None, "x"), (3, "a", "same key"), (3, "a", "twice")]
+    assert merge(*first) == sorted(first, key=str)
+    changed = [(1, "b", "y"), (None, None, "y"), (3, "a", "once"), (4, "a", None)]
+    expected = sorted([*changed, (1, "a", "x"), (2, None, "x")], key=str)
+    assert merge(*changed) == expected
+    assert merge(*changed) == expected  # a replayed merge changes nothing
+    assert merge() == expected
+
+
+def test_an_interrupted_merge_is_finished(spark, scratch, monkeypatch):
+    schema = StructType.fromDDL("k bigint, v string")
+    store.merge_rows(spark.range(100).selectExpr("id AS k", "'old' AS v"), scratch, ["k"])
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_replace_partitions", stop)
+        with pytest.raises(RuntimeError):
+            store.merge_rows(spark.range(50).selectExpr("id AS k", "'new' AS v"), scratch, ["k"])
+    assert store.read_merged(spark, scratch, schema).where("v = 'old'").count() == 100
+    store.merge_rows(spark.range(99, 101).selectExpr("id AS k", "'newest' AS v"), scratch, ["k"])
+    counts = {row.v: row["count"] for row in store.read_merged(spark, scratch, schema).groupBy("v").count().collect()}
+    assert counts == {"new": 50, "old": 49, "newest": 2}
+    store.finish_merge(spark, scratch)  # an old merge isn't repeated over newer rows
+    assert store.read_merged(spark, scratch, schema).where("v = 'newest'").count() == 2
 
 
 def test_cluster_conf_sizes_partitions():

@@ -62,25 +62,3 @@ def test_stream_survives_restart_and_batching(spark, scratch, name):
         part.coalesce(1).write.mode("append").parquet(target)
     result = job(spark, base, out_dir=out, max_files_per_trigger=1)
     assert_same(result, duck(src), sql)
-
-
-@pytest.mark.parametrize("name", ["stream_upsert_transactions", "stream_client_risk", "stream_portfolio_snapshot",
-                                  "stream_default_rates"])
-def test_stream_with_compaction_every_batch(spark, scratch, monkeypatch, name):
-    from ledgerlens.streaming import feed as SF
-    from ledgerlens.streaming import marts as SM
-
-    monkeypatch.setattr(SF, "COMPACT_EVERY", 1)
-    monkeypatch.setattr(SM, "COMPACT_EVERY", 2)
-    job, sql = CASES[name]
-    src = scale_dir("odd")
-    base = os.path.join(scratch, "tables")
-    streamed = "transaction_feed" if name == "stream_upsert_transactions" else "transactions"
-    for table in S.TABLE_SCHEMAS:
-        if table == streamed:
-            _split_copy(spark, src, base, table, chunks=3, first=3)
-        else:
-            spark.read.parquet(os.path.join(src, f"{table}.parquet")).write.parquet(
-                os.path.join(base, f"{table}.parquet"))
-    result = job(spark, base, out_dir=os.path.join(scratch, "out"), max_files_per_trigger=1)
-    assert_same(result, duck(src), sql)
