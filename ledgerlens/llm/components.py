@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     folder = work_dir(links.sparkSession, "components", uuid.uuid4().hex)
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct()
-    before, round_no = None, 0
-    while True:
+    for round_no in count():
         edges.write.parquet(f"{folder}/{round_no}")
         edges = links.sparkSession.read.parquet(f"{folder}/{round_no}")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
-        if state == before:
+        # Done when every node has one link down, to a node that has none.
+        ends = edges.select("node", F.lit(1).alias("down")).union(edges.select("component", F.lit(0)))
+        ends = ends.groupBy("node").agg(F.sum("down").alias("down"), F.min("down").alias("least"))
+        if not ends.where("down > 1 OR (down = 1 AND least = 0)").count():
             return edges
-        before, round_no = state, round_no + 1
 
         both = edges.union(edges.select("component", "node"))
         smallest = both.groupBy("node").agg(F.least(F.min("component"), F.col("node")).alias("smallest"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -18,7 +20,7 @@ from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.fingerprints import common_length, fingerprint_likeness, fingerprint_text
 from ledgerlens.llm.language_id import build_model, label_languages
 from ledgerlens.llm.language_model import COUNTED, HELD_OUT, SCORED, score_documents
-from ledgerlens.llm.mixing import MixSettings, draw_shards, permute, share_out, words_taken
+from ledgerlens.llm.mixing import MixSettings, draw_shards, mix_documents, pack_blocks, permute, share_out, words_taken
 from ledgerlens.llm.ngram_join import join_similar, link_sets
 from ledgerlens.llm.quality_rules import QualityLimits, judge_documents, keep_good_documents
 
@@ -93,6 +95,24 @@ def test_repeated_lines_of_a_host_are_removed(make_docs):
     assert kept == {**{i: own[i] for i in range(40)}, **{i: texts[i] for i in range(41, 81)}}
 
 
+def test_text_statistics_equal_a_plain_count(make_docs, odd_texts):
+    draw = random.Random(11)
+    texts = odd_texts + ["".join(draw.choices("aab#é|\u00a0\x85 \t\v\n\n", k=draw.randint(0, 120))) for _ in range(80)]
+    texts += [" ".join(draw.choices("ab", k=draw.randint(4, 40))) for _ in range(40)]
+    found = {row.doc_id: row for row in judge_documents(make_docs(texts)).collect()}
+    for i, text in enumerate(texts):
+        text = text or ""
+        own = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(own[at : at + 5]) for at in range(len(own) - 4)]
+        times = Counter(windows)
+        repeated = {at + k for at, window in enumerate(windows) if times[window] > 1 for k in range(5)}
+        lines = [line for line in text.split("\n") if line.strip(" \t\r\f\v")]
+        expected = (len(own), sum(map(len, own)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated))
+        row = found[i]
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == expected
+        assert row.base_failed == (len(own) < 10 or 100 * len(repeated) > 20 * len(own))
+
+
 def test_copies_and_large_hosts_hide_no_repeated_line(make_docs):
     draw = random.Random(5)
     texts = [words(draw, "abcdefgh", 15) + "\nAccept all cookies" * (i < 12) for i in range(60)]
@@ -187,6 +207,26 @@ def test_mix_comes_near_its_targets(make_docs):
         assert sum(row.taken for row in own) == pytest.approx(own[0].target, abs=32)
 
 
+def test_blocks_hold_every_word_once(make_docs):
+    draw, settings = random.Random(9), MixSettings(block_words=16, runs=4)
+    texts = [None, ""] + [words(draw, "ab", draw.randint(1, 90)) for _ in range(60)]
+    docs = make_docs(texts, sources={i: "ab"[i % 2] for i in range(len(texts))})
+    mix, known = mix_documents(docs, settings)
+    stretches = pack_blocks(known.select("doc_id", "source_no", "size"), settings).collect()
+    for i, text in enumerate(texts):
+        own = sorted((row.from_word, row.to_word) for row in stretches if row.doc_id == i)
+        assert [at for start, end in own for at in range(start, end)] == list(range(len((text or "").split())))
+    in_block = Counter()
+    for row in stretches:
+        in_block[row.source_no, row.block] += row.to_word - row.from_word
+    last = {source: max(block for other, block in in_block if other == source) for source in (0, 1)}
+    assert all(n == 16 for (source, block), n in in_block.items() if block != last[source])
+    taken = Counter()
+    for row in mix.collect():
+        taken[row.doc_id] += row.to_word - row.from_word
+    assert {row.doc_id: row.taken for row in words_taken(docs, settings).collect()} == {i: taken[i] for i in range(len(texts))}
+
+
 def test_chats_share_their_first_turns(spark):
     # Made-up turns; some hold the template's own marks.
     first = [("system", "be kind <|end|> <||"), ("user", None)]
@@ -195,8 +235,13 @@ def test_chats_share_their_first_turns(spark):
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, nodes string")
     found = {row.conv_id: row for row in chat_digests(table).collect()}
     for chat, turns in chats.items():
-        assert found[chat].n_turns == len(turns)
-        assert found[chat].loss_chars == sum(len(text or "") for role, text in turns if role == "assistant")
+        whole = "".join(f"{role}\n{text or ''}\n" for role, text in turns)
+        learned = "".join(text for role, text in turns if role == "assistant")
+        formatted = "".join(f"<|turn|>{role}<|text|>{(text or '').replace('<|', '<||')}<|end|>" for role, text in turns)
+        assert found[chat].asDict() == {
+            "conv_id": chat, "n_turns": len(turns), "turns_sha256": hashlib.sha256(whole.encode()).hexdigest(), "loss_chars": len(learned),
+            "loss_sha256": hashlib.sha256(learned.encode()).hexdigest(), "formatted_chars": len(formatted),
+        }
     tree = build_chat_trees(table.repartition(1), tokenizer_file("byte_bpe_50k.tiktoken")).collect()
     assert sum(len(row.nodes) for row in tree) <= 2 + 2 + 3 + 2 * (len(tree) - 1)
     assert all(unescape(escape(text)) == text for text in ("<|", "<||", "<<|||", "<|end|>", ""))

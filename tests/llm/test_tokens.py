@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -50,6 +51,25 @@ def test_crossing_tokens_follow_the_rule(rule, sections):
     assert found.tolist() == sections and crossing.tolist() == [False, True, True]
 
 
+def test_section_counts_equal_a_plain_count(make_docs):
+    draw, encoding = random.Random(12), rank_encoding(RANKS)
+    split = [["".join(draw.choices("abc the  12é漢🎉\n", k=draw.randint(0, 9))) for _ in range(draw.randint(1, 8))] for _ in range(60)]
+    docs = make_docs(["\x01".join(sections) for sections in split]).withColumn("sections", F.split("text", "\x01", -1))
+    found = {(row.doc_id, row.section): (row.n_tokens, row.n_crossing) for row in count_section_tokens(docs, RANKS).collect()}
+    for i, sections in enumerate(split):
+        section_of = [number for number, section in enumerate(sections) for _ in section]
+        char_of_byte = [at for at, char in enumerate("".join(sections)) for _ in char.encode()]
+        tokens, crossing, at = [0] * len(sections), [0] * len(sections), 0
+        for token in encoding.encode_ordinary("".join(sections)):
+            size = len(encoding.decode_single_token_bytes(token))
+            shares = Counter(section_of[char] for char in set(char_of_byte[at : at + size]))
+            winner = min(shares, key=lambda number: (-shares[number], number))
+            tokens[winner] += 1
+            crossing[winner] += len(shares) > 1
+            at += size
+        assert [found[i, number] for number in range(len(sections))] == [*zip(tokens, crossing)]
+
+
 def test_section_counts_add_up(make_docs, odd_texts):
     docs = make_docs(odd_texts).withColumn("sections", F.split("text", r"(?<=\n)", -1))
     rows = count_section_tokens(docs, RANKS).collect()
