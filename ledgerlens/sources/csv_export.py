@@ -4,7 +4,8 @@ Exports are written by the executors as a folder of part files (never
 gathered into one task): UTF-8, one header line per part, comma separators,
 fields holding a comma, quote or line break quoted with inner quotes
 doubled, NULL as an empty field, outer spaces and accents kept, and booleans
-written ``True`` / ``False``.
+written ``True`` / ``False``. Fields may hold line breaks, so a part file can't be
+split among readers; parts are kept small instead.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ROWS_PER_FILE = 500_000  # about 100 MB of transactions
+
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -38,7 +41,7 @@ def _booleans_as_words(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder at ``path`` (replacing it)."""
-    _booleans_as_words(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    _booleans_as_words(df).write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
