@@ -14,7 +14,7 @@ from ledgerlens.operators.selection import Selection
 from ledgerlens.plans import publish, reports, sql
 from ledgerlens.plans.jobs import run_active_client_risk, run_enrich_transactions, run_kpi_summary
 from ledgerlens.schema import FEED as S_FEED
-from ledgerlens.sources import store
+from ledgerlens.sources import csv_export, store
 from ledgerlens.sources.csv_export import read_csv, write_csv
 from ledgerlens.sources.tables import load_star
 
@@ -136,6 +136,15 @@ def test_empty_text_and_null_survive_an_export(spark, scratch):
     assert sorted(read_csv(spark, f"{scratch}/export", rows.schema).collect()) == sorted(rows.collect())
 
 
+def test_export_of_one_task_is_read_by_several(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_export, "ROWS_PER_FILE", 10)
+    rows = spark.range(0, 35, numPartitions=1).withColumn("text", F.lit("two\nlines"))
+    write_csv(rows, f"{scratch}/parts")
+    back = read_csv(spark, f"{scratch}/parts", rows.schema)
+    assert sorted(back.collect()) == sorted(rows.collect())
+    assert sorted(row["count"] for row in back.groupBy(F.input_file_name()).count().collect()) == [5, 10, 10, 10]
+
+
 def test_published_marts_are_queried_by_name(spark, scratch):
     counts = {row.mart: row.row_count for row in publish.run_publish_marts(spark, scale_dir("sf0.001"), scratch).collect()}
     assert spark.sql("SELECT COUNT(*) AS n FROM client_risk").first().n == counts["client_risk"] > 0
