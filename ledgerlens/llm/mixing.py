@@ -164,7 +164,9 @@ def mix_documents(docs: DataFrame, settings: MixSettings = MixSettings(), id_col
     sizes = docs.sparkSession.read.parquet(f"{folder}/sizes")
     sources = source_targets(sizes, settings)
     known = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select("doc_id", "size", "source_no", "source_size", "target")
-    mix = fill_slots(sources, settings).join(pack_blocks(known.select("doc_id", "source_no", "size"), settings), ["source_no", "block"])
+    # Slots grow with the words, but come from a few rows, so Spark takes them for small
+    # and would broadcast them all through the driver.
+    mix = fill_slots(sources, settings).hint("merge").join(pack_blocks(known.select("doc_id", "source_no", "size"), settings), ["source_no", "block"])
     return mix, known
 
 

@@ -207,6 +207,13 @@ def test_mix_comes_near_its_targets(make_docs):
         assert sum(row.taken for row in own) == pytest.approx(own[0].target, abs=32)
 
 
+def test_slots_of_a_mix_are_not_broadcast(make_docs):
+    mix, _ = mix_documents(make_docs(["a b c d"] * 20), MixSettings(block_words=2))
+    plan = mix._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin.*\[source_no#\d+, block#\d+L?\]", plan)
+    assert not re.search(r"BroadcastHashJoin \[source_no#\d+, block#", plan)
+
+
 def test_blocks_hold_every_word_once(make_docs):
     draw, settings = random.Random(9), MixSettings(block_words=16, runs=4)
     texts = [None, ""] + [words(draw, "ab", draw.randint(1, 90)) for _ in range(60)]
