@@ -9,11 +9,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import conversation_trie, repeated_text
 from ledgerlens.llm.conversation_trie import build_trie, trie_report
 from ledgerlens.llm.language_id import build_model
-from ledgerlens.llm.ngram_join import COMMON_SEGMENT, shared_segments
+from ledgerlens.llm.ngram_join import COMMON_SEGMENT, describe_sets, likely_segments, shared_segments
 from ledgerlens.llm.repeated_text import remove_repeats
 from ledgerlens.llm.whitening import grid_steps, whiten
 
@@ -127,6 +128,22 @@ def test_shared_segments_over_batches():
             assert found[segment] == {(member, inside[0]) for member in inside}
 
 
+def test_shared_passages_tie_no_documents_together(spark):
+    import pyarrow as pa
+
+    draw = random.Random(8)
+    passages = [[f"p{i}x{k}" for k in range(500)] for i in range(61)]
+    texts = [" ".join([*passages[i], *(f"w{draw.random()}" for _ in range(110)), *passages[i + 1]]) for i in range(60)]
+    texts.append(texts[7] + " and more")
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    described = spark.createDataFrame(pa.Table.from_batches(describe_sets(iter([batch]), 3, 80)))
+    segments = described.select(F.explode("segments").alias("segment"), "set").repartition("segment").sortWithinPartitions("segment", "set")
+    shared = segments.mapInArrow(shared_segments, "segment bigint, set bigint, first bigint")
+    assert shared.select("set").distinct().count() > 50
+    likely = likely_segments(described, shared).select("set").distinct().join(described, "set")
+    assert sorted(row.id for row in likely.collect()) == [7, 60]
+
+
 def test_many_languages_stay_small():
     draw = random.Random(2)
     letters = [chr(0x4E00 + i) for i in range(250)]
