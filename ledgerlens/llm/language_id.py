@@ -23,6 +23,7 @@ UNDETERMINED = "und"
 BLOCK = 512  # characters parsed on their own, so that long texts are parsed side by side
 DENSE = 250  # most frequent letters, whose transitions are in a full table; those of others are looked up
 TABLE_CELLS = 1 << 25  # of that table, in all languages together; many languages have fewer letters in it
+ROWS_AT_ONCE = 1000  # texts of a batch that are copied out of it together
 SPACE, OTHER, PAD = 0, 1, 2  # symbols: between words, letters that no sample has, after the end
 
 
@@ -70,13 +71,17 @@ class SuffixAutomaton:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Suffix automata of all languages. Transitions by the first ``width``
-    symbols are in one full table. Scripts with thousands of letters would make
-    it huge, so those by the other symbols are a sorted list."""
+    """Suffix automata of all languages. Most states go on by a single symbol,
+    which is stored with its next state. The others have a row in a full table of
+    the first ``width`` symbols. Scripts with thousands of letters would make it
+    huge, so their transitions by the other symbols are a sorted list."""
 
     languages: tuple[str, ...]
     symbols: np.ndarray  # code point -> symbol
-    table: np.ndarray  # state * width + symbol -> next state, -1 where no text goes on so
+    only: np.ndarray  # state -> its single symbol, or -1
+    following: np.ndarray  # state -> next state by that symbol
+    rows: np.ndarray  # state -> where its row starts in the table; an empty one for a single symbol
+    table: np.ndarray  # row start + symbol -> next state, -1 where no text goes on so
     width: int
     keys: np.ndarray  # state * n_symbols + symbol of the other transitions, ascending, and a last one that no text has
     targets: np.ndarray  # their next states
@@ -86,13 +91,13 @@ class LanguageModel:
     def _steps(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Where each state goes by the symbol of its column, or -1."""
         listed = symbols >= self.width
-        if not listed.any():
-            return self.table.take(states * self.width + symbols)
-        steps = self.table.take(states * self.width + np.where(listed, OTHER, symbols))
-        keys = states[:, listed].astype(np.int64) * self.n_symbols + symbols[listed]
-        at = np.searchsorted(self.keys, keys)
-        steps[:, listed] = np.where(self.keys[at] == keys, self.targets[at], -1)
-        return steps
+        column = np.where(listed, OTHER, symbols) if listed.any() else symbols
+        steps = self.table.take(self.rows.take(states) + column)
+        if column is not symbols:
+            keys = states[:, listed].astype(np.int64) * self.n_symbols + symbols[listed]
+            at = np.searchsorted(self.keys, keys)
+            steps[:, listed] = np.where(self.keys[at] == keys, self.targets[at], -1)
+        return np.where(self.only.take(states) == symbols, self.following.take(states), steps)
 
     def _blocks(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Texts as rows of ``BLOCK`` symbols, with each row's text, and each
@@ -117,13 +122,13 @@ class LanguageModel:
         number of symbols of each text, 0 for one without a letter."""
         blocks, owners, lengths = self._blocks(texts)
         starts = self._steps(np.repeat(self.roots[:, None], self.n_symbols, axis=1), np.arange(self.n_symbols, dtype=np.int32))
-        starts = np.where(starts < 0, self.roots[:, None], starts).astype(np.int32)
+        starts = np.where(starts < 0, self.roots[:, None], starts)
         state = np.repeat(self.roots[:, None], len(blocks), axis=1)
         pieces = np.zeros(state.shape, np.int32)
         for column in np.ascontiguousarray(blocks.T):
             step = self._steps(state, column)
             ended = step < 0
-            pieces += ended
+            pieces += ended & (column != PAD)
             state = np.where(ended, starts[:, column], step)
         totals = [np.bincount(owners, weights=row + 1, minlength=len(texts)) for row in pieces]
         return np.stack(totals, axis=1), lengths
@@ -160,16 +165,22 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
         edges.append((np.repeat(np.arange(len(automaton)), sizes) + states, steps[0], steps[1] + states))
         roots.append(states)
         states += len(automaton)
-    width = max(PAD + 1, min(n_symbols, DENSE + PAD + 1, TABLE_CELLS // states))
     sources, labels, targets = map(np.concatenate, zip(*edges))
-    table = np.full((states, width), -1, np.int32)
-    table[:, PAD] = np.arange(states)
+    single = np.bincount(sources, minlength=states) == 1
+    only, following = np.full(states, -1, np.int32), np.zeros(states, np.intp)
+    chained = single[sources]
+    only[sources[chained]], following[sources[chained]] = labels[chained], targets[chained]
+    sources, labels, targets = sources[~chained], labels[~chained], targets[~chained]
+    n_rows = states - int(single.sum()) + 1
+    width = max(PAD + 1, min(n_symbols, DENSE + PAD + 1, TABLE_CELLS // n_rows))
+    rows = np.where(single, 0, np.cumsum(~single) * width).astype(np.intp)
+    table = np.full(n_rows * width, -1, np.int32)
     dense = labels < width
-    table[sources[dense], labels[dense]] = targets[dense]
+    table[rows[sources[dense]] + labels[dense]] = targets[dense]
     keys, listed = sources[~dense] * n_symbols + labels[~dense], targets[~dense].astype(np.int32)
     order = np.argsort(keys)
     keys, listed = np.append(keys[order], np.iinfo(np.int64).max), np.append(listed[order], np.int32(-1))
-    return LanguageModel(tuple(sorted(samples)), symbols, table.ravel(), width, keys, listed, np.array(roots, np.int32), n_symbols)
+    return LanguageModel(tuple(sorted(samples)), symbols, only, following, rows, table, width, keys, listed, np.array(roots, np.intp), n_symbols)
 
 
 def learn_languages(
@@ -204,7 +215,10 @@ def identify_language(text: Column | str, model: LanguageModel | None, spark: Sp
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_predict_all(utf8_texts(texts), shared.value)), pa.struct({"lang": pa.string(), "score": pa.float64()}))
+        parts = (texts.slice(start, ROWS_AT_ONCE) for start in range(0, len(texts), ROWS_AT_ONCE))
+        found = [each for part in parts for each in _predict_all(utf8_texts(part), shared.value)]
+        pa.default_memory_pool().release_unused()  # a worker waits for its next task with what it holds
+        return pa.array(found, pa.struct({"lang": pa.string(), "score": pa.float64()}))
 
     # Not repeated where a plan uses the result twice, such as in a filter.
     return predict.asNondeterministic()(text)

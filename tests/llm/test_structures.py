@@ -150,3 +150,9 @@ def test_many_languages_stay_small():
     model = build_model({f"l{i:03d}": "".join(draw.choices(letters, k=3000)) for i in range(100)})
     assert sum(part.nbytes for part in (model.table, model.keys, model.targets, model.symbols)) < 500e6
     assert len(model.languages) == 100
+
+
+def test_table_holds_only_states_that_branch():
+    draw = random.Random(3)
+    model = build_model({lang: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=20_000)) for lang in ("x", "y")})
+    assert model.table.size < len(model.rows) * model.width / 2
