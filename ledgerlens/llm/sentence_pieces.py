@@ -121,11 +121,11 @@ class PieceEncoder:
 
     def _encode_chunks(self, chunks: list[bytes]) -> Iterator[bytes]:
         """Ids of each chunk. Many are a word seen before and a full stop."""
-        encode = cache(self._encode_chunk)
+        encode, known = cache(self._encode_chunk), self.cache.get
         for chunk in chunks:
             text = chunk.decode().replace(" ", SPACE)
             if text[-1:] in PUNCTUATION and text[-2:] not in self._before_stop:
-                yield encode(text[:-1]) + encode(text[-1:])
+                yield (known(chunk[:-1]) or encode(text[:-1])) + encode(text[-1:])
             else:
                 yield encode(text)
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import conversation_trie, repeated_text
+from ledgerlens.llm.common import WordCache
 from ledgerlens.llm.conversation_trie import build_trie, trie_report
 from ledgerlens.llm.language_id import build_model
 from ledgerlens.llm.ngram_join import COMMON_SEGMENT, describe_sets, likely_segments, shared_segments
@@ -156,3 +157,12 @@ def test_table_holds_only_states_that_branch():
     draw = random.Random(3)
     model = build_model({lang: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=20_000)) for lang in ("x", "y")})
     assert model.table.size < len(model.rows) * model.width / 2
+
+
+def test_full_word_cache_keeps_words_in_use():
+    encoded = []
+    cache = WordCache(lambda words: encoded.extend(words) or words, max_chars=10)
+    cache.learn([b"often", b"once", b"twice"])
+    cache.learn([b"often", b"new"])
+    assert sorted(encoded) == [b"new", b"often", b"once", b"twice"]
+    assert set(cache) == {b"often", b"new"}
