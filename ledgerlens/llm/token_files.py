@@ -40,12 +40,16 @@ FILES_IN_TASK = 10_000  # numbers set aside for the files of each task
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` at ``bits`` bits each, highest bit first, padded to full bytes."""
+    if bits == 16:
+        return ids.astype(">u2").tobytes()
     octets = ids.astype(">u4").view(np.uint8).reshape(-1, 4)
     return np.packbits(np.unpackbits(octets, axis=1)[:, 32 - bits :]).tobytes()
 
 
 def unpack_bits(packed: bytes, n_ids: int, bits: int) -> np.ndarray:
     """The first ``n_ids`` ids of a packed block."""
+    if bits == 16:
+        return np.frombuffer(packed, ">u2", n_ids).astype("<u4")
     wide = np.zeros((n_ids, 32), np.uint8)
     wide[:, 32 - bits :] = np.unpackbits(np.frombuffer(packed, np.uint8), count=n_ids * bits).reshape(n_ids, bits)
     return np.packbits(wide, axis=1).view(">u4").ravel().astype("<u4")
@@ -131,7 +135,8 @@ class WordTokenizer:
         for at in range(0, len(words), 10_000):
             batch = [word.decode() for word in words[at : at + 10_000]]
             stops = {word: word[:-1] for word in batch if word[-1:] in self._stops and word[:-1].isalpha()}
-            found = self._encode_together(list({word for word in [*batch, *stops.values()] if word.isalpha()}))
+            found = {start: ids for start in stops.values() if (ids := self.cache.get(start.encode()))}
+            found |= self._encode_together(list({word for word in [*batch, *stops.values()] if word.isalpha()}.difference(found)))
             found |= {word: found[start] + self._stops[word[-1]] for word, start in stops.items() if start in found}
             rest = [word for word in batch if word not in found]
             found.update(zip(rest, (ids.tobytes() for ids in self._ids(rest))))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from ledgerlens.llm.common import tokenizer_file
 from ledgerlens.llm.sentence_pieces import PieceEncoder, piece_digests
 from ledgerlens.llm.token_counts import allocate, count_section_tokens, rank_encoding
-from ledgerlens.llm.token_files import TokenFile, pack_bits, read_token_files, unpack_bits, write_token_files
+from ledgerlens.llm.token_files import TokenFile, WordTokenizer, pack_bits, read_token_files, unpack_bits, write_token_files
 
 PIECES = tokenizer_file("piece_bpe_32k.model")
 RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
@@ -104,3 +104,12 @@ def test_token_files_hold_all_ids(make_docs, odd_texts, scratch):
 
 def test_no_documents_give_no_files(make_docs, scratch):
     assert read_token_files(write_token_files(make_docs([]), scratch, WORDS, end_id=1)).count() == 0
+
+
+def test_word_with_a_stop_uses_the_cached_word(monkeypatch):
+    tokenizer, asked = WordTokenizer(tokenizer_file("word_bpe_49k.json")), []
+    (word,) = tokenizer.encode([b"harbour"])
+    together = tokenizer._encode_together
+    monkeypatch.setattr(tokenizer, "_encode_together", lambda words: asked.extend(words) or together(words))
+    (stopped,) = tokenizer.encode([b"harbour."])
+    assert stopped[:-1].tolist() == word.tolist() and asked == []
