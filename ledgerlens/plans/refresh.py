@@ -7,6 +7,7 @@ runs never mix, and after a failed run the tables of the one before stay current
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from ledgerlens.operators import marts
 from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy
 from ledgerlens.plans.loading import new_run_dir
 from ledgerlens.plans.publish import build_marts
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, work_dir
 from ledgerlens.sources import store
 from ledgerlens.sources.tables import StarSchema, load_star, read_feed
 
@@ -60,7 +61,9 @@ def refresh_marts(star: StarSchema, feed: DataFrame, root: str, policy: JoinPoli
         table.write.parquet(f"{release}/{name}")
         return spark.read.parquet(f"{release}/{name}")
 
-    parsed = FD.parse_lines(FD.distinct_lines(feed))
+    # Both the quarantine and the merge read the parsed lines.
+    FD.parse_lines(FD.distinct_lines(feed)).write.parquet(path := work_dir(spark, "parsed-lines", uuid.uuid4().hex))
+    parsed = spark.read.parquet(path)
     written("quarantine", FD.quarantined_lines(parsed))
     checkpoint_root(spark)
     latest = FD.latest_per_id(FD.valid_lines(parsed)).checkpoint(eager=True)

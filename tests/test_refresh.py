@@ -54,6 +54,13 @@ def test_refresh_restates_corrected_months_once(spark, scratch, fed_dir):
     assert refresh.current_table(spark, root, "client_risk").where("client_id = 1").first()["flux_net_eur"] == 1250.0
 
 
+def test_refresh_parses_the_feed_once(spark, scratch, fed_dir, monkeypatch):
+    read, quarantined = [], refresh.FD.quarantined_lines
+    monkeypatch.setattr(refresh.FD, "quarantined_lines", lambda parsed: read.extend(parsed.inputFiles()) or quarantined(parsed))
+    refresh.run_refresh_marts_from_feed(spark, fed_dir, os.path.join(scratch, "once"))
+    assert read and not any("transaction_feed" in file for file in read)
+
+
 def test_a_stopped_refresh_leaves_all_earlier_tables(spark, scratch, fed_dir, monkeypatch):
     root = os.path.join(scratch, "out")
     refresh.run_refresh_marts_from_feed(spark, fed_dir, root)
