@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import parsing as P
 from ledgerlens.functions.expressions import rnd
 from ledgerlens.functions.sqltext import rnd_sql
-from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, fits_broadcast, lookup_join, semi_join_small
+from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, fits_broadcast, lookup_join
 from ledgerlens.schema import TRANSACTION_COLUMNS
 from ledgerlens.session import checkpoint_root
 
@@ -166,20 +166,43 @@ def distinct_transactions(transactions: DataFrame, policy: JoinPolicy = DEFAULT_
     return repeated.distinct() if single is None else single.unionByName(repeated.distinct())
 
 
+def ids_to_replace(transactions: DataFrame, latest: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The ids whose rows in ``transactions`` give way to ``latest``, which has one row
+    per id.
+
+    These may be all ids of ``latest`` while they are few enough to broadcast.
+    Otherwise they are those that the table holds, found from the id column alone:
+    most lines of a feed are new transactions, so these can often be broadcast.
+    """
+    checkpoint_root(latest.sparkSession)
+    ids = latest.select("transaction_id").checkpoint(eager=True)
+    if fits_broadcast(ids, policy.broadcast_max_rows):
+        return ids
+    return transactions.select("transaction_id").join(ids, "transaction_id", "left_semi").distinct().checkpoint(eager=True)
+
+
+def replace_transactions(rows: DataFrame, latest: DataFrame, replaced: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """``rows`` without the ids in ``replaced`` (:func:`ids_to_replace`), and the rows
+    of ``latest``. The table is shuffled only if these ids are too many to broadcast."""
+    if fits_broadcast(replaced, policy.broadcast_max_rows):
+        replaced = F.broadcast(replaced)
+    return rows.join(replaced, "transaction_id", "left_anti").select(*TRANSACTION_COLUMNS).unionByName(latest.select(*TRANSACTION_COLUMNS))
+
+
 def upsert_transactions(transactions: DataFrame, valid: DataFrame, parts: tuple[DataFrame | None, DataFrame] | None = None,
-                        latest: DataFrame | None = None) -> DataFrame:
+                        latest: DataFrame | None = None, replaced: DataFrame | None = None,
+                        policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
     """Merge valid feed lines into the transactions table.
 
     Every id with at least one valid line holds exactly its latest line;
     other rows pass unchanged except that exact repeats collapse to one.
-    The merged ids are broadcast to the anti-join when a row count shows them
-    small. ``parts`` and ``latest`` may pass :func:`split_repeated` of the
-    table and :func:`latest_per_id` of the lines when they are already computed.
+    ``parts``, ``latest`` and ``replaced`` may pass :func:`split_repeated` of the
+    table, :func:`latest_per_id` of the lines and :func:`ids_to_replace` of both
+    when they are already computed.
     """
     latest = latest if latest is not None else latest_per_id(valid)
-    rows = distinct_transactions(transactions, parts=parts)
-    kept = semi_join_small(rows, latest, "transaction_id", how="left_anti")
-    return kept.unionByName(latest.select(*TRANSACTION_COLUMNS))
+    replaced = replaced if replaced is not None else ids_to_replace(transactions, latest, policy)
+    return replace_transactions(distinct_transactions(transactions, policy, parts), latest, replaced, policy)
 
 
 HISTORY_COLUMNS = TRANSACTION_COLUMNS + ("source_file", "line_no", "valid_from", "valid_to")

@@ -151,15 +151,16 @@ SELECT check_name, a AS snapshot_value, b AS mart_value, CAST(a - b AS DECIMAL(2
 """
 
 
-def touched_clients(transactions: DataFrame, repeated: DataFrame, latest: DataFrame) -> DataFrame:
+def touched_clients(transactions: DataFrame, repeated: DataFrame, latest: DataFrame, replaced_ids: DataFrame) -> DataFrame:
     """Clients whose rows a merge changes: the client of every merged line,
     the client of every stored row it replaces, and the client of every
     exact repeat the merge collapses to one row.
 
     ``repeated`` holds at least the transactions whose id is stored more than once
-    (:func:`ledgerlens.operators.feed.split_repeated`) and ``latest`` is
-    :func:`ledgerlens.operators.feed.latest_per_id` of the valid feed lines."""
-    replaced = semi_join_small(transactions.select("transaction_id", "client_id"), latest, "transaction_id")
+    (:func:`ledgerlens.operators.feed.split_repeated`), ``latest`` is
+    :func:`ledgerlens.operators.feed.latest_per_id` of the valid feed lines and
+    ``replaced_ids`` :func:`ledgerlens.operators.feed.ids_to_replace` of both."""
+    replaced = semi_join_small(transactions.select("transaction_id", "client_id"), replaced_ids, "transaction_id")
     collapsed = FD.row_versions(repeated).where(F.col("_copies") > 1)
     clients = [side.select("client_id") for side in (latest, replaced, collapsed)]
     return reduce(DataFrame.unionByName, clients).where(F.col("client_id").isNotNull()).distinct()
@@ -208,13 +209,14 @@ def run_incremental_client_risk_refresh(spark: SparkSession, base_dir: str, ware
         store.merge_rows(marts.client_risk(star, policy), mart_root, ["client_id"])
 
     valid = FD.valid_lines(FD.parse_lines(FD.distinct_lines(read_feed(spark, base_dir))))
-    # The latest line per id and the rows of repeated ids each serve both the merge
-    # and the touched clients.
+    # The latest line per id, the ids they replace and the rows of repeated ids each
+    # serve both the merge and the touched clients.
     checkpoint_root(spark)
     latest = FD.latest_per_id(valid).checkpoint(eager=True)
     parts = FD.split_repeated(star.transactions, policy)
-    store.write_version(FD.upsert_transactions(star.transactions, valid, parts, latest), f"{root}/transactions")
-    touched = touched_clients(star.transactions, parts[1], latest).checkpoint(eager=True)
+    replaced = FD.ids_to_replace(star.transactions, latest, policy)
+    store.write_version(FD.upsert_transactions(star.transactions, valid, parts, latest, replaced, policy), f"{root}/transactions")
+    touched = touched_clients(star.transactions, parts[1], latest, replaced).checkpoint(eager=True)
     merged = store.read_version(spark, f"{root}/transactions", S.TRANSACTIONS)
     store.merge_rows(refresh_client_risk(merged, touched, star.clients, policy), mart_root, ["client_id"])
     return store.read_merged(spark, mart_root, S.CLIENT_RISK).where("nb_transactions > 0")

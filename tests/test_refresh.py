@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from helpers import scale_dir
 from ledgerlens import schema as S
+from ledgerlens.operators import feed
+from ledgerlens.operators.joins import JoinPolicy
 from ledgerlens.operators.selection import Selection
 from ledgerlens.plans import figures, jobs, loading, publish, refresh
 from ledgerlens.sources import store
-from ledgerlens.sources.tables import load_star
+from ledgerlens.sources.tables import load_star, read_feed
 from test_golden import rows, write_fixture
 
 D = dt.date
@@ -137,3 +139,14 @@ def test_figures_equal_their_reports(spark, scratch):
 def test_figures_of_an_empty_selection(spark):
     found = figures.run_report_figures(spark, scale_dir("sf0.001"), Selection(agences=("Nowhere",)))
     assert {r[0] for r in found.select("page").collect()} == {"home"}
+
+
+def test_new_ids_in_a_feed_do_not_shuffle_the_table(spark, fed_dir):
+    policy = JoinPolicy(broadcast_max_rows=1)  # T01 is stored, N01 is new
+    transactions = load_star(spark, fed_dir).transactions
+    latest = feed.latest_per_id(feed.valid_lines(feed.parse_lines(read_feed(spark, fed_dir)))).checkpoint()
+    replaced = feed.ids_to_replace(transactions, latest, policy)
+    assert rows(replaced) == [("T01",)]
+    merged = feed.replace_transactions(transactions, latest, replaced, policy)
+    assert "Exchange hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert merged.where("transaction_id IN ('T01', 'N01')").count() == 2
