@@ -146,6 +146,12 @@ def write_version_at(df: DataFrame, root: str, number: int) -> str:
     return path
 
 
+def delete_version(spark: SparkSession, path: str) -> None:
+    """Delete a version that the caller has written itself in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def latest_version_number(spark: SparkSession, root: str) -> int | None:
     committed = [n for n, _, ok in _numbered_dirs(spark, root, "v") if ok]
     return committed[-1] if committed else None

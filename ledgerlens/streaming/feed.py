@@ -4,15 +4,13 @@ Repeated deliveries are removed by Spark's streaming ``dropDuplicates`` on
 (source_file, line_no): the keys already seen live in the checkpointed state
 store, so a line delivered again in any later batch is dropped, and a line
 is never dropped for arriving late (no watermark). A batch replayed after a
-stop rewrites its own appended folder, or merges the same rows again, so nothing
-is repeated.
+stop rewrites its own folder, so nothing is repeated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens import schema as S
 from ledgerlens.operators import feed as FD
@@ -35,45 +33,38 @@ def stream_load_feed(feed: DataFrame, table_root: str, quarantine_root: str, che
     run_to_completion(lines.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
 
 
-ORDER_COLUMN = "_order"
-ORDER = T.StructType().add("received_at", T.TimestampType()).add("source_file", T.StringType()).add("line_no", T.IntegerType())
-MERGED_SCHEMA = T.StructType([*S.TRANSACTIONS.fields]).add(ORDER_COLUMN, ORDER)
+ORDER_COLUMNS = ("received_at", "source_file", "line_no")
 
 
-def seed_merged_table(transactions: DataFrame, table_root: str) -> None:
-    """Start the merged table with the transactions, exact repeats kept once, unless
-    it has rows already."""
-    spark = transactions.sparkSession
-    store.finish_merge(spark, table_root)
-    if store.read_merged(spark, table_root, MERGED_SCHEMA).isEmpty():
-        seed = FD.distinct_transactions(transactions).withColumn(ORDER_COLUMN, F.lit(None).cast(ORDER))
-        store.merge_rows(seed, table_root, ["transaction_id"])
-
-
-def stream_upsert(feed: DataFrame, table_root: str, checkpoint: str) -> None:
-    """Merge arriving valid lines into the stored transactions table so each
-    fed id holds its latest delivered version.
+def stream_upsert(transactions: DataFrame, feed: DataFrame, table_root: str, checkpoint: str) -> None:
+    """Merge arriving valid lines into the merged transactions table so each fed id
+    holds its latest delivered version. The table starts from ``transactions``, exact
+    repeats kept once.
 
     The latest line per id is a streaming max over (received_at,
     source_file, line_no) kept in state, so a line older than one already
     merged never wins, whatever the batch it arrives in, and a repeated
-    delivery (an equal line) changes nothing. A batch writes the partitions
-    again that hold its ids, so batches should be large: a trigger of minutes
-    or hours rather than seconds.
+    delivery (an equal line) changes nothing. Each batch writes a new version of the
+    whole table, numbered by the batch, so batches should be large: a trigger of
+    minutes or hours rather than seconds. Of the versions that a run writes, the two
+    latest stay, for readers of the one before and for a batch that is replayed.
     """
+    spark = transactions.sparkSession
     valid = FD.valid_lines(FD.parse_lines(feed))
     fields = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
-    latest = valid.groupBy("transaction_id").agg(
-        F.max(F.struct(F.struct("received_at", "source_file", "line_no").alias(ORDER_COLUMN), *fields)).alias("_best")
-    )
+    latest = valid.groupBy("transaction_id").agg(F.max(F.struct(F.struct(*ORDER_COLUMNS), *fields)).alias("_best"))
+    written = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("transaction_id", "_best.*").select(*MERGED_SCHEMA.names)
-        store.merge_rows(changed, table_root, ["transaction_id"])
+        changed = batch.select("transaction_id", *[F.col(f"_best.{c}").alias(c) for c in fields]).persist()
+        stored = store.read_version_below(spark, table_root, batch_id + 1, S.TRANSACTIONS)
+        rows = FD.distinct_transactions(transactions) if stored is None else stored
+        replaced = FD.ids_to_replace(transactions if stored is None else stored, changed)
+        written.append(store.write_version_at(FD.replace_transactions(rows, changed, replaced), table_root, batch_id + 1))
+        changed.unpersist()
+        if len(written) > 2:
+            store.delete_version(spark, written.pop(0))
 
     run_to_completion(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-
-
-def read_merged(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current merged transactions table, thirteen columns."""
-    return store.read_merged(spark, table_root, MERGED_SCHEMA).select(*TRANSACTION_COLUMNS)
+    if store.latest_version(spark, table_root) is None:  # no line has arrived yet
+        store.write_version_at(FD.distinct_transactions(transactions), table_root, 0)

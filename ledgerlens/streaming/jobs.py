@@ -45,10 +45,9 @@ def run_stream_feed_quarantine(spark: SparkSession, base_dir: str, out_dir: str
 def run_stream_upsert_transactions(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     root = out_dir or new_run_dir(spark, "stream_upsert_transactions")
-    SF.seed_merged_table(load_star(spark, base_dir).transactions, f"{root}/transactions")
     feed = read_stream(spark, table_path(base_dir, "transaction_feed"), S.FEED, max_files_per_trigger)
-    SF.stream_upsert(feed, f"{root}/transactions", f"{root}/_checkpoint")
-    return SF.read_merged(spark, f"{root}/transactions")
+    SF.stream_upsert(load_star(spark, base_dir).transactions, feed, f"{root}/transactions", f"{root}/_checkpoint")
+    return store.read_version(spark, f"{root}/transactions", S.TRANSACTIONS)
 
 
 def _transactions_stream(spark, base_dir, max_files_per_trigger):

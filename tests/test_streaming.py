@@ -62,3 +62,24 @@ def test_stream_survives_restart_and_batching(spark, scratch, name):
         part.coalesce(1).write.mode("append").parquet(target)
     result = job(spark, base, out_dir=out, max_files_per_trigger=1)
     assert_same(result, duck(src), sql)
+
+
+def test_stream_upsert_keeps_two_versions_of_the_table(spark, scratch):
+    src, base, out = scale_dir("odd"), os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    _split_copy(spark, src, base, "transaction_feed", chunks=4, first=4)
+    for table in ("transactions", "client_profiles", "produits", "agences", "temps"):
+        os.symlink(os.path.join(src, f"{table}.parquet"), os.path.join(base, f"{table}.parquet"))
+    result = SJ.run_stream_upsert_transactions(spark, base, out, max_files_per_trigger=1)
+    assert sorted(os.listdir(os.path.join(out, "transactions"))) == ["v=00000003", "v=00000004"]
+    assert_same(result, duck(src), feed.UPSERT_TRANSACTIONS_FROM_FEED_SQL)
+
+
+def test_stream_upsert_without_lines_keeps_the_transactions(spark, scratch):
+    src, base = scale_dir("odd"), os.path.join(scratch, "tables")
+    os.makedirs(os.path.join(base, "transaction_feed.parquet"))
+    os.symlink(os.path.join(src, "transactions.parquet"), os.path.join(base, "transactions.parquet"))
+    spark.createDataFrame([], S.CLIENTS).write.parquet(os.path.join(base, "client_profiles.parquet"))
+    for table in ("produits", "agences", "temps"):
+        os.symlink(os.path.join(src, f"{table}.parquet"), os.path.join(base, f"{table}.parquet"))
+    result = SJ.run_stream_upsert_transactions(spark, base, os.path.join(scratch, "out"))
+    assert_same(result, duck(src), "SELECT DISTINCT * FROM transactions")
