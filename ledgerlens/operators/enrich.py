@@ -108,6 +108,7 @@ def client_activity(
     keys: tuple[str, ...] = (),
     selection: Selection = EVERYTHING,
     policy: JoinPolicy = DEFAULT_POLICY,
+    one_row_per_key: bool = False,
 ) -> DataFrame:
     """Totals of the selected transactions by client and ``keys``, with the
     client's segment and credit score; every report adds these up further.
@@ -116,7 +117,8 @@ def client_activity(
     The rows are those of :func:`enrich_transactions`. A client table that is
     too large to broadcast is joined after the transactions are added up, so
     only totals cross the network and no client is hot. A broadcast one is
-    joined at once, which leaves several rows per client and key. ``nb`` counts
+    joined at once, which leaves several rows per client and key, unless
+    ``one_row_per_key`` asks for their sums. ``nb`` counts
     transactions, ``nb_montants`` those with an amount, ``nb_signales`` those
     with an anomaly flag; amounts are exact and NULL where nothing adds to them.
     """
@@ -124,6 +126,6 @@ def client_activity(
     rows = _placed_transactions(star, selection, policy).where(F.col("client_id").isNotNull())
     rows = rows.select("client_id", *keys, *[value.alias(name) for name, value in values.items()])
     fits = star.fits_broadcast("clients", policy.broadcast_max_rows)
-    if not fits:
+    if one_row_per_key or not fits:
         rows = rows.groupBy("client_id", *keys).agg(*[F.sum(name).alias(name) for name in values])
     return lookup_join(rows, star.clients.where(selection.segment_filter()), "client_id", policy, dim_fits_broadcast=fits, salt=False)

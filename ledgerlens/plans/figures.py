@@ -54,8 +54,8 @@ def report_figures(star: StarSchema, out_dir: str, selection: Selection = EVERYT
     ``out_dir/<output>`` and return all their numbers: ``page``, ``output``,
     ``item`` and ``detail`` (which row), ``measure`` and ``value``.
 
-    The outputs over the selection share one pass over the transactions. If the
-    selection matches none, only the home page has rows.
+    The outputs over the selection share their totals by client. If the selection
+    matches no transaction, only the home page has rows.
     """
     spark = star.transactions.sparkSession
     outputs = {"portfolio_snapshot": marts.portfolio_snapshot(star.transactions)}

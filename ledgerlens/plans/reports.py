@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import schema as S
+from ledgerlens.functions import expressions as X
 from ledgerlens.operators import enrich, marts, portfolio, risk
 from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy
 from ledgerlens.operators.selection import EVERYTHING, Selection
@@ -105,14 +106,30 @@ def run_export_client_risk_csv(spark: SparkSession, base_dir: str, selection: Se
     return export_client_risk_csv(load_star(spark, base_dir), selection, out)[1]
 
 
+# The totals that the reports read.
+REPORT_MEASURES = ("nb", "montant", "nb_montants", "credits", "nb_anomalies", "nb_signales", "nb_rejets")
+
+
 def report_activity(star: StarSchema, selection: Selection = EVERYTHING, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The selected transactions added up by client, branch, product and risk
-    class: all that the reports need of them. Checkpointed, so that one pass over
-    the fact table serves every output."""
+    """The selected transactions added up by client and risk class: all that the
+    reports need of them, but for the revenue by branch and product. Checkpointed, so
+    that one pass over the fact table serves these outputs.
+
+    A task that reads transactions of many clients holds about as many totals as rows.
+    So they are kept narrow: no keys or measures that these outputs don't read, and
+    the client's columns are joined afterwards.
+    """
+    checkpoint_root(star.transactions.sparkSession)
+    rows = enrich.client_activity(star, ("categorie_risque",), selection, policy, one_row_per_key=True)
+    return rows.select("client_id", "segment_client", "score_credit_client", "categorie_risque", *REPORT_MEASURES).checkpoint(eager=True)
+
+
+def report_revenue(star: StarSchema, selection: Selection = EVERYTHING, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The credits of the selected transactions added up by branch and product.
+    Checkpointed: a few rows, which both revenue reports read."""
     checkpoint_root(star.transactions.sparkSession)
-    rows = enrich.client_activity(star, ("agence", "produit", "categorie_risque"), selection, policy)
-    keys = ["client_id", "segment_client", "score_credit_client", "agence", "produit", "categorie_risque"]
-    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys]).checkpoint(eager=True)
+    rows = enrich.enrich_transactions(star, selection, policy, ("agence", "produit", "montant_eur"))
+    return rows.groupBy("agence", "produit").agg(F.sum(X.credit_amount()).alias("credits")).checkpoint(eager=True)
 
 
 def executive_report(star: StarSchema, selection: Selection = EVERYTHING, policy: JoinPolicy = DEFAULT_POLICY,
@@ -121,11 +138,12 @@ def executive_report(star: StarSchema, selection: Selection = EVERYTHING, policy
     clients per segment, segment shares and the segment detail table.
     ``activity`` passes an earlier :func:`report_activity`."""
     activity = report_activity(star, selection, policy) if activity is None else activity
+    revenue = report_revenue(star, selection, policy)
     outputs = {
         "kpi_summary": portfolio.kpi_summary(activity),
         "monthly_flows": marts.monthly_flows(marts.monthly_kpis(star, policy), selection.year_min, selection.year_max),
-        "revenue_by_branch": portfolio.revenue_by_branch(activity),
-        "revenue_by_product": portfolio.revenue_by_product(activity),
+        "revenue_by_branch": portfolio.revenue_by_branch(revenue),
+        "revenue_by_product": portfolio.revenue_by_product(revenue),
         "clients_by_segment": portfolio.clients_by_segment(activity),
         "segment_share": portfolio.segment_share(activity),
         "segment_detail": portfolio.segment_detail(activity),
