@@ -154,3 +154,10 @@ def test_correlation_of_constant_inputs_is_null(spark):
     for same, varied in (("score_credit_client", "taux_defaut_client_pct"), ("taux_defaut_client_pct", "score_credit_client")):
         rows = spark.range(0, 50, 1, 5).select(F.lit(0.1).alias(same), F.col("id").cast("double").alias(varied))
         assert risk.score_default_correlation(rows).first().pearson is None
+
+
+def test_reports_hold_one_row_per_client_and_risk_class(spark):
+    star = load_star(spark, scale_dir("sf0.001"))
+    activity = reports.report_activity(star)
+    assert activity.count() == activity.select("client_id", "categorie_risque").distinct().count()
+    assert set(activity.columns) == {"client_id", "segment_client", "score_credit_client", "categorie_risque", *reports.REPORT_MEASURES}
