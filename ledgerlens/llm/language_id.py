@@ -17,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import read_documents, text_groups, utf8_texts
+from ledgerlens.llm.common import ROWS_AT_ONCE, read_documents, text_groups, utf8_texts
 
 UNDETERMINED = "und"
 BLOCK = 512  # characters parsed on their own, so that long texts are parsed side by side
 DENSE = 250  # most frequent letters, whose transitions are in a full table; those of others are looked up
 TABLE_CELLS = 1 << 25  # of that table, in all languages together; many languages have fewer letters in it
-ROWS_AT_ONCE = 1000  # texts of a batch that are copied out of it together
 SPACE, OTHER, PAD = 0, 1, 2  # symbols: between words, letters that no sample has, after the end
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import conversation_trie, repeated_text
-from ledgerlens.llm.common import WordCache
+from ledgerlens.llm.common import ROWS_AT_ONCE, WordCache
 from ledgerlens.llm.conversation_trie import build_trie, trie_report
 from ledgerlens.llm.language_id import build_model
 from ledgerlens.llm.ngram_join import COMMON_SEGMENT, describe_sets, likely_segments, shared_segments
@@ -166,3 +166,13 @@ def test_full_word_cache_keeps_words_in_use():
     cache.learn([b"often", b"new"])
     assert sorted(encoded) == [b"new", b"often", b"once", b"twice"]
     assert set(cache) == {b"often", b"new"}
+
+
+def test_sets_of_a_large_batch_are_returned_in_parts():
+    import pyarrow as pa
+
+    n = 2 * ROWS_AT_ONCE + 10
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([f"text number {i}" for i in range(n)])], ["id", "text"])
+    parts = list(describe_sets(iter([batch]), 3, 80))
+    assert max(map(len, parts)) <= ROWS_AT_ONCE
+    assert [i for part in parts for i in part.column("id").to_pylist()] == list(range(n))
