@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import expressions as X
-from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join, small_dimension_join
+from ledgerlens.operators.joins import DEFAULT_POLICY, JoinPolicy, gather_clients, lookup_join, small_dimension_join
 from ledgerlens.operators.selection import EVERYTHING, Selection
 from ledgerlens.schema import TRANSACTION_COLUMNS
 from ledgerlens.sources.tables import StarSchema
@@ -124,8 +124,10 @@ def client_activity(
     """
     values = _measures()
     rows = _placed_transactions(star, selection, policy).where(F.col("client_id").isNotNull())
-    rows = rows.select("client_id", *keys, *[value.alias(name) for name, value in values.items()])
     fits = star.fits_broadcast("clients", policy.broadcast_max_rows)
-    if one_row_per_key or not fits:
+    added_up = one_row_per_key or not fits
+    rows = gather_clients(rows) if added_up else rows
+    rows = rows.select("client_id", *keys, *[value.alias(name) for name, value in values.items()])
+    if added_up:
         rows = rows.groupBy("client_id", *keys).agg(*[F.sum(name).alias(name) for name in values])
     return lookup_join(rows, star.clients.where(selection.segment_filter()), "client_id", policy, dim_fits_broadcast=fits, salt=False)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same, duck, scale_dir
 from ledgerlens.operators import enrich, marts, quality
-from ledgerlens.operators.joins import JoinPolicy, hot_keys, lookup_join
+from ledgerlens.operators.joins import JoinPolicy, gather_clients, hot_keys, lookup_join
 from ledgerlens.plans import jobs
 from ledgerlens.sources.tables import load_star
 
@@ -27,6 +27,15 @@ def test_hot_client_is_detected(spark):
     assert hot[top["client_id"]] == -(-top["count"] // 200)
 
 
+def test_tasks_add_up_few_clients_each(spark):
+    rows = spark.range(0, 20_000, 1, 8).select((F.col("id") % 500).alias("client_id"), "id")
+    held = gather_clients(rows).select("client_id", F.spark_partition_id().alias("task")).distinct().count()
+    assert held == 500
+    plan = _plan(enrich.client_activity(load_star(spark, scale_dir("sf0.001")), ("categorie_risque",), one_row_per_key=True))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    assert "hashpartitioning(client_id" in plan  # totals don't rely on it, so a hot client can be split
+
+
 def test_hot_and_missing_keys_are_spread(spark):
     rows = spark.range(4000).select(F.when(F.col("id") % 2 == 0, 7).alias("k"), "id")
     names = spark.createDataFrame([(7, "seven"), (8, "eight")], "k int, name string")
